@@ -12,8 +12,16 @@ import datetime as dt
 # prior calendar year is the last full year of loan applications.
 PROCESS_DATE = dt.date(2026, 1, 31)
 
-# Loans listed by the installment schedule report.
-REPORT_LOANS = (2001, 3004, 2004)
+# Loans listed by the installment schedule report (three small loans; the
+# report and the key fetch accept any ids).
+REPORT_LOANS = (5000000003, 5000000004, 5000000002)
+
+# Installment fetched by key.
+FETCH_LOAN = 5000000003
+FETCH_INSTALLMENT = 1
+
+# Loan ids looked up by list: every third id of a block of three thousand.
+LOOKUP_IDS = tuple(range(5000000001, 5000009001, 3))
 
 # Cut-off date for aging and reminders, and the reminder window in days.
 CUTOFF_DATE = dt.date(2026, 1, 31)
