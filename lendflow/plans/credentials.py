@@ -192,3 +192,99 @@ __all__ = [
     "username_collisions",
     "usernames",
 ]
+
+
+# Reference SQL (DuckDB, over the input tables as views) for the default
+# process date 2026-01-31. Used by the tests to check the plans above.
+
+_TENURE = """CAST(floor(((12 * (2026 - year(fecha_contrato)) + (1 - month(fecha_contrato))) * 31
+    + CASE WHEN day(fecha_contrato) = 31 OR fecha_contrato = last_day(fecha_contrato) THEN 0
+           ELSE 31 - day(fecha_contrato) END) / 372) AS INTEGER)"""
+
+_LETTERS = """CASE WHEN id_estado_civil IN (10, 60) THEN nullif(substring(nullif(appaterno_emp, ''), 1, 2), '')
+     WHEN id_estado_civil IN (20, 30) THEN nullif(concat_ws('', nullif(substring(nullif(appaterno_emp, ''), 1, 1), ''),
+                                                     CASE WHEN length(nullif(appaterno_emp, '')) >= 1 THEN right(appaterno_emp, 1) END), '')
+     ELSE CASE WHEN length(nullif(appaterno_emp, '')) >= 2 THEN right(appaterno_emp, 2) END END"""
+
+_PASSWORD = f"""nullif(concat_ws('',
+    nullif(substring(CAST(numrun_emp AS VARCHAR), 3, 1), ''),
+    CAST(year(fecha_nac) + 2 AS VARCHAR),
+    CASE WHEN length(CAST(sueldo_base - 1 AS VARCHAR)) >= 3 THEN right(CAST(sueldo_base - 1 AS VARCHAR), 3) END,
+    lower({_LETTERS}),
+    CAST(id_emp AS VARCHAR),
+    '012026'), '')"""
+
+_STATUS = """status AS (
+  SELECT id_estado_civil, count(*) AS matches, min(nombre_estado_civil) AS label FROM estado_civil GROUP BY 1
+)"""
+
+_USERNAME = f"""nullif(concat_ws('',
+    lower(nullif(substring(nullif(s.label, ''), 1, 1), '')),
+    upper(nullif(substring(nullif(pnombre_emp, ''), 1, 3), '')),
+    CAST(length(nullif(pnombre_emp, '')) AS VARCHAR),
+    '*',
+    CASE WHEN length(CAST(sueldo_base AS VARCHAR)) >= 1 THEN right(CAST(sueldo_base AS VARCHAR), 1) END,
+    nullif(dvrun_emp, ''),
+    CAST({_TENURE} AS VARCHAR),
+    CASE WHEN {_TENURE} < 10 THEN 'X' END), '')"""
+
+_FULL_NAME = """nullif(trim(concat_ws('', nullif(pnombre_emp, ''), ' ', nullif(snombre_emp, ''), ' ',
+    nullif(appaterno_emp, ''), ' ', nullif(apmaterno_emp, ''))), '')"""
+
+EMPLOYEE_FULL_NAME_SQL = f"SELECT id_emp, {_FULL_NAME} AS nombre_empleado FROM empleado"
+
+TENURE_YEARS_SQL = f"SELECT id_emp, {_TENURE} AS antiguedad, {_TENURE} < 10 AS junior FROM empleado"
+
+SURNAME_LETTERS_SQL = f"SELECT id_emp, {_LETTERS} AS letras FROM empleado"
+
+PASSWORDS_SQL = f"SELECT id_emp, {_PASSWORD} AS clave_usuario FROM empleado"
+
+USERNAMES_SQL = f"""
+WITH {_STATUS}
+SELECT id_emp, {_USERNAME} AS nombre_usuario
+FROM empleado e JOIN status s USING (id_estado_civil) WHERE s.matches = 1
+"""
+
+MARITAL_STATUS_LOOKUP_SQL = f"""
+WITH {_STATUS}
+SELECT e.id_emp, e.id_estado_civil, CASE WHEN s.matches = 1 THEN s.label END AS nombre_estado_civil,
+       CAST(coalesce(s.matches, 0) AS BIGINT) AS matches,
+       CASE coalesce(s.matches, 0) WHEN 1 THEN 'ok' WHEN 0 THEN 'not_found' ELSE 'ambiguous' END AS estado
+FROM empleado e LEFT JOIN status s USING (id_estado_civil)
+"""
+
+CREDENTIALS_RECONCILIATION_SQL = f"""
+WITH {_STATUS}, c AS (
+  SELECT count(*) AS esperados, count(*) FILTER (WHERE s.matches = 1) AS escritos
+  FROM empleado e LEFT JOIN status s USING (id_estado_civil)
+)
+SELECT CAST(esperados AS BIGINT), CAST(escritos AS BIGINT), CAST(esperados - escritos AS BIGINT) AS rechazados,
+       esperados = escritos AND esperados > 0 AS publicado
+FROM c
+"""
+
+EMPLOYEE_CREDENTIALS_SQL = f"""
+WITH {_STATUS}, rows AS (
+  SELECT e.*, s.label, coalesce(s.matches, 0) AS matches FROM empleado e LEFT JOIN status s USING (id_estado_civil)
+)
+SELECT id_emp, numrun_emp, dvrun_emp, {_FULL_NAME} AS nombre_empleado,
+       {_USERNAME} AS nombre_usuario, {_PASSWORD} AS clave_usuario
+FROM rows s
+WHERE (SELECT count(*) FROM rows WHERE matches <> 1) = 0 AND (SELECT count(*) FROM rows) > 0
+"""
+
+EMPLOYEE_TENURE_BANDS_SQL = f"""
+WITH {_STATUS}
+SELECT CASE WHEN s.matches = 1 THEN s.label END AS nombre_estado_civil,
+       CASE WHEN {_TENURE} IS NULL THEN 'unknown' WHEN {_TENURE} < 0 THEN 'future'
+            ELSE CAST(CAST(floor({_TENURE} / 5) * 5 AS INTEGER) AS VARCHAR) || '-' || CAST(CAST(floor({_TENURE} / 5) * 5 + 4 AS INTEGER) AS VARCHAR) END AS band,
+       count(*) AS empleados, CAST(sum(sueldo_base) AS BIGINT) AS sueldo_total
+FROM empleado e LEFT JOIN status s USING (id_estado_civil)
+GROUP BY ALL
+"""
+
+USERNAME_COLLISIONS_SQL = f"""
+WITH u AS ({USERNAMES_SQL})
+SELECT nombre_usuario, count(*) AS n_empleados, list_sort(list(id_emp)) AS ids
+FROM u WHERE nombre_usuario IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""

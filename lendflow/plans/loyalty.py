@@ -310,3 +310,168 @@ __all__ = [
     "resolve_customer",
     "tier_bonus_points",
 ]
+
+
+# Reference SQL (DuckDB, over the input tables as views) for the default
+# process date 2026-01-31, so the prior year is 2025. Used by the tests to
+# check the DataFrame plans above on whole tables.
+
+_TYPED_TOTALS = """
+WITH sums AS (
+  SELECT nro_cliente, CAST(sum(monto_solicitado) AS BIGINT) AS total
+  FROM credito_cliente
+  WHERE fecha_solic_cred >= DATE '2025-01-01' AND fecha_solic_cred < DATE '2026-01-01'
+    AND monto_solicitado IS NOT NULL
+  GROUP BY nro_cliente
+), typed AS (
+  SELECT c.*, t.nombre_tipo_cliente, CAST(coalesce(s.total, 0) AS BIGINT) AS total
+  FROM cliente c JOIN tipo_cliente t USING (cod_tipo_cliente)
+  LEFT JOIN sums s USING (nro_cliente)
+), fresh AS (
+  SELECT nro_cliente,
+         concat_ws('', CAST(numrun AS VARCHAR), '-', dvrun) AS run_cliente,
+         concat_ws('', nullif(pnombre, ''), ' ', nullif(appaterno, ''), ' ', nullif(apmaterno, '')) AS nombre_cliente,
+         nombre_tipo_cliente AS tipo_cliente,
+         total AS monto_solic_creditos,
+         CAST(floor(total / 100000) * (1200 + CASE WHEN nombre_tipo_cliente = 'Trabajadores independientes'
+              THEN CASE WHEN total <= 1000000 THEN 100 WHEN total <= 3000000 THEN 300 ELSE 550 END ELSE 0 END) AS BIGINT)
+           AS monto_pesos_todosuma
+  FROM typed
+)"""
+
+CUSTOMER_IDENTITY_SQL = """
+SELECT nro_cliente,
+       concat_ws('', CAST(numrun AS VARCHAR), '-', dvrun) AS run_cliente,
+       concat_ws('', nullif(pnombre, ''), ' ', nullif(appaterno, ''), ' ', nullif(apmaterno, '')) AS nombre_cliente
+FROM cliente
+"""
+
+CUSTOMER_TYPE_JOIN_SQL = """
+SELECT c.nro_cliente, c.numrun, c.cod_tipo_cliente, t.nombre_tipo_cliente
+FROM cliente c JOIN tipo_cliente t ON c.cod_tipo_cliente = t.cod_tipo_cliente
+"""
+
+FILTER_PRIOR_YEAR_SQL = """
+SELECT * FROM credito_cliente
+WHERE fecha_solic_cred >= DATE '2025-01-01' AND fecha_solic_cred <= DATE '2025-12-31'
+"""
+
+ANNUAL_CREDIT_TOTAL_SQL = """
+SELECT c.nro_cliente, CAST(coalesce(sum(l.monto_solicitado), 0) AS BIGINT) AS total
+FROM cliente c LEFT JOIN credito_cliente l
+  ON l.nro_cliente = c.nro_cliente AND year(l.fecha_solic_cred) = 2025
+GROUP BY c.nro_cliente
+"""
+
+BASE_POINTS_SQL = f"""
+WITH t AS ({ANNUAL_CREDIT_TOTAL_SQL})
+SELECT nro_cliente, total, CAST(floor(total / 100000) AS BIGINT) AS unidades,
+       CAST(floor(total / 100000) * 1200 AS BIGINT) AS puntos_base
+FROM t
+"""
+
+TIER_BONUS_POINTS_SQL = _TYPED_TOTALS + """
+SELECT nro_cliente,
+       CAST(CASE WHEN nombre_tipo_cliente = 'Trabajadores independientes'
+            THEN CASE WHEN total <= 1000000 THEN 100 WHEN total <= 3000000 THEN 300 ELSE 550 END ELSE 0 END AS INTEGER) AS tasa,
+       CAST(floor(total / 100000) * CASE WHEN nombre_tipo_cliente = 'Trabajadores independientes'
+            THEN CASE WHEN total <= 1000000 THEN 100 WHEN total <= 3000000 THEN 300 ELSE 550 END ELSE 0 END AS BIGINT) AS puntos_extra
+FROM typed
+"""
+
+LOYALTY_FULL_REFRESH_SQL = _TYPED_TOTALS + """
+SELECT * FROM fresh
+"""
+
+LOYALTY_POINTS_SQL = _TYPED_TOTALS + """
+SELECT * FROM fresh
+UNION ALL
+SELECT * FROM cliente_todosuma WHERE nro_cliente NOT IN (SELECT nro_cliente FROM fresh)
+"""
+
+RESOLVE_CUSTOMER_SQL = """
+WITH req AS (SELECT DISTINCT * FROM solicitud_puntos),
+cand AS (
+  SELECT numrun, count(*) AS matches, min(nro_cliente) AS nro_cliente
+  FROM cliente WHERE cod_tipo_cliente IN (SELECT cod_tipo_cliente FROM tipo_cliente) AND numrun IS NOT NULL
+  GROUP BY numrun
+)
+SELECT r.id_solicitud, r.numrun, CAST(coalesce(c.matches, 0) AS BIGINT) AS matches,
+       CASE coalesce(c.matches, 0) WHEN 1 THEN 'ok' WHEN 0 THEN 'not_found' ELSE 'ambiguous' END AS estado,
+       CASE WHEN c.matches = 1 THEN c.nro_cliente END AS nro_cliente
+FROM req r LEFT JOIN cand c ON r.numrun = c.numrun
+"""
+
+LOYALTY_REJECTS_SQL = f"""
+WITH res AS ({RESOLVE_CUSTOMER_SQL}), req AS (SELECT DISTINCT * FROM solicitud_puntos)
+SELECT q.id_solicitud, q.numrun, q.canal, q.recibida_en, 'customer' AS etapa, r.estado AS motivo
+FROM res r JOIN req q USING (id_solicitud) WHERE r.estado <> 'ok'
+"""
+
+LOYALTY_POINTS_REQUESTS_SQL = _TYPED_TOTALS + f""",
+res AS ({RESOLVE_CUSTOMER_SQL}),
+done AS (SELECT * FROM fresh WHERE nro_cliente IN (SELECT nro_cliente FROM res WHERE estado = 'ok'))
+SELECT * FROM done
+UNION ALL
+SELECT * FROM cliente_todosuma WHERE nro_cliente NOT IN (SELECT nro_cliente FROM done)
+"""
+
+LOYALTY_AUDIT_SQL = _TYPED_TOTALS + f""",
+res AS ({RESOLVE_CUSTOMER_SQL})
+SELECT nro_cliente, nombre_cliente, 2025 AS anio, monto_solic_creditos, monto_pesos_todosuma
+FROM fresh WHERE nro_cliente IN (SELECT nro_cliente FROM res WHERE estado = 'ok')
+"""
+
+LOYALTY_POINTS_BY_YEAR_SQL = """
+WITH y AS (
+  SELECT nro_cliente, CAST(year(fecha_solic_cred) AS INTEGER) AS anio,
+         CAST(coalesce(sum(monto_solicitado), 0) AS BIGINT) AS total
+  FROM credito_cliente WHERE fecha_solic_cred IS NOT NULL GROUP BY ALL
+)
+SELECT y.nro_cliente, y.anio, y.total,
+       CAST(floor(y.total / 100000) * (1200 + CASE WHEN t.nombre_tipo_cliente = 'Trabajadores independientes'
+            THEN CASE WHEN y.total <= 1000000 THEN 100 WHEN y.total <= 3000000 THEN 300 ELSE 550 END ELSE 0 END) AS BIGINT) AS puntos
+FROM y JOIN cliente c USING (nro_cliente) JOIN tipo_cliente t ON c.cod_tipo_cliente = t.cod_tipo_cliente
+"""
+
+LOYALTY_TIER_SUMMARY_SQL = _TYPED_TOTALS + """
+SELECT tipo_cliente,
+       CASE WHEN monto_solic_creditos = 0 THEN 'none' WHEN monto_solic_creditos <= 1000000 THEN 'low'
+            WHEN monto_solic_creditos <= 3000000 THEN 'mid' ELSE 'high' END AS tramo,
+       count(*) AS clientes, CAST(sum(monto_solic_creditos) AS BIGINT) AS monto,
+       CAST(sum(monto_pesos_todosuma) AS BIGINT) AS puntos
+FROM fresh GROUP BY ALL
+"""
+
+LOYALTY_DRIFT_SQL = _TYPED_TOTALS + """
+SELECT coalesce(f.nro_cliente, s.nro_cliente) AS nro_cliente,
+       CASE WHEN s.nro_cliente IS NULL THEN 'new' WHEN f.nro_cliente IS NULL THEN 'gone' ELSE 'changed' END AS estado,
+       s.monto_solic_creditos AS monto_guardado, f.monto_solic_creditos AS monto_nuevo,
+       s.monto_pesos_todosuma AS puntos_guardados, f.monto_pesos_todosuma AS puntos_nuevos
+FROM fresh f FULL OUTER JOIN cliente_todosuma s ON f.nro_cliente = s.nro_cliente
+WHERE s.nro_cliente IS NULL OR f.nro_cliente IS NULL
+   OR s.monto_solic_creditos IS DISTINCT FROM f.monto_solic_creditos
+   OR s.monto_pesos_todosuma IS DISTINCT FROM f.monto_pesos_todosuma
+"""
+
+DELETE_BY_KEY_SQL = f"""
+WITH res AS ({RESOLVE_CUSTOMER_SQL})
+SELECT * FROM cliente_todosuma
+WHERE nro_cliente NOT IN (SELECT nro_cliente FROM res WHERE estado = 'ok')
+"""
+
+UPSERT_BY_KEY_SQL = """
+WITH fresh AS (
+  SELECT c.nro_cliente,
+         concat_ws('', CAST(c.numrun AS VARCHAR), '-', c.dvrun) AS run_cliente,
+         concat_ws('', nullif(c.pnombre, ''), ' ', nullif(c.appaterno, ''), ' ', nullif(c.apmaterno, '')) AS nombre_cliente,
+         t.nombre_tipo_cliente AS tipo_cliente,
+         CAST(coalesce(s.monto_solic_creditos, 0) AS BIGINT) AS monto_solic_creditos,
+         CAST(coalesce(s.monto_pesos_todosuma, 0) AS BIGINT) AS monto_pesos_todosuma
+  FROM cliente c JOIN tipo_cliente t USING (cod_tipo_cliente)
+  LEFT JOIN cliente_todosuma s ON s.nro_cliente = c.nro_cliente
+)
+SELECT * FROM fresh
+UNION ALL
+SELECT * FROM cliente_todosuma WHERE nro_cliente NOT IN (SELECT nro_cliente FROM fresh)
+"""
