@@ -53,15 +53,17 @@ def step_months(d: Column, steps: Column) -> Column:
     """``d`` advanced ``steps`` one-month steps, one at a time.
 
     One step maps a month end to the next month end and otherwise keeps the
-    day, clamping to the month end when the day does not exist; once clamped
-    the date is a month end and stays one. So the result is the month end of
-    the target month when ``d`` is a month end or any month on the way is too
-    short for its day, and the same day otherwise. ``steps`` of 0 gives ``d``.
+    day, clamping to the month end when the day does not exist. A step that
+    lands on a month's last day (clamped or not, e.g. 30 May to 30 June)
+    makes the date a month end, and it stays one. So the result is the month
+    end of the target month when ``d`` is a month end or any month on the way
+    has no more days than ``d``'s day, and the same day otherwise. ``steps`` of
+    0 gives ``d``.
     """
     day = F.dayofmonth(d)
     clamps = F.exists(
         F.sequence(F.lit(1), F.greatest(steps, F.lit(1))),
-        lambda m: F.dayofmonth(F.last_day(F.add_months(d, m))) < day,
+        lambda m: F.dayofmonth(F.last_day(F.add_months(d, m))) <= day,
     )
     stepped = F.when(_is_month_end(d) | clamps, F.last_day(F.add_months(d, steps))).otherwise(F.add_months(d, steps))
     return F.when(steps <= 0, d).otherwise(stepped)

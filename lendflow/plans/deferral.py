@@ -461,3 +461,184 @@ def requests_per_loan(t: Tables) -> DataFrame:
         F.max("recibida_en").alias("ultima"),
         F.sum("cuotas_post").cast("bigint").alias("cuotas_pedidas"),
     )
+
+
+# Reference SQL (DuckDB, over the input tables as views). The deferral steps
+# are generated by a recursive query that moves one month and one compounding
+# step at a time, independently of the closed forms used by the plans above.
+
+_CLASS = """CASE WHEN {label} LIKE '%Hipotecario%' THEN 'mortgage' WHEN {label} LIKE '%Consumo%' THEN 'consumer'
+     WHEN {label} LIKE '%Automotriz%' THEN 'auto' ELSE 'other' END"""
+
+_RATE = """CAST(CASE WHEN {label} LIKE '%Hipotecario%' THEN CASE WHEN {n} = 2 THEN 0.005 ELSE 0 END
+     WHEN {label} LIKE '%Consumo%' THEN 0.01 WHEN {label} LIKE '%Automotriz%' THEN 0.02 ELSE 0 END AS DECIMAL(4,3))"""
+
+_EVALUATED = """
+req AS (SELECT DISTINCT * FROM solicitud_postergacion),
+cust AS (SELECT numrun, count(*) AS matches, min(nro_cliente) AS nro_cliente FROM cliente WHERE numrun IS NOT NULL GROUP BY 1),
+summ AS (
+  SELECT q.nro_solic_credito, max(q.nro_cuota) AS N, max(q.fecha_venc_cuota) AS D, max(q.valor_cuota) AS V,
+         min(c.nombre_credito) AS nombre_credito, count(*) AS cuotas
+  FROM cuota_credito_cliente q JOIN credito_cliente l USING (nro_solic_credito) JOIN credito c USING (cod_credito)
+  GROUP BY 1
+),
+owned AS (SELECT nro_cliente, count(*) AS creditos FROM credito_cliente WHERE nro_cliente IS NOT NULL GROUP BY 1),
+evaluated AS (
+  SELECT r.*, cu.nro_cliente, coalesce(cu.matches, 0) AS matches, s.N, s.D, s.V, s.nombre_credito,
+         CASE WHEN coalesce(cu.matches, 0) <> 1 THEN 'customer' WHEN s.N IS NULL THEN 'loan'
+              WHEN r.cuotas_post IS NULL THEN 'count' END AS etapa,
+         CASE WHEN coalesce(cu.matches, 0) = 0 THEN 'not_found' WHEN cu.matches > 1 THEN 'ambiguous'
+              WHEN s.N IS NULL THEN 'not_found' WHEN r.cuotas_post IS NULL THEN 'invalid' END AS motivo,
+         coalesce(o.creditos, 0) > 1 AS forgive
+  FROM req r LEFT JOIN cust cu ON r.numrun = cu.numrun
+  LEFT JOIN summ s ON r.nro_solic_credito = s.nro_solic_credito
+  LEFT JOIN owned o ON o.nro_cliente = CASE WHEN cu.matches = 1 THEN cu.nro_cliente END
+)"""
+
+_FIRST_ACCEPTED = "WITH RECURSIVE " + _EVALUATED + """,
+first_req AS (
+  SELECT * FROM evaluated
+  QUALIFY row_number() OVER (PARTITION BY nro_solic_credito ORDER BY recibida_en, id_solicitud) = 1
+),
+acc AS (
+  SELECT *, """ + _RATE.format(label="nombre_credito", n="cuotas_post") + """ AS r
+  FROM first_req WHERE etapa IS NULL
+),
+steps AS (
+  SELECT id_solicitud, nro_solic_credito, 0 AS i, cuotas_post AS n, D AS d, CAST(V AS DECIMAL(33,21)) AS x, r FROM acc
+  UNION ALL
+  SELECT id_solicitud, nro_solic_credito, i + 1, n,
+         CAST(CASE WHEN d = last_day(d) THEN last_day(d + INTERVAL 1 MONTH) ELSE d + INTERVAL 1 MONTH END AS DATE),
+         CAST(x * (1 + r) AS DECIMAL(33,21)), r
+  FROM steps WHERE i < n
+),
+new_rows AS (
+  SELECT s.id_solicitud, s.nro_solic_credito, CAST(s.i AS INTEGER) AS paso, CAST(a.N + s.i AS INTEGER) AS nro_cuota,
+         s.d AS fecha_venc_cuota, CAST(round(s.x) AS BIGINT) AS valor_cuota, a.nombre_credito
+  FROM steps s JOIN acc a USING (id_solicitud) WHERE s.i >= 1
+),
+forgiven AS (SELECT id_solicitud, nro_solic_credito, N AS nro_cuota, D, V, nombre_credito FROM acc WHERE forgive)
+"""
+
+CLASSIFY_CREDIT_SQL = "SELECT cod_credito, nombre_credito, " + _CLASS.format(label="nombre_credito") + " AS clase FROM credito"
+
+LOAN_INSTALLMENT_JOIN_SQL = """
+SELECT q.nro_solic_credito, q.nro_cuota, q.fecha_venc_cuota, q.valor_cuota, l.nro_cliente, l.cod_credito, c.nombre_credito
+FROM cuota_credito_cliente q JOIN credito_cliente l USING (nro_solic_credito) JOIN credito c ON c.cod_credito = l.cod_credito
+"""
+
+LAST_INSTALLMENT_SUMMARY_SQL = """
+SELECT q.nro_solic_credito, min(c.nombre_credito) AS nombre_credito, max(q.nro_cuota) AS ultima_cuota,
+       max(q.fecha_venc_cuota) AS ultimo_venc, max(q.valor_cuota) AS mayor_valor, count(*) AS cuotas
+FROM cuota_credito_cliente q JOIN credito_cliente l USING (nro_solic_credito) JOIN credito c ON c.cod_credito = l.cod_credito
+GROUP BY q.nro_solic_credito
+"""
+
+REPEAT_BORROWERS_SQL = """
+SELECT c.nro_cliente, count(l.nro_solic_credito) AS creditos, count(l.nro_solic_credito) > 1 AS recurrente
+FROM cliente c LEFT JOIN credito_cliente l ON l.nro_cliente = c.nro_cliente GROUP BY c.nro_cliente
+"""
+
+LOOKUP_CARDINALITY_SQL = """
+WITH req AS (SELECT DISTINCT * FROM solicitud_postergacion),
+cust AS (SELECT numrun, count(*) AS matches, min(nro_cliente) AS nro_cliente FROM cliente WHERE numrun IS NOT NULL GROUP BY 1)
+SELECT r.id_solicitud, r.numrun, CAST(coalesce(c.matches, 0) AS BIGINT) AS matches,
+       CASE coalesce(c.matches, 0) WHEN 1 THEN 'ok' WHEN 0 THEN 'not_found' ELSE 'ambiguous' END AS estado,
+       CASE WHEN c.matches = 1 THEN c.nro_cliente END AS nro_cliente
+FROM req r LEFT JOIN cust c ON r.numrun = c.numrun
+"""
+
+REJECTED_REQUESTS_SQL = "WITH " + _EVALUATED + """
+SELECT id_solicitud, nro_solic_credito, numrun, cuotas_post, recibida_en, etapa, motivo FROM evaluated WHERE etapa IS NOT NULL
+"""
+
+NON_OWNER_REQUESTS_SQL = "WITH " + _EVALUATED + """
+SELECT e.id_solicitud, e.nro_solic_credito, e.nro_cliente AS solicitante, l.nro_cliente AS titular
+FROM evaluated e JOIN credito_cliente l USING (nro_solic_credito)
+WHERE e.etapa IS NULL AND e.nro_cliente IS DISTINCT FROM l.nro_cliente
+"""
+
+DEFERRAL_RATE_SQL = """
+WITH req AS (SELECT DISTINCT * FROM solicitud_postergacion)
+SELECT r.id_solicitud, r.nro_solic_credito, """ + _CLASS.format(label="c.nombre_credito") + """ AS clase, r.cuotas_post,
+       """ + _RATE.format(label="c.nombre_credito", n="r.cuotas_post") + """ AS tasa
+FROM req r JOIN credito_cliente l USING (nro_solic_credito) JOIN credito c ON c.cod_credito = l.cod_credito
+"""
+
+REQUESTS_PER_LOAN_SQL = """
+WITH req AS (SELECT DISTINCT * FROM solicitud_postergacion)
+SELECT nro_solic_credito, count(*) AS solicitudes, min(recibida_en) AS primera, max(recibida_en) AS ultima,
+       CAST(sum(cuotas_post) AS BIGINT) AS cuotas_pedidas
+FROM req WHERE nro_solic_credito IS NOT NULL GROUP BY 1
+"""
+
+INSTALLMENT_EXPANSION_SQL = _FIRST_ACCEPTED + "SELECT id_solicitud, nro_solic_credito, paso, nro_cuota FROM new_rows"
+
+DUE_DATE_ROLL_SQL = _FIRST_ACCEPTED + "SELECT nro_solic_credito, nro_cuota, fecha_venc_cuota FROM new_rows"
+
+COMPOUND_AMOUNT_SQL = _FIRST_ACCEPTED + "SELECT nro_solic_credito, nro_cuota, valor_cuota FROM new_rows"
+
+INSTALLMENT_FORGIVENESS_SQL = _FIRST_ACCEPTED + """
+SELECT f.nro_solic_credito, f.nro_cuota, f.D AS fecha_pago_cuota, f.V AS monto_pagado, q.saldo_por_pagar, q.cod_forma_pago
+FROM forgiven f JOIN cuota_credito_cliente q USING (nro_solic_credito, nro_cuota)
+"""
+
+UPDATE_BY_KEY_SQL = _FIRST_ACCEPTED + """
+SELECT q.nro_solic_credito, q.nro_cuota, q.fecha_venc_cuota, q.valor_cuota,
+       CASE WHEN f.nro_cuota IS NOT NULL THEN f.D ELSE q.fecha_pago_cuota END AS fecha_pago_cuota,
+       CASE WHEN f.nro_cuota IS NOT NULL THEN f.V ELSE q.monto_pagado END AS monto_pagado,
+       q.saldo_por_pagar, q.cod_forma_pago
+FROM cuota_credito_cliente q LEFT JOIN forgiven f USING (nro_solic_credito, nro_cuota)
+"""
+
+APPEND_ROWS_SQL = _FIRST_ACCEPTED + """
+SELECT * FROM cuota_credito_cliente
+UNION ALL
+SELECT nro_solic_credito, nro_cuota, fecha_venc_cuota, valor_cuota, NULL, NULL, NULL, NULL FROM new_rows
+"""
+
+INSTALLMENT_DEFERRAL_SQL = _FIRST_ACCEPTED + """
+SELECT q.nro_solic_credito, q.nro_cuota, q.fecha_venc_cuota, q.valor_cuota,
+       CASE WHEN f.nro_cuota IS NOT NULL THEN f.D ELSE q.fecha_pago_cuota END AS fecha_pago_cuota,
+       CASE WHEN f.nro_cuota IS NOT NULL THEN f.V ELSE q.monto_pagado END AS monto_pagado,
+       q.saldo_por_pagar, q.cod_forma_pago
+FROM cuota_credito_cliente q LEFT JOIN forgiven f USING (nro_solic_credito, nro_cuota)
+UNION ALL
+SELECT nro_solic_credito, nro_cuota, fecha_venc_cuota, valor_cuota, NULL, NULL, NULL, NULL FROM new_rows
+"""
+
+DEFERRAL_AUDIT_SQL = _FIRST_ACCEPTED + """
+SELECT f.id_solicitud, f.nro_solic_credito, f.nro_cuota, 'forgiven' AS accion, f.nombre_credito,
+       strftime(q.fecha_venc_cuota, '%d/%m/%Y') AS fecha_venc_cuota, q.valor_cuota
+FROM forgiven f JOIN cuota_credito_cliente q USING (nro_solic_credito, nro_cuota)
+UNION ALL
+SELECT id_solicitud, nro_solic_credito, nro_cuota, 'created', nombre_credito, strftime(fecha_venc_cuota, '%d/%m/%Y'), valor_cuota
+FROM new_rows
+"""
+
+DEFERRAL_OUTCOME_SUMMARY_SQL = _FIRST_ACCEPTED + """,
+added AS (SELECT id_solicitud, count(*) AS k, sum(valor_cuota) AS amount FROM new_rows GROUP BY 1)
+SELECT """ + _CLASS.format(label="a.nombre_credito") + """ AS clase, a.cuotas_post, count(*) AS solicitudes,
+       count(*) FILTER (WHERE a.forgive) AS condonadas, CAST(coalesce(sum(d.k), 0) AS BIGINT) AS cuotas_nuevas,
+       CAST(coalesce(sum(d.amount), 0) AS BIGINT) AS monto_nuevo
+FROM acc a LEFT JOIN added d USING (id_solicitud) GROUP BY ALL
+"""
+
+DEFERRAL_QUOTE_SQL = """
+WITH RECURSIVE summ AS (""" + LAST_INSTALLMENT_SUMMARY_SQL + """),
+base AS (
+  SELECT s.*, n.n, """ + _RATE.format(label="s.nombre_credito", n="n.n") + """ AS r
+  FROM summ s CROSS JOIN (VALUES (1), (2), (3)) n(n)
+),
+steps AS (
+  SELECT nro_solic_credito, n, 0 AS i, ultima_cuota AS last_no, ultimo_venc AS d, CAST(mayor_valor AS DECIMAL(33,21)) AS x, r FROM base
+  UNION ALL
+  SELECT nro_solic_credito, n, i + 1, last_no,
+         CAST(CASE WHEN d = last_day(d) THEN last_day(d + INTERVAL 1 MONTH) ELSE d + INTERVAL 1 MONTH END AS DATE),
+         CAST(x * (1 + r) AS DECIMAL(33,21)), r
+  FROM steps WHERE i < n
+)
+SELECT nro_solic_credito, CAST(n AS INTEGER) AS n, CAST(last_no + i AS INTEGER) AS nro_cuota, d AS fecha_venc_cuota,
+       CAST(round(x) AS BIGINT) AS valor_cuota
+FROM steps WHERE i >= 1
+"""
