@@ -258,3 +258,115 @@ def installment_sample_audit(t: Tables, fraction: float, seed: int) -> DataFrame
     sampled = t.cuota_credito_cliente.where(uniform < F.lit(fraction))
     rows = installment_class(t, sampled)
     return rows.select("nro_solic_credito", "nro_cuota", "clase", "fecha_venc_cuota", "valor_cuota")
+
+
+# Reference SQL (DuckDB, over the input tables as views) for the default
+# parameters: cut-off 2026-01-31, 30-day notice window, top 100 of 2025.
+
+_INSTALLMENT_CLASS = """
+cls AS (
+  SELECT l.nro_solic_credito,
+         CASE WHEN c.nombre_credito LIKE '%Hipotecario%' THEN 'mortgage' WHEN c.nombre_credito LIKE '%Consumo%' THEN 'consumer'
+              WHEN c.nombre_credito LIKE '%Automotriz%' THEN 'auto' WHEN c.cod_credito IS NOT NULL THEN 'other' END AS clase
+  FROM credito_cliente l LEFT JOIN credito c ON c.cod_credito = l.cod_credito
+)"""
+
+MONTHLY_DUE_TOTALS_SQL = """
+SELECT CAST(date_trunc('month', fecha_venc_cuota) AS DATE) AS mes, count(*) AS cuotas,
+       CAST(coalesce(sum(valor_cuota), 0) AS BIGINT) AS vencido, CAST(coalesce(sum(monto_pagado), 0) AS BIGINT) AS pagado,
+       count(*) FILTER (WHERE fecha_pago_cuota IS NULL) AS pendientes
+FROM cuota_credito_cliente GROUP BY 1
+"""
+
+OVERDUE_AGING_SQL = "WITH " + _INSTALLMENT_CLASS + """
+SELECT coalesce(cls.clase, 'unknown') AS clase,
+       CASE WHEN DATE '2026-01-31' - q.fecha_venc_cuota <= 30 THEN '1-30' WHEN DATE '2026-01-31' - q.fecha_venc_cuota <= 60 THEN '31-60'
+            WHEN DATE '2026-01-31' - q.fecha_venc_cuota <= 90 THEN '61-90' ELSE '90+' END AS tramo,
+       count(*) AS cuotas, CAST(coalesce(sum(q.valor_cuota), 0) AS BIGINT) AS monto, count(DISTINCT q.nro_solic_credito) AS creditos
+FROM cuota_credito_cliente q LEFT JOIN cls USING (nro_solic_credito)
+WHERE q.fecha_pago_cuota IS NULL AND q.fecha_venc_cuota < DATE '2026-01-31'
+GROUP BY ALL
+"""
+
+PORTFOLIO_BY_PRODUCT_YEAR_SQL = """
+SELECT c.nombre_credito, CAST(year(l.fecha_solic_cred) AS INTEGER) AS anio, count(*) AS creditos,
+       CAST(coalesce(sum(l.monto_solicitado), 0) AS BIGINT) AS monto, count(DISTINCT l.nro_cliente) AS clientes
+FROM credito_cliente l LEFT JOIN credito c ON c.cod_credito = l.cod_credito GROUP BY ALL
+"""
+
+LOAN_OPEN_BALANCE_SQL = """
+SELECT nro_solic_credito, count(*) AS cuotas, CAST(coalesce(sum(valor_cuota), 0) AS BIGINT) AS facturado,
+       CAST(coalesce(sum(monto_pagado), 0) AS BIGINT) AS pagado,
+       CAST(coalesce(sum(CASE WHEN fecha_pago_cuota IS NULL THEN valor_cuota ELSE saldo_por_pagar END), 0) AS BIGINT) AS abierto
+FROM cuota_credito_cliente GROUP BY 1
+"""
+
+CUSTOMER_CREDIT_ROLLUP_SQL = """
+WITH loans AS (
+  SELECT l.nro_cliente, count(*) AS creditos, sum(l.monto_solicitado) AS monto_solicitado FROM credito_cliente l GROUP BY 1
+), inst AS (
+  SELECT l.nro_cliente, count(*) AS cuotas, sum(q.valor_cuota) AS vencido, sum(q.monto_pagado) AS pagado,
+         sum(CASE WHEN q.fecha_pago_cuota IS NULL THEN q.valor_cuota END) AS pendiente
+  FROM cuota_credito_cliente q JOIN credito_cliente l USING (nro_solic_credito) GROUP BY 1
+)
+SELECT c.nro_cliente, CAST(coalesce(l.creditos, 0) AS BIGINT), CAST(coalesce(l.monto_solicitado, 0) AS BIGINT),
+       CAST(coalesce(i.cuotas, 0) AS BIGINT), CAST(coalesce(i.vencido, 0) AS BIGINT), CAST(coalesce(i.pagado, 0) AS BIGINT),
+       CAST(coalesce(i.pendiente, 0) AS BIGINT)
+FROM cliente c LEFT JOIN loans l USING (nro_cliente) LEFT JOIN inst i USING (nro_cliente)
+"""
+
+TOP_BORROWERS_SQL = """
+WITH t AS (
+  SELECT l.nro_cliente, CAST(sum(l.monto_solicitado) AS BIGINT) AS total
+  FROM credito_cliente l JOIN cliente c USING (nro_cliente)
+  WHERE year(l.fecha_solic_cred) = 2025 GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, nro_cliente) AS INTEGER) AS rango, nro_cliente, total
+FROM t WHERE total IS NOT NULL AND total <> 0
+QUALIFY rango <= 100
+"""
+
+PAYMENT_METHOD_MIX_SQL = """
+WITH g AS (
+  SELECT cod_forma_pago, CAST(year(fecha_pago_cuota) AS INTEGER) AS anio, count(*) AS cuotas,
+         CAST(coalesce(sum(monto_pagado), 0) AS BIGINT) AS pagado
+  FROM cuota_credito_cliente WHERE fecha_pago_cuota IS NOT NULL GROUP BY ALL
+)
+SELECT *, cuotas / sum(cuotas) OVER (PARTITION BY anio) AS participacion FROM g
+"""
+
+LATE_PAYMENT_RATE_SQL = "WITH " + _INSTALLMENT_CLASS + """
+SELECT coalesce(cls.clase, 'unknown') AS clase, CAST(year(q.fecha_venc_cuota) AS INTEGER) AS anio, count(*) AS pagadas,
+       count(*) FILTER (WHERE q.fecha_pago_cuota > q.fecha_venc_cuota) AS tardias,
+       count(*) FILTER (WHERE q.fecha_pago_cuota > q.fecha_venc_cuota) / count(*) AS tasa,
+       avg(CASE WHEN q.fecha_pago_cuota > q.fecha_venc_cuota THEN q.fecha_pago_cuota - q.fecha_venc_cuota END) AS atraso_medio
+FROM cuota_credito_cliente q LEFT JOIN cls USING (nro_solic_credito)
+WHERE q.fecha_pago_cuota IS NOT NULL AND q.fecha_venc_cuota IS NOT NULL
+GROUP BY ALL
+"""
+
+REPEAT_BORROWER_SHARE_SQL = """
+WITH n AS (SELECT nro_cliente, count(*) AS creditos FROM credito_cliente GROUP BY 1)
+SELECT t.nombre_tipo_cliente AS tipo_cliente, count(*) AS clientes,
+       count(*) FILTER (WHERE coalesce(n.creditos, 0) > 1) AS recurrentes,
+       count(*) FILTER (WHERE coalesce(n.creditos, 0) = 0) AS sin_credito,
+       count(*) FILTER (WHERE coalesce(n.creditos, 0) > 1) / count(*) AS participacion
+FROM cliente c LEFT JOIN tipo_cliente t ON t.cod_tipo_cliente = c.cod_tipo_cliente LEFT JOIN n USING (nro_cliente)
+GROUP BY 1
+"""
+
+NEXT_DUE_INSTALLMENT_SQL = """
+SELECT nro_solic_credito, nro_cuota, fecha_venc_cuota, valor_cuota, pendientes FROM (
+  SELECT *, count(*) OVER (PARTITION BY nro_solic_credito) AS pendientes,
+         row_number() OVER (PARTITION BY nro_solic_credito ORDER BY nro_cuota, fecha_venc_cuota, valor_cuota) AS k
+  FROM cuota_credito_cliente WHERE fecha_pago_cuota IS NULL
+) WHERE k = 1
+"""
+
+DUE_SOON_NOTICE_SQL = """
+SELECT q.nro_solic_credito, q.nro_cuota, q.fecha_venc_cuota, q.valor_cuota, c.nro_cliente,
+       concat_ws('', CAST(c.numrun AS VARCHAR), '-', c.dvrun) AS run_cliente,
+       concat_ws('', nullif(c.pnombre, ''), ' ', nullif(c.appaterno, ''), ' ', nullif(c.apmaterno, '')) AS nombre_cliente
+FROM cuota_credito_cliente q JOIN credito_cliente l USING (nro_solic_credito) JOIN cliente c ON c.nro_cliente = l.nro_cliente
+WHERE q.fecha_pago_cuota IS NULL AND q.fecha_venc_cuota >= DATE '2026-01-31' AND q.fecha_venc_cuota < DATE '2026-03-02'
+"""

@@ -147,3 +147,42 @@ def _late_rows(feed: DataFrame, name: str) -> DataFrame:
 def late_arrivals(t: Tables) -> DataFrame:
     """Requests of both feeds that arrived behind requests stamped later, and by how much."""
     return _late_rows(t.solicitud_postergacion, "postergacion").unionByName(_late_rows(t.solicitud_puntos, "puntos"))
+
+
+# Reference SQL (DuckDB, over the input tables as views).
+
+INSTALLMENT_INTEGRITY_SQL = """
+WITH q AS (SELECT nro_solic_credito, count(*) AS cuotas, min(nro_cuota) AS minima, max(nro_cuota) AS maxima
+           FROM cuota_credito_cliente GROUP BY 1),
+b AS (
+  SELECT coalesce(l.nro_solic_credito, q.nro_solic_credito) AS nro_solic_credito, CAST(coalesce(q.cuotas, 0) AS BIGINT) AS cuotas,
+         q.minima, q.maxima, CAST(coalesce(q.maxima - q.minima + 1 - q.cuotas, 0) AS BIGINT) AS huecos,
+         l.total_cuotas_credito AS planificadas, l.nro_solic_credito IS NOT NULL AS known
+  FROM credito_cliente l FULL OUTER JOIN q ON q.nro_solic_credito = l.nro_solic_credito
+)
+SELECT nro_solic_credito, cuotas, minima, maxima, huecos, planificadas,
+       CASE WHEN NOT known THEN 'no_loan' WHEN cuotas = 0 THEN 'no_installments' WHEN huecos > 0 THEN 'gaps'
+            WHEN planificadas IS NOT NULL AND cuotas <> planificadas THEN 'count_mismatch' END AS problema
+FROM b WHERE problema IS NOT NULL
+"""
+
+ORPHAN_LOANS_SQL = """
+SELECT l.nro_solic_credito, l.nro_cliente, l.cod_credito,
+       NOT EXISTS (SELECT 1 FROM cliente c WHERE c.nro_cliente = l.nro_cliente) AS falta_cliente,
+       NOT EXISTS (SELECT 1 FROM credito p WHERE p.cod_credito = l.cod_credito) AS falta_producto
+FROM credito_cliente l WHERE falta_cliente OR falta_producto
+"""
+
+SHARED_RUN_CUSTOMERS_SQL = """
+SELECT numrun, count(*) AS clientes, list_sort(list(nro_cliente)) AS ids
+FROM cliente WHERE numrun IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+PAYMENT_CONSISTENCY_SQL = """
+SELECT nro_solic_credito, nro_cuota,
+       CASE WHEN fecha_pago_cuota IS NOT NULL AND monto_pagado IS NULL THEN 'paid_without_amount'
+            WHEN monto_pagado IS NOT NULL AND fecha_pago_cuota IS NULL THEN 'amount_without_date'
+            WHEN saldo_por_pagar <> valor_cuota - monto_pagado THEN 'balance_mismatch'
+            WHEN monto_pagado > valor_cuota THEN 'overpaid' END AS problema
+FROM cuota_credito_cliente WHERE problema IS NOT NULL
+"""

@@ -70,3 +70,38 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+# Reference SQL (DuckDB, over the input tables as views) for the default parameters.
+
+TABLE_SCAN_SQL = "SELECT * FROM cuota_credito_cliente"
+
+FILTER_BY_KEY_SQL = "SELECT * FROM cuota_credito_cliente WHERE nro_solic_credito = 5000000003 AND nro_cuota = 1"
+
+FILTER_IN_LIST_SQL = """
+SELECT * FROM credito_cliente
+WHERE nro_solic_credito IN (SELECT unnest(range(5000000001, 5000009001, 3)))
+"""
+
+SCHEDULE_REPORT_SQL = """
+SELECT nro_solic_credito AS NRO_SOLIC_CREDITO, nro_cuota AS NRO_CUOTA, strftime(fecha_venc_cuota, '%d/%m/%Y') AS FECHA_VENC_CUOTA,
+       valor_cuota AS VALOR_CUOTA, fecha_pago_cuota AS FECHA_PAGO_CUOTA, monto_pagado AS MONTO_PAGADO,
+       saldo_por_pagar AS SALDO_POR_PAGAR, cod_forma_pago AS COD_FORMA_PAGO
+FROM cuota_credito_cliente WHERE nro_solic_credito IN (5000000003, 5000000004, 5000000002)
+ORDER BY 1, 2
+"""
+
+ROW_COUNT_SQL = """
+SELECT 'empleado' AS tabla, count(*) AS filas FROM empleado
+UNION ALL SELECT 'cliente', count(*) FROM cliente
+UNION ALL SELECT 'credito_cliente', count(*) FROM credito_cliente
+UNION ALL SELECT 'cuota_credito_cliente', count(*) FROM cuota_credito_cliente
+UNION ALL SELECT 'solicitud_postergacion', count(*) FROM solicitud_postergacion
+UNION ALL SELECT 'solicitud_puntos', count(*) FROM solicitud_puntos
+UNION ALL SELECT 'cliente_todosuma', count(*) FROM cliente_todosuma
+"""
+
+SCHEDULE_EXTRACT_SQL = """
+SELECT *, CAST(year(fecha_venc_cuota) AS INTEGER) AS anio, CAST(month(fecha_venc_cuota) AS INTEGER) AS mes
+FROM cuota_credito_cliente
+"""
