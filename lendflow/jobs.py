@@ -28,6 +28,9 @@ from lendflow.session import work_dir
 from lendflow.sources import ingest, schemas
 from lendflow.sources.tables import Tables
 from lendflow.sources.versioned import MAIN, PublishResult, VersionedTable
+from lendflow.streaming.deferral_stream import run_deferral_stream
+from lendflow.streaming.loyalty_stream import run_loyalty_stream
+from lendflow.streaming.volume import run_volume_stream
 
 P = params.PROCESS_DATE
 
@@ -534,3 +537,25 @@ def payment_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.late_arrivals(_tables(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- streams
+
+
+def loyalty_request_stream(spark: SparkSession, tables_dir: str, process_date: dt.date = P, store_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Run the loyalty request job over the feed read as a stream until the available input is processed."""
+    base = work_dir(spark, "loyalty-stream")
+    return run_loyalty_stream(spark, tables_dir, store_root or f"{base}/table", checkpoint or f"{base}/checkpoint", process_date)
+
+
+def deferral_request_stream(spark: SparkSession, tables_dir: str, store_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Apply the deferral feed read as a stream, in event-time order per loan, then apply the held requests."""
+    base = work_dir(spark, "deferral-stream")
+    return run_deferral_stream(spark, tables_dir, store_root or f"{base}/table", checkpoint or f"{base}/checkpoint", params.WATERMARK)
+
+
+def request_volume_stream(spark: SparkSession, tables_dir: str, store_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Requests per feed and hour of receipt, counted from both feeds read as streams."""
+    base = work_dir(spark, "volume-stream")
+    table = run_volume_stream(spark, tables_dir, store_root or f"{base}/table", checkpoint or f"{base}/checkpoint", params.WATERMARK)
+    return table.select("feed", "hora", "solicitudes")

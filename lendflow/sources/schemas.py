@@ -124,6 +124,8 @@ REJECT = _schema(
     ("motivo", StringType()),
 )
 
+REQUEST_IDS = _schema(("id_solicitud", LongType()))
+
 LEDGER = _schema(
     ("id_solicitud", LongType()),
     ("applied", BooleanType()),
