@@ -24,6 +24,7 @@ from lendflow.plans import loyalty as loy
 from lendflow.plans import portfolio as pf
 from lendflow.plans import quality as qa
 from lendflow.plans import reports as rep
+from lendflow.plans import risk
 from lendflow.session import work_dir
 from lendflow.sources import ingest, schemas
 from lendflow.sources.tables import Tables
@@ -559,3 +560,14 @@ def request_volume_stream(spark: SparkSession, tables_dir: str, store_root: str
     base = work_dir(spark, "volume-stream")
     table = run_volume_stream(spark, tables_dir, store_root or f"{base}/table", checkpoint or f"{base}/checkpoint", params.WATERMARK)
     return table.select("feed", "hora", "solicitudes")
+
+
+# --------------------------------------------------------------------------- learned and forecast views
+
+
+def late_payment_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.late_payment_risk(_tables(spark, tables_dir))
+
+
+def deferral_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.deferral_demand_forecast(_tables(spark, tables_dir))
