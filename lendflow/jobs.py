@@ -520,6 +520,12 @@ def installment_sample_audit(spark: SparkSession, tables_dir: str, fraction: flo
     return pf.installment_sample_audit(_tables(spark, tables_dir), fraction, seed)
 
 
+def installment_class_counts(spark: SparkSession, tables_dir: str) -> dict[str, int]:
+    """Installments per product class (a small grouped count), e.g. to size an audit sample."""
+    rows = pf.installment_class(_tables(spark, tables_dir)).groupBy("clase").count().collect()
+    return {r.clase: int(r["count"]) for r in rows}
+
+
 def installment_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.installment_integrity(_tables(spark, tables_dir))
 
