@@ -391,7 +391,7 @@ def publish_deferral(t: Tables, store: VersionedTable, sequential: bool, request
     ledger = store.read("ledger", schema=schemas.LEDGER)
     if current is not None:
         t = t.with_table("cuota_credito_cliente", current)
-    result = dfr.run_deferral(t, requests=requests, sequential=sequential, applied=ledger)
+    result = dfr.run_deferral(t, requests=requests, sequential=sequential, applied=ledger, materialize=True)
     handled = result.ledger().select("id_solicitud", F.lit(True).alias("applied"))
     new_ledger = handled if ledger is None else ledger.unionByName(handled)
     return store.publish(

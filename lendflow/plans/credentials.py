@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lendflow.functions.dates import MONTH_YEAR, as_date, completed_years
 from lendflow.functions.text import blank_to_null, char_at, concat_text, digits, head_chars, spaced_name, tail_chars
-from lendflow.operators.lookups import OK, dimension, lookup_one
+from lendflow.operators.lookups import OK, lookup_one
 from lendflow.sources.tables import Tables
 
 CREDENTIAL_COLUMNS = ["id_emp", "numrun_emp", "dvrun_emp", "nombre_empleado", "nombre_usuario", "clave_usuario"]
@@ -96,7 +96,7 @@ def marital_status_lookup(t: Tables) -> DataFrame:
     """Every employee once, with the status label when exactly one status row matches."""
     looked = lookup_one(
         t.empleado.select("id_emp", "id_estado_civil"),
-        dimension(t.estado_civil),
+        t.dimension("estado_civil"),
         "id_estado_civil",
         "id_estado_civil",
         "nombre_estado_civil",
@@ -110,7 +110,7 @@ def _with_status(t: Tables) -> DataFrame:
         t.estado_civil.groupBy("id_estado_civil")
         .agg(F.count(F.lit(1)).alias("__matches"), F.min("nombre_estado_civil").alias("__label"))
     )
-    return t.empleado.join(dimension(status), "id_estado_civil", "left").withColumn(
+    return t.empleado.join(t.dimension("estado_civil", status), "id_estado_civil", "left").withColumn(
         "__ok", F.coalesce(F.col("__matches"), F.lit(0)) == 1
     )
 

@@ -39,7 +39,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from lendflow.functions.dates import report_date, step_months
 from lendflow.functions.money import DeferralRates, compound, credit_class, deferral_rate
 from lendflow.operators import dml
-from lendflow.operators.lookups import OK, dimension, lookup_one
+from lendflow.operators.lookups import OK, lookup_one
 from lendflow.sources.tables import Tables
 
 INSTALLMENT_COLUMNS = [
@@ -66,7 +66,7 @@ def loan_installment_join(t: Tables, installments: DataFrame | None = None) -> D
     return (
         installments.select("nro_solic_credito", "nro_cuota", "fecha_venc_cuota", "valor_cuota")
         .join(loans, "nro_solic_credito", "inner")
-        .join(dimension(t.credito), "cod_credito", "inner")
+        .join(t.dimension("credito"), "cod_credito", "inner")
         .select("nro_solic_credito", "nro_cuota", "fecha_venc_cuota", "valor_cuota", "nro_cliente", "cod_credito", "nombre_credito")
     )
 
@@ -88,7 +88,7 @@ def last_installment_summary(t: Tables, installments: DataFrame | None = None) -
     loans = t.credito_cliente.select("nro_solic_credito", "nro_cliente", "cod_credito")
     return (
         per_loan.join(loans, "nro_solic_credito", "inner")
-        .join(dimension(t.credito), "cod_credito", "inner")
+        .join(t.dimension("credito"), "cod_credito", "inner")
         .select(
             "nro_solic_credito",
             "nombre_credito",
@@ -371,12 +371,23 @@ class DeferralResult:
         return forgiven.unionByName(created)
 
 
-def run_deferral(t: Tables, requests: DataFrame | None = None, sequential: bool = False, rates: DeferralRates = DeferralRates(), applied: DataFrame | None = None) -> DeferralResult:
+def run_deferral(
+    t: Tables,
+    requests: DataFrame | None = None,
+    sequential: bool = False,
+    rates: DeferralRates = DeferralRates(),
+    applied: DataFrame | None = None,
+    materialize: bool = False,
+) -> DeferralResult:
     """Apply a batch of deferral requests to the installments table.
 
     ``sequential`` False applies each loan's earliest request only; True
     applies all of a loan's requests in order. ``applied`` is a ledger of ids
-    already applied by earlier runs; those requests are skipped.
+    already applied by earlier runs; those requests are skipped. With
+    ``materialize`` the per-request evaluation and states (one small row per
+    request) are checkpointed once to the session's checkpoint folder, so the
+    table, audit, rejects and ledger written from this result do not each
+    recompute the request joins and the per-loan fold, and lineage stays short.
     """
     requests = distinct_requests(t.solicitud_postergacion if requests is None else requests)
     if applied is not None:
@@ -384,7 +395,11 @@ def run_deferral(t: Tables, requests: DataFrame | None = None, sequential: bool
     if not sequential:
         requests = first_request_per_loan(requests)
     evaluated = evaluate_requests(t, requests, rates)
+    if materialize:
+        evaluated = evaluated.checkpoint(eager=True)
     states = accepted_states(evaluated, sequential)
+    if materialize:
+        states = states.checkpoint(eager=True)
     new_rows = expansion(states)
     base = t.cuota_credito_cliente
     grown = dml.append_rows(base, new_rows.select("nro_solic_credito", "nro_cuota", "fecha_venc_cuota", "valor_cuota"))
@@ -403,7 +418,7 @@ def deferral_rate_per_request(t: Tables, rates: DeferralRates = DeferralRates())
     requests = distinct_requests(t.solicitud_postergacion)
     loans = t.credito_cliente.select("nro_solic_credito", "cod_credito")
     products = classify_credit(t.credito)
-    rows = requests.join(loans, "nro_solic_credito", "inner").join(dimension(products), "cod_credito", "inner")
+    rows = requests.join(loans, "nro_solic_credito", "inner").join(t.dimension("credito", products), "cod_credito", "inner")
     return rows.select(
         "id_solicitud",
         "nro_solic_credito",

@@ -100,7 +100,7 @@ def bonus_rate(total, type_label, rates: LoyaltyRates = LoyaltyRates()):
 
 def typed_totals(t: Tables, process_date: dt.date) -> DataFrame:
     """Processed customers (known type) with type label and prior-year total."""
-    typed = t.cliente.join(dimension(t.tipo_cliente), "cod_tipo_cliente", "inner")
+    typed = t.cliente.join(t.dimension("tipo_cliente"), "cod_tipo_cliente", "inner")
     sums = prior_year_sums(t.credito_cliente, process_date)
     return typed.join(sums, "nro_cliente", "left").withColumn(
         "total", F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
@@ -155,7 +155,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 def resolve_customer(t: Tables, requests: DataFrame | None = None) -> DataFrame:
     """Each distinct loyalty request with its RUN lookup among customers of a known type."""
     requests = distinct_requests(t.solicitud_puntos if requests is None else requests)
-    candidates = t.cliente.join(dimension(t.tipo_cliente.select("cod_tipo_cliente")), "cod_tipo_cliente", "left_semi")
+    candidates = t.cliente.join(t.dimension("tipo_cliente", t.tipo_cliente.select("cod_tipo_cliente")), "cod_tipo_cliente", "left_semi")
     return lookup_one(requests, candidates, "numrun", "numrun", "nro_cliente", "nro_cliente")
 
 
@@ -205,7 +205,7 @@ def loyalty_points_by_year(t: Tables, rates: LoyaltyRates = LoyaltyRates()) -> D
         .groupBy("nro_cliente", F.year("fecha_solic_cred").alias("anio"))
         .agg(F.coalesce(F.sum("monto_solicitado"), F.lit(0)).cast("bigint").alias("total"))
     )
-    typed = t.cliente.join(dimension(t.tipo_cliente), "cod_tipo_cliente", "inner").select("nro_cliente", "nombre_tipo_cliente")
+    typed = t.cliente.join(t.dimension("tipo_cliente"), "cod_tipo_cliente", "inner").select("nro_cliente", "nombre_tipo_cliente")
     return per_year.join(typed, "nro_cliente", "inner").select(
         "nro_cliente",
         F.col("anio").cast("int").alias("anio"),
@@ -269,7 +269,7 @@ def loyalty_drift(t: Tables, process_date: dt.date, rates: LoyaltyRates = Loyalt
 
 def identity_upsert(t: Tables) -> DataFrame:
     """Merge fresh identity rows (RUN label, name, type) into the loyalty table, keeping stored amounts."""
-    typed = t.cliente.join(dimension(t.tipo_cliente), "cod_tipo_cliente", "inner")
+    typed = t.cliente.join(t.dimension("tipo_cliente"), "cod_tipo_cliente", "inner")
     ident = customer_identity(typed).join(typed.select("nro_cliente", "nombre_tipo_cliente"), "nro_cliente")
     stored = t.cliente_todosuma.select("nro_cliente", "monto_solic_creditos", "monto_pesos_todosuma")
     rows = ident.join(stored, "nro_cliente", "left").select(

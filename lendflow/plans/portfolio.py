@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from lendflow.functions.money import credit_class
 from lendflow.functions.text import digits, spaced_name
-from lendflow.operators.lookups import dimension
 from lendflow.sources.tables import Tables
 
 UNKNOWN = "unknown"
@@ -30,7 +29,7 @@ def _zero_sum(col: str):
 def installment_class(t: Tables, installments: DataFrame | None = None) -> DataFrame:
     """Installments with the class of their loan's product; 'unknown' when the loan or product is missing."""
     installments = t.cuota_credito_cliente if installments is None else installments
-    products = dimension(t.credito.select("cod_credito", credit_class(F.col("nombre_credito")).alias("__clase")))
+    products = t.dimension("credito", t.credito.select("cod_credito", credit_class(F.col("nombre_credito")).alias("__clase")))
     loans = t.credito_cliente.select("nro_solic_credito", "cod_credito").join(products, "cod_credito", "left")
     joined = installments.join(loans.select("nro_solic_credito", "__clase"), "nro_solic_credito", "left")
     return joined.withColumn("clase", F.coalesce(F.col("__clase"), F.lit(UNKNOWN))).drop("__clase")
@@ -70,7 +69,7 @@ def overdue_aging(t: Tables, cutoff: dt.date) -> DataFrame:
 
 
 def portfolio_by_product_year(t: Tables) -> DataFrame:
-    loans = t.credito_cliente.join(dimension(t.credito), "cod_credito", "left")
+    loans = t.credito_cliente.join(t.dimension("credito"), "cod_credito", "left")
     return loans.groupBy("nombre_credito", F.year("fecha_solic_cred").cast("int").alias("anio")).agg(
         F.count(F.lit(1)).alias("creditos"),
         _zero_sum("monto_solicitado").alias("monto"),
@@ -171,7 +170,7 @@ def repeat_borrower_share(t: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("creditos")
     )
     customers = t.cliente.select("nro_cliente", "cod_tipo_cliente").join(
-        dimension(t.tipo_cliente), "cod_tipo_cliente", "left"
+        t.dimension("tipo_cliente"), "cod_tipo_cliente", "left"
     )
     rows = customers.join(counts, "nro_cliente", "left")
     n = F.coalesce(F.col("creditos"), F.lit(0))
@@ -233,7 +232,7 @@ def approx_distinct_borrowers(t: Tables, relative_error: float = 0.01) -> DataFr
 
 def approx_amount_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of requested amounts per class, from mergeable quantile sketches."""
-    products = dimension(t.credito.select("cod_credito", credit_class(F.col("nombre_credito")).alias("__clase")))
+    products = t.dimension("credito", t.credito.select("cod_credito", credit_class(F.col("nombre_credito")).alias("__clase")))
     loans = t.credito_cliente.where(F.col("monto_solicitado").isNotNull()).join(products, "cod_credito", "left")
     clase = F.coalesce(F.col("__clase"), F.lit(UNKNOWN))
     q = F.percentile_approx("monto_solicitado", [0.5, 0.9, 0.99], accuracy)

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendflow.functions.money import credit_class
-from lendflow.operators.lookups import dimension
 from lendflow.sources.tables import Tables
 
 UNKNOWN = "unknown"
@@ -32,8 +31,8 @@ NUMERIC = ["log_valor", "nro_cuota_f", "mes_venc", "tasa_credito", "tasa_cliente
 
 def installment_features(t: Tables) -> DataFrame:
     """Every installment with its label (NULL while unpaid) and model features."""
-    products = dimension(t.credito.select("cod_credito", credit_class(F.col("nombre_credito")).alias("clase")))
-    types = dimension(t.tipo_cliente)
+    products = t.dimension("credito", t.credito.select("cod_credito", credit_class(F.col("nombre_credito")).alias("clase")))
+    types = t.dimension("tipo_cliente")
     loans = (
         t.credito_cliente.select("nro_solic_credito", "nro_cliente", "cod_credito")
         .join(products, "cod_credito", "left")
@@ -124,7 +123,7 @@ def late_payment_risk(t: Tables) -> DataFrame:
 def monthly_requests(t: Tables) -> DataFrame:
     """Distinct deferral requests per product class and month of receipt."""
     requests = t.solicitud_postergacion.dropDuplicates(["id_solicitud"])
-    products = dimension(t.credito.select("cod_credito", credit_class(F.col("nombre_credito")).alias("__clase")))
+    products = t.dimension("credito", t.credito.select("cod_credito", credit_class(F.col("nombre_credito")).alias("__clase")))
     loans = t.credito_cliente.select("nro_solic_credito", "cod_credito").join(products, "cod_credito", "left")
     rows = requests.join(loans, "nro_solic_credito", "left")
     return rows.groupBy(

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendflow.sources import schemas
 
@@ -29,6 +30,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
+# Catalog tables up to this many rows are broadcast to the tasks that join them.
+DIMENSION_MAX_ROWS = 200_000
+
+
 class Tables:
     """Lazy accessor for the tables of one folder: ``Tables(spark, d).cliente``."""
 
@@ -36,6 +41,19 @@ class Tables:
         self.spark = spark
         self.base_dir = base_dir
         self._frames: dict[str, DataFrame] = dict(overrides or {})
+        self._small: dict[str, bool] = {}
+
+    def dimension(self, name: str, frame: DataFrame | None = None, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
+        """Table ``name`` (or ``frame``, derived from it) marked for broadcast if the table is small.
+
+        The table's rows are counted once per accessor; a table above
+        ``max_rows`` is joined by shuffle instead, so a catalog that grows
+        past expectations cannot exhaust executor memory.
+        """
+        if name not in self._small:
+            self._small[name] = self.get(name).count() <= max_rows
+        frame = self.get(name) if frame is None else frame
+        return F.broadcast(frame) if self._small[name] else frame
 
     def get(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -46,7 +64,9 @@ class Tables:
         """A copy of this accessor where ``name`` is replaced by ``frame``."""
         frames = dict(self._frames)
         frames[name] = frame
-        return Tables(self.spark, self.base_dir, frames)
+        copy = Tables(self.spark, self.base_dir, frames)
+        copy._small = {k: v for k, v in self._small.items() if k != name}
+        return copy
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:

@@ -56,7 +56,7 @@ class DeferralStreamState:
     def apply(self, ready: DataFrame, held: DataFrame, late: DataFrame, handled: DataFrame, batch_id: int, max_seen) -> None:
         """Apply ``ready`` requests and publish the new state in one version."""
         t = self.t.with_table("cuota_credito_cliente", self.installments())
-        result = dfr.run_deferral(t, requests=ready, sequential=True)
+        result = dfr.run_deferral(t, requests=ready, sequential=True, materialize=True)
         ledger = self.part(LEDGER, schemas.REQUEST_IDS)
         new_ledger = handled if ledger is None else ledger.unionByName(handled)
         rejects = result.rejects().unionByName(late)
