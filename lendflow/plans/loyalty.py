@@ -37,13 +37,16 @@ LOYALTY_COLUMNS = [
 ]
 
 
-def customer_identity(cliente: DataFrame) -> DataFrame:
+def identity_columns() -> list:
     """RUN label ``number-check`` and the untrimmed three-part name, as the loyalty table shows them."""
-    return cliente.select(
-        "nro_cliente",
+    return [
         F.concat_ws("", digits(F.col("numrun")), F.lit("-"), F.col("dvrun")).alias("run_cliente"),
         spaced_name(F.col("pnombre"), F.col("appaterno"), F.col("apmaterno")).alias("nombre_cliente"),
-    )
+    ]
+
+
+def customer_identity(cliente: DataFrame) -> DataFrame:
+    return cliente.select("nro_cliente", *identity_columns())
 
 
 def customer_type_join(cliente: DataFrame, tipo_cliente: DataFrame) -> DataFrame:
@@ -126,11 +129,9 @@ def loyalty_rows(t: Tables, process_date: dt.date, rates: LoyaltyRates = Loyalty
     base = typed_totals(t, process_date)
     if customers is not None:
         base = base.join(customers.select("nro_cliente"), "nro_cliente", "left_semi")
-    ident = customer_identity(base.select("nro_cliente", "numrun", "dvrun", "pnombre", "appaterno", "apmaterno"))
-    return base.select("nro_cliente", "nombre_tipo_cliente", "total").join(ident, "nro_cliente").select(
+    return base.select(
         "nro_cliente",
-        "run_cliente",
-        "nombre_cliente",
+        *identity_columns(),
         F.col("nombre_tipo_cliente").alias("tipo_cliente"),
         F.col("total").alias("monto_solic_creditos"),
         points_expr(F.col("total"), F.col("nombre_tipo_cliente"), rates).alias("monto_pesos_todosuma"),
@@ -270,7 +271,7 @@ def loyalty_drift(t: Tables, process_date: dt.date, rates: LoyaltyRates = Loyalt
 def identity_upsert(t: Tables) -> DataFrame:
     """Merge fresh identity rows (RUN label, name, type) into the loyalty table, keeping stored amounts."""
     typed = t.cliente.join(t.dimension("tipo_cliente"), "cod_tipo_cliente", "inner")
-    ident = customer_identity(typed).join(typed.select("nro_cliente", "nombre_tipo_cliente"), "nro_cliente")
+    ident = typed.select("nro_cliente", *identity_columns(), "nombre_tipo_cliente")
     stored = t.cliente_todosuma.select("nro_cliente", "monto_solic_creditos", "monto_pesos_todosuma")
     rows = ident.join(stored, "nro_cliente", "left").select(
         "nro_cliente",

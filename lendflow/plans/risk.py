@@ -103,19 +103,39 @@ def fit_risk_model(features: DataFrame):
     return risk_pipeline().fit(features.where(F.col("label").isNotNull()))
 
 
+def score(model, features: DataFrame) -> DataFrame:
+    """``features`` with ``prob_tardio``, the fitted model's probability of a late payment.
+
+    The feature stages run as fitted; the logistic function is applied to the
+    fitted coefficients with built-in array expressions, so scoring needs no
+    model object on the executors.
+    """
+    prepared = features
+    for stage in model.stages[:-1]:
+        prepared = stage.transform(prepared)
+    regression = model.stages[-1]
+    weights = F.array(*[F.lit(float(w)) for w in regression.coefficients.toArray()])
+    margin = F.aggregate(
+        F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w),
+        F.lit(float(regression.intercept)),
+        lambda acc, v: acc + v,
+    )
+    return prepared.withColumn("prob_tardio", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
+
+
 def late_payment_risk(t: Tables) -> DataFrame:
     """Probability that each unpaid installment will be paid late, from a model fitted on paid ones."""
     features = installment_features(t)
     model = fit_risk_model(features)
-    scored = model.transform(features.where(F.col("label").isNull()))
-    probability = vector_to_array("probability")[1]
+    scored = score(model, features.where(F.col("label").isNull()))
+    probability = F.col("prob_tardio")
     return scored.select(
         "nro_solic_credito",
         "nro_cuota",
         "fecha_venc_cuota",
         "valor_cuota",
         "clase",
-        probability.alias("prob_tardio"),
+        probability,
         F.when(probability >= 0.5, F.lit("alto")).when(probability >= 0.2, F.lit("medio")).otherwise(F.lit("bajo")).alias("riesgo"),
     )
 

@@ -7,7 +7,6 @@ import os
 
 import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from lendflow.plans import risk
@@ -23,15 +22,16 @@ def test_risk_model_is_calibrated_on_held_out_installments(spark):
     train, held_out = labelled.where(bucket != 0), labelled.where(bucket == 0)
     model = risk.fit_risk_model(train)
     base = train.agg(F.avg("label")).first()[0]
-    p = F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-9)), F.lit(1 - 1e-9))
+    p = F.least(F.greatest(F.col("prob_tardio"), F.lit(1e-9)), F.lit(1 - 1e-9))
     loss = -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
     base_loss = -(F.col("label") * F.log(F.lit(base)) + (1 - F.col("label")) * F.log(F.lit(1 - base)))
-    row = model.transform(held_out).agg(
+    scored = risk.score(model, held_out)
+    row = scored.agg(
         F.avg(p).alias("predicted"), F.avg("label").alias("observed"), F.avg(loss).alias("loss"), F.avg(base_loss).alias("base")
     ).first()
     assert abs(row.predicted - row.observed) < 0.03
     assert row.loss <= row.base + 0.01
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(held_out))
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="prob_tardio", metricName="areaUnderROC").evaluate(scored)
     assert auc >= 0.45
 
 
