@@ -54,17 +54,38 @@ def aging_bucket(days):
     )
 
 
+def loan_class(t: Tables) -> DataFrame:
+    """(nro_solic_credito, clase) for every loan; 'unknown' when the product is missing."""
+    products = t.dimension("credito", t.credito.select("cod_credito", credit_class(F.col("nombre_credito")).alias("__clase")))
+    return t.credito_cliente.select("nro_solic_credito", "cod_credito").join(products, "cod_credito", "left").select(
+        "nro_solic_credito", F.coalesce(F.col("__clase"), F.lit(UNKNOWN)).alias("clase")
+    )
+
+
+def _with_loan_class(t: Tables, per_loan: DataFrame) -> DataFrame:
+    """Per-loan partial results with the loan's class ('unknown' for loans missing from the loan table)."""
+    joined = per_loan.join(loan_class(t), "nro_solic_credito", "left")
+    return joined.withColumn("clase", F.coalesce(F.col("clase"), F.lit(UNKNOWN)))
+
+
 def overdue_aging(t: Tables, cutoff: dt.date) -> DataFrame:
-    """Unpaid installments past due at ``cutoff``, by product class and aging bucket."""
+    """Unpaid installments past due at ``cutoff``, by product class and aging bucket.
+
+    Overdue installments are first summed per loan and bucket (combined
+    map-side), then classed through the loan table, so the join sees one row
+    per loan and bucket instead of every installment.
+    """
     overdue = t.cuota_credito_cliente.where(
         F.col("fecha_pago_cuota").isNull() & (F.col("fecha_venc_cuota") < F.lit(cutoff))
     )
-    rows = installment_class(t, overdue)
     days = F.datediff(F.lit(cutoff), F.col("fecha_venc_cuota"))
-    return rows.groupBy("clase", aging_bucket(days).alias("tramo")).agg(
-        F.count(F.lit(1)).alias("cuotas"),
-        _zero_sum("valor_cuota").alias("monto"),
-        F.countDistinct("nro_solic_credito").alias("creditos"),
+    per_loan = overdue.groupBy("nro_solic_credito", aging_bucket(days).alias("tramo")).agg(
+        F.count(F.lit(1)).alias("__cuotas"), F.sum("valor_cuota").alias("__monto")
+    )
+    return _with_loan_class(t, per_loan).groupBy("clase", "tramo").agg(
+        F.sum("__cuotas").cast("bigint").alias("cuotas"),
+        F.coalesce(F.sum("__monto"), F.lit(0)).cast("bigint").alias("monto"),
+        F.count(F.lit(1)).cast("bigint").alias("creditos"),
     )
 
 
@@ -154,14 +175,30 @@ def payment_method_mix(t: Tables) -> DataFrame:
 
 
 def late_payment_rate(t: Tables) -> DataFrame:
+    """Share of paid installments paid after their due date, per product class and due year.
+
+    Counts are taken per loan and year first (map-side), then classed through
+    the loan table and summed.
+    """
     paid = t.cuota_credito_cliente.where(F.col("fecha_pago_cuota").isNotNull() & F.col("fecha_venc_cuota").isNotNull())
-    rows = installment_class(t, paid)
     late = F.col("fecha_pago_cuota") > F.col("fecha_venc_cuota")
-    return rows.groupBy("clase", F.year("fecha_venc_cuota").cast("int").alias("anio")).agg(
-        F.count(F.lit(1)).alias("pagadas"),
-        F.count(F.when(late, F.lit(1))).alias("tardias"),
-        (F.count(F.when(late, F.lit(1))) / F.count(F.lit(1))).alias("tasa"),
-        F.avg(F.when(late, F.datediff("fecha_pago_cuota", "fecha_venc_cuota"))).alias("atraso_medio"),
+    per_loan = paid.groupBy("nro_solic_credito", F.year("fecha_venc_cuota").cast("int").alias("anio")).agg(
+        F.count(F.lit(1)).alias("__paid"),
+        F.count(F.when(late, F.lit(1))).alias("__late"),
+        F.sum(F.when(late, F.datediff("fecha_pago_cuota", "fecha_venc_cuota"))).alias("__days"),
+    )
+    grouped = _with_loan_class(t, per_loan).groupBy("clase", "anio").agg(
+        F.sum("__paid").cast("bigint").alias("pagadas"),
+        F.sum("__late").cast("bigint").alias("tardias"),
+        F.sum("__days").alias("__days"),
+    )
+    return grouped.select(
+        "clase",
+        "anio",
+        "pagadas",
+        "tardias",
+        (F.col("tardias") / F.col("pagadas")).alias("tasa"),
+        F.when(F.col("tardias") > 0, F.col("__days") / F.col("tardias")).alias("atraso_medio"),
     )
 
 
