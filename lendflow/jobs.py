@@ -298,6 +298,19 @@ def publish_credentials(spark: SparkSession, tables_dir: str, process_date: dt.d
     return _published(store, schemas.USUARIO_CLAVE), result, counts
 
 
+def full_refresh(spark: SparkSession, tables_dir: str, process_date: dt.date = P, store_root: str | None = None) -> DataFrame:
+    """Replace the credentials table wholesale with freshly built rows (truncate and reload).
+
+    Nothing of the previous version is kept; employees whose marital status
+    does not resolve to exactly one row get no credentials. The all-or-nothing
+    variant that refuses to publish a partial load is ``employee_credentials``.
+    """
+    store = _store(spark, store_root, "credentials-refresh")
+    rows = cred.credential_rows(_tables(spark, tables_dir), process_date).where("__ok").drop("__ok")
+    store.publish({MAIN: rows})
+    return _published(store, schemas.USUARIO_CLAVE)
+
+
 def employee_credentials(spark: SparkSession, tables_dir: str, process_date: dt.date = P, store_root: str | None = None) -> DataFrame:
     table, _result, _counts = publish_credentials(spark, tables_dir, process_date, store_root)
     return table

@@ -288,3 +288,10 @@ WITH u AS ({USERNAMES_SQL})
 SELECT nombre_usuario, count(*) AS n_empleados, list_sort(list(id_emp)) AS ids
 FROM u WHERE nombre_usuario IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
 """
+
+FULL_REFRESH_SQL = f"""
+WITH {_STATUS}
+SELECT id_emp, numrun_emp, dvrun_emp, {_FULL_NAME} AS nombre_empleado,
+       {_USERNAME} AS nombre_usuario, {_PASSWORD} AS clave_usuario
+FROM empleado e JOIN status s USING (id_estado_civil) WHERE s.matches = 1
+"""
