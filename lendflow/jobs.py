@@ -449,19 +449,19 @@ def schedule_report(spark: SparkSession, tables_dir: str, loans: Iterable[int] =
 
 # Rows per extract file: bounds file size however many installments a month holds.
 EXTRACT_ROWS_PER_FILE = 500_000
-EXTRACT_SPREAD = 4
 
 
-def schedule_extract(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def schedule_extract(spark: SparkSession, tables_dir: str, store_root: str | None = None, tasks: int | None = None) -> DataFrame:
     """Write the installments partitioned by due year and month, as one atomically published version.
 
-    Rows are spread over a few tasks per month by a hash of their key, and
-    files are capped in rows, so a month crowded by the busy credit line still
-    yields files of similar size.
+    Rows are range-partitioned on (year, month, loan, number): Spark samples
+    the keys and cuts them into ranges of similar row counts, so each task
+    writes a few contiguous months, a crowded month is split across tasks,
+    and files are further capped in rows.
     """
     rows = rep.with_due_partition(_tables(spark, tables_dir).cuota_credito_cliente)
-    spread = F.pmod(F.xxhash64("nro_solic_credito", "nro_cuota"), F.lit(EXTRACT_SPREAD))
-    laid_out = rows.repartition("anio", "mes", spread)
+    tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = rows.repartitionByRange(tasks, "anio", "mes", "nro_solic_credito", "nro_cuota")
     store = _store(spark, store_root, "schedule-extract")
     previous = spark.conf.get("spark.sql.files.maxRecordsPerFile", "0")
     spark.conf.set("spark.sql.files.maxRecordsPerFile", str(EXTRACT_ROWS_PER_FILE))
@@ -470,8 +470,7 @@ def schedule_extract(spark: SparkSession, tables_dir: str, store_root: str | Non
     finally:
         spark.conf.set("spark.sql.files.maxRecordsPerFile", previous)
     extract = store.read(MAIN)
-    columns = dfr.INSTALLMENT_COLUMNS + ["anio", "mes"]
-    return extract.select(*[F.col(c) for c in dfr.INSTALLMENT_COLUMNS], F.col("anio").cast("int"), F.col("mes").cast("int")).select(columns)
+    return extract.select(*[F.col(c) for c in dfr.INSTALLMENT_COLUMNS], F.col("anio").cast("int"), F.col("mes").cast("int"))
 
 
 # --------------------------------------------------------------------------- portfolio and quality
