@@ -18,6 +18,14 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def tables_dir(folder: str) -> str:
+    """A test-table folder under TEST_DATA_DIR; tests on a folder that is not there are skipped."""
+    path = os.path.join(data_root(), folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables under TEST_DATA_DIR")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app_name="lendflow-tests")

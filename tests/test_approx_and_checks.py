@@ -9,13 +9,14 @@ import duckdb
 import pandas as pd
 import pytest
 
+from conftest import tables_dir
 from lendflow import jobs
 
 FOLDERS = ["sf0.01", "odd"]
 
 
 def _dir(folder: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    return tables_dir(folder)
 
 
 def _pq(folder: str, name: str) -> str:

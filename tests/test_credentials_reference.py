@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 
 import pytest
 
-from conftest import assert_same_rows
+from conftest import assert_same_rows, tables_dir
 from lendflow import jobs
 from lendflow.plans import credentials as cred
 
@@ -27,5 +26,5 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, job, sql, folder):
-    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    tables_dir = tables_dir(folder)
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 
 import pytest
 
-from conftest import assert_same_rows
+from conftest import assert_same_rows, tables_dir
 from lendflow import jobs
 from lendflow.plans import loyalty as loy
 
@@ -39,5 +38,5 @@ def test_matches_reference_sql(spark, sf01, job, sql):
 
 @pytest.mark.parametrize("job,sql", CASES[6:12], ids=[job.__name__ for job, _ in CASES[6:12]])
 def test_matches_reference_sql_on_odd_rows(spark, job, sql):
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    odd = tables_dir("odd")
     assert_same_rows(job(spark, odd), odd, sql)
