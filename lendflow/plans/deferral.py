@@ -54,6 +54,9 @@ INSTALLMENT_COLUMNS = [
 ]
 REQUEST_COLUMNS = ["id_solicitud", "nro_solic_credito", "numrun", "cuotas_post", "recibida_en"]
 
+# Accepted requests of one batch up to this many have their installment changes broadcast.
+BROADCAST_CHANGES_MAX_ROWS = 500_000
+
 
 def classify_credit(credito: DataFrame) -> DataFrame:
     return credito.select("cod_credito", "nombre_credito", credit_class(F.col("nombre_credito")).alias("clase"))
@@ -404,6 +407,10 @@ def run_deferral(
     base = t.cuota_credito_cliente
     grown = dml.append_rows(base, new_rows.select("nro_solic_credito", "nro_cuota", "fecha_venc_cuota", "valor_cuota"))
     forgiven = forgiveness_changes(states)
+    if materialize and states.count() <= BROADCAST_CHANGES_MAX_ROWS:
+        # At most one forgiveness row per accepted request: small enough to send to every task,
+        # so the installments table is updated without being shuffled.
+        forgiven = F.broadcast(forgiven)
     table = dml.update_by_key(grown, forgiven, ["nro_solic_credito", "nro_cuota"], ["fecha_pago_cuota", "monto_pagado"])
     return DeferralResult(evaluated=evaluated, states=states, new_rows=new_rows, forgiven=forgiven, table=table)
 
