@@ -18,7 +18,7 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def tables_dir(folder: str) -> str:
+def table_folder(folder: str) -> str:
     """A test-table folder under TEST_DATA_DIR; tests on a folder that is not there are skipped."""
     path = os.path.join(data_root(), folder)
     if not os.path.isdir(path):

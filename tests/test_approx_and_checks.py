@@ -9,14 +9,14 @@ import duckdb
 import pandas as pd
 import pytest
 
-from conftest import tables_dir
+from conftest import table_folder
 from lendflow import jobs
 
 FOLDERS = ["sf0.01", "odd"]
 
 
 def _dir(folder: str) -> str:
-    return tables_dir(folder)
+    return table_folder(folder)
 
 
 def _pq(folder: str, name: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, tables_dir
+from conftest import assert_same_rows, table_folder
 from lendflow import jobs
 from lendflow.plans import credentials as cred
 
@@ -26,5 +26,5 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, job, sql, folder):
-    tables_dir = tables_dir(folder)
+    tables_dir = table_folder(folder)
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, tables_dir
+from conftest import assert_same_rows, table_folder
 from lendflow import jobs
 from lendflow.plans import loyalty as loy
 
@@ -38,5 +38,5 @@ def test_matches_reference_sql(spark, sf01, job, sql):
 
 @pytest.mark.parametrize("job,sql", CASES[6:12], ids=[job.__name__ for job, _ in CASES[6:12]])
 def test_matches_reference_sql_on_odd_rows(spark, job, sql):
-    odd = tables_dir("odd")
+    odd = table_folder("odd")
     assert_same_rows(job(spark, odd), odd, sql)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows, spark_rows, tables_dir
+from conftest import assert_same_rows, duck_rows, spark_rows, table_folder
 from lendflow import jobs
 from lendflow.plans import portfolio as pf
 from lendflow.plans import quality as qa
@@ -38,13 +38,13 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, job, sql, folder):
-    tables_dir = tables_dir(folder)
+    tables_dir = table_folder(folder)
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_schedule_report_rows_and_order(spark, folder):
-    tables_dir = tables_dir(folder)
+    tables_dir = table_folder(folder)
     got = spark_rows(jobs.schedule_report(spark, tables_dir))
     want = [tuple(r) for r in duck_rows(tables_dir, rep.SCHEDULE_REPORT_SQL)]
     assert got == want

@@ -10,7 +10,7 @@ from fractions import Fraction
 import pandas as pd
 import pytest
 
-from conftest import normalized, spark_rows, tables_dir
+from conftest import normalized, spark_rows, table_folder
 from lendflow import jobs
 
 
@@ -109,7 +109,7 @@ def walk(tables_dir: str) -> list[tuple]:
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_repeated_deferral_equals_walk(spark, folder):
-    tables_dir = tables_dir(folder)
+    tables_dir = table_folder(folder)
     got = normalized(spark_rows(jobs.repeated_deferral(spark, tables_dir)))
     want = normalized(walk(tables_dir))
     assert len(got) == len(want)
@@ -118,7 +118,7 @@ def test_repeated_deferral_equals_walk(spark, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_rerun_with_ledger_changes_nothing(spark, folder):
-    tables_dir = tables_dir(folder)
+    tables_dir = table_folder(folder)
     once = normalized(spark_rows(jobs.repeated_deferral(spark, tables_dir)))
     twice = normalized(spark_rows(jobs.deferral_rerun_guard(spark, tables_dir)))
     assert once == twice

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from conftest import table_folder
 from lendflow.plans import risk
 from lendflow.sources import schemas
 from lendflow.sources.tables import Tables
@@ -16,7 +16,7 @@ from lendflow.sources.tables import Tables
 
 def test_risk_model_is_calibrated_on_held_out_installments(spark):
     """Held-out check: predicted lateness matches the observed rate, and log-loss is no worse than the base rate."""
-    t = Tables(spark, tables_dir("sf0.01"))
+    t = Tables(spark, table_folder("sf0.01"))
     labelled = risk.installment_features(t).where(F.col("label").isNotNull())
     bucket = F.pmod(F.xxhash64("nro_solic_credito", "nro_cuota"), F.lit(5))
     train, held_out = labelled.where(bucket != 0), labelled.where(bucket == 0)
@@ -36,7 +36,7 @@ def test_risk_model_is_calibrated_on_held_out_installments(spark):
 
 
 def test_risk_scores_every_unpaid_installment_once(spark):
-    t = Tables(spark, tables_dir("sf0.001"))
+    t = Tables(spark, table_folder("sf0.001"))
     scored = risk.late_payment_risk(t)
     unpaid = t.cuota_credito_cliente.where(
         F.col("fecha_pago_cuota").isNull() | F.col("fecha_venc_cuota").isNull()

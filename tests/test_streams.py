@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import normalized, spark_rows, tables_dir
+from conftest import normalized, spark_rows, table_folder
 from lendflow import jobs
 from lendflow.sources.schemas import TABLES
 from lendflow.sources.versioned import VersionedTable
@@ -35,7 +35,7 @@ def _split_feed(src_dir: str, dst_dir: str, feed: str, parts: int, keep: int | N
 
 @pytest.fixture(params=["sf0.001", "odd"])
 def source(request):
-    return tables_dir(request.param)
+    return table_folder(request.param)
 
 
 def test_loyalty_stream_with_restart_equals_batch(spark, source, tmp_path):
