@@ -18,6 +18,7 @@ CLASS_PATTERNS = (("Hipotecario", MORTGAGE), ("Consumo", CONSUMER), ("Automotriz
 # before it is cast back (exact for 7 steps, then kept to 21 places).
 CARRY_TYPE = "decimal(33,21)"
 RATE_TYPE = "decimal(4,3)"
+WIDE_CARRY_TYPE = "decimal(38,6)"
 
 
 @dataclass(frozen=True)
@@ -71,20 +72,70 @@ def units_of(total: Column, unit: int) -> Column:
     return F.floor(total.cast("bigint") / F.lit(unit)).cast("bigint")
 
 
+# Exact compounding: 1 + r is the fraction a/b in lowest terms, so V * (1 + r) ** i equals
+# V * a ** i / b ** i. These are the rates the deferral uses.
+RATE_FRACTIONS = {"0.005": (201, 200), "0.010": (101, 100), "0.020": (51, 50), "0.000": (1, 1)}
+# Amounts below this bound keep V * a ** i under 10**38 (decimal(38,0)) up to the step counts below.
+EXACT_MAX_VALUE = 10**13
+EXACT_MAX_STEPS = {"0.005": 10, "0.010": 12, "0.020": 14, "0.000": 10**6}
+
+
+def _decimal_power(base: Column, steps: Column) -> Column:
+    whole = "decimal(38,0)"
+    power = F.aggregate(
+        F.sequence(F.lit(1), F.greatest(steps, F.lit(1))),
+        F.lit(1).cast(whole),
+        lambda acc, _i: (acc * base).cast(whole),
+    )
+    return F.when(steps <= 0, F.lit(1).cast(whole)).otherwise(power)
+
+
+def _compound_whole(value: Column, rate: Column, steps: Column) -> Column:
+    """Exact ``round(value * (1 + rate) ** steps)`` on whole numbers; NULL for a rate not in the table."""
+    rate_text = rate.cast(RATE_TYPE).cast("string")
+    grow, base = F.lit(None).cast("int"), F.lit(None).cast("int")
+    for text, (num, den) in RATE_FRACTIONS.items():
+        grow = F.when(rate_text == text, F.lit(num)).otherwise(grow)
+        base = F.when(rate_text == text, F.lit(den)).otherwise(base)
+    whole = "decimal(38,0)"
+    magnitude = F.abs(value).cast(whole)
+    numerator = (magnitude * _decimal_power(grow.cast(whole), steps)).cast(whole)
+    denominator = _decimal_power(base.cast(whole), steps)
+    quotient = (numerator - F.pmod(numerator, denominator)) / denominator
+    remainder = F.pmod(numerator, denominator)
+    rounded = quotient.cast("bigint") + F.when(remainder * 2 >= denominator, F.lit(1)).otherwise(F.lit(0))
+    return F.when(value < 0, -rounded).otherwise(rounded)
+
+
 def compound(value: Column, rate: Column, steps: Column) -> Column:
-    """``round(value * (1 + rate) ** steps)`` in exact decimals, halves away from zero.
+    """``round(value * (1 + rate) ** steps)`` in exact arithmetic, halves away from zero.
 
-    The carried value is never rounded to pesos; only the result is.
+    The carried value is never rounded to pesos; only the result is. For the
+    deferral rates and amounts under 10**13 the result is computed on whole
+    numbers and is exact (up to 10, 12 and 14 steps for 0.005, 0.01 and 0.02);
+    beyond that the value is carried in decimal(33,21), exact per step and
+    kept to 21 places.
     """
     factor = (F.lit(1).cast(RATE_TYPE) + rate).cast(RATE_TYPE)
-    start = value.cast(CARRY_TYPE)
-    carried = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(steps, F.lit(1))),
-        start,
-        lambda acc, _i: (acc * factor).cast(CARRY_TYPE),
-    )
-    result = F.when(steps <= 0, start).otherwise(carried)
-    return F.round(result, 0).cast("bigint")
+
+    def fold(carry_type: str) -> Column:
+        start = value.cast(carry_type)
+        carried = F.aggregate(
+            F.sequence(F.lit(1), F.greatest(steps, F.lit(1))),
+            start,
+            lambda acc, _i: (acc * factor).cast(carry_type),
+        )
+        return F.round(F.when(steps <= 0, start).otherwise(carried), 0).cast("bigint")
+
+    # The 21-place carry holds values below 10**12; larger results use a 6-place carry.
+    grown = F.abs(value).cast("double") * F.pow(F.lit(1.0) + rate.cast("double"), F.greatest(steps, F.lit(0)).cast("double"))
+    folded = F.when(grown < F.lit(1e11), fold(CARRY_TYPE)).otherwise(fold(WIDE_CARRY_TYPE))
+    rate_text = rate.cast(RATE_TYPE).cast("string")
+    max_steps = F.lit(-1)
+    for text, limit in EXACT_MAX_STEPS.items():
+        max_steps = F.when(rate_text == text, F.lit(limit)).otherwise(max_steps)
+    exact_ok = (steps >= 0) & (steps <= max_steps) & (F.abs(value) < F.lit(EXACT_MAX_VALUE))
+    return F.when(exact_ok, _compound_whole(value, rate, steps)).otherwise(folded)
 
 
 def compound_exact(value: int | None, rate: str, steps: int) -> int | None:

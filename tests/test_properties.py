@@ -57,12 +57,16 @@ def test_completed_years_matches_definition(spark, cases):
 @settings(max_examples=5, deadline=None)
 @given(
     st.lists(
-        st.tuples(st.integers(min_value=0, max_value=10**11), st.sampled_from(["0", "0.005", "0.01", "0.02"]), st.integers(min_value=0, max_value=7)),
+        st.tuples(
+            st.integers(min_value=-(10**13) + 1, max_value=10**13 - 1),
+            st.sampled_from(["0", "0.005", "0.01", "0.02"]),
+            st.integers(min_value=0, max_value=10),
+        ),
         min_size=50,
         max_size=300,
     )
 )
-def test_compound_is_exact_up_to_seven_steps(spark, cases):
+def test_compound_is_exact_in_its_whole_number_range(spark, cases):
     df = spark.createDataFrame([(v, r, i) for v, r, i in cases], "v bigint, r string, i int")
     got = [row[0] for row in df.select(compound(F.col("v"), F.col("r").cast("decimal(4,3)"), F.col("i"))).collect()]
     assert got == [compound_exact(v, r, i) for v, r, i in cases]
