@@ -195,16 +195,17 @@ def rejected(evaluated: DataFrame) -> DataFrame:
 
 
 def _carry_amounts(accepted: DataFrame) -> DataFrame:
-    """V before each accepted request of loans with several, by a streaming fold in request order.
-
-    Input rows: nro_solic_credito, __ord (position within the loan), cuotas_post,
-    tasa, V0. Rows arrive clustered by loan and sorted by position; the fold
-    keeps only the current loan's amount between rows and batches, so memory
-    does not grow with the number of requests on a loan.
+    """Accepted requests of loans with several, each with V, by a streaming fold in request order.
+
+    Input rows carry nro_solic_credito, __ord (position within the loan),
+    cuotas_post, tasa and V0 among other columns, which pass through unchanged.
+    Rows are clustered by loan and sorted by position; the fold keeps only the
+    current loan's amount between rows and batches, so memory does not grow
+    with the number of requests on a loan. The input already arrives
+    partitioned by loan (from the window that numbered the requests), so the
+    fold adds no shuffle and its output needs no join back to the requests.
     """
-    schema = StructType(
-        [StructField("nro_solic_credito", LongType()), StructField("__ord", LongType()), StructField("V", LongType())]
-    )
+    schema = StructType(accepted.schema.fields + [StructField("V", LongType())])
 
     def fold(batches):
         from fractions import Fraction
@@ -225,7 +226,7 @@ def _carry_amounts(accepted: DataFrame) -> DataFrame:
                     loan = row_loan
                     value = None if pd.isna(v0) else int(v0)
                 out_v.append(value)
-                steps = int(n)
+                steps = 0 if pd.isna(n) else int(n)
                 if value is not None and steps >= 1:
                     factor = 1 + Fraction(str(rate))
                     x = Fraction(value)
@@ -234,16 +235,9 @@ def _carry_amounts(accepted: DataFrame) -> DataFrame:
                         x *= factor
                         best = max(best, round_half_up(x))
                     value = best
-            yield pd.DataFrame(
-                {"nro_solic_credito": batch["nro_solic_credito"], "__ord": batch["__ord"], "V": pd.array(out_v, dtype="Int64")}
-            )
+            yield batch.assign(V=pd.array(out_v, dtype="Int64"))
 
-    return (
-        accepted.select("nro_solic_credito", "__ord", "cuotas_post", F.col("tasa").cast("string").alias("tasa"), "V0")
-        .repartition("nro_solic_credito")
-        .sortWithinPartitions("nro_solic_credito", "__ord")
-        .mapInPandas(fold, schema)
-    )
+    return accepted.repartition("nro_solic_credito").sortWithinPartitions("nro_solic_credito", "__ord").mapInPandas(fold, schema)
 
 
 def accepted_states(evaluated: DataFrame, sequential: bool) -> DataFrame:
@@ -267,9 +261,7 @@ def accepted_states(evaluated: DataFrame, sequential: bool) -> DataFrame:
     )
     single = staged.where(F.col("__requests") == 1).withColumn("V", F.col("V0"))
     several = staged.where(F.col("__requests") > 1)
-    carried = _carry_amounts(several)
-    several = several.join(carried, ["nro_solic_credito", "__ord"], "inner")
-    both = single.unionByName(several)
+    both = single.unionByName(_carry_amounts(several))
     return both.select(
         "*",
         (F.col("N0") + F.col("offset")).cast("int").alias("N"),
