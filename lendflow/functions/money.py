@@ -80,30 +80,29 @@ EXACT_MAX_VALUE = 10**13
 EXACT_MAX_STEPS = {"0.005": 10, "0.010": 12, "0.020": 14, "0.000": 10**6}
 
 
-def _decimal_power(base: Column, steps: Column) -> Column:
+def _power_of(base: int, steps: Column, max_steps: int) -> Column:
+    """``base ** steps`` as decimal(38,0) for 0 <= steps <= max_steps, looked up in a literal array."""
     whole = "decimal(38,0)"
-    power = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(steps, F.lit(1))),
-        F.lit(1).cast(whole),
-        lambda acc, _i: (acc * base).cast(whole),
-    )
-    return F.when(steps <= 0, F.lit(1).cast(whole)).otherwise(power)
+    if base == 1:
+        return F.lit(1).cast(whole)
+    powers = F.array(*[F.lit(Decimal(base**i)).cast(whole) for i in range(max_steps + 1)])
+    return F.try_element_at(powers, F.greatest(steps, F.lit(0)) + F.lit(1))
 
 
 def _compound_whole(value: Column, rate: Column, steps: Column) -> Column:
     """Exact ``round(value * (1 + rate) ** steps)`` on whole numbers; NULL for a rate not in the table."""
     rate_text = rate.cast(RATE_TYPE).cast("string")
-    grow, base = F.lit(None).cast("int"), F.lit(None).cast("int")
-    for text, (num, den) in RATE_FRACTIONS.items():
-        grow = F.when(rate_text == text, F.lit(num)).otherwise(grow)
-        base = F.when(rate_text == text, F.lit(den)).otherwise(base)
     whole = "decimal(38,0)"
+    grow, base = F.lit(None).cast(whole), F.lit(None).cast(whole)
+    for text, (num, den) in RATE_FRACTIONS.items():
+        limit = EXACT_MAX_STEPS[text]
+        grow = F.when(rate_text == text, _power_of(num, steps, limit)).otherwise(grow)
+        base = F.when(rate_text == text, _power_of(den, steps, limit)).otherwise(base)
     magnitude = F.abs(value).cast(whole)
-    numerator = (magnitude * _decimal_power(grow.cast(whole), steps)).cast(whole)
-    denominator = _decimal_power(base.cast(whole), steps)
-    quotient = (numerator - F.pmod(numerator, denominator)) / denominator
-    remainder = F.pmod(numerator, denominator)
-    rounded = quotient.cast("bigint") + F.when(remainder * 2 >= denominator, F.lit(1)).otherwise(F.lit(0))
+    numerator = (magnitude * grow).cast(whole)
+    remainder = F.pmod(numerator, base)
+    quotient = (numerator - remainder) / base
+    rounded = quotient.cast("bigint") + F.when(remainder * 2 >= base, F.lit(1)).otherwise(F.lit(0))
     return F.when(value < 0, -rounded).otherwise(rounded)
 
 
