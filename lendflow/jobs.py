@@ -570,7 +570,9 @@ def loyalty_request_stream(spark: SparkSession, tables_dir: str, process_date: d
 def deferral_request_stream(spark: SparkSession, tables_dir: str, store_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Apply the deferral feed read as a stream, in event-time order per loan, then apply the held requests."""
     base = work_dir(spark, "deferral-stream")
-    return run_deferral_stream(spark, tables_dir, store_root or f"{base}/table", checkpoint or f"{base}/checkpoint", params.WATERMARK)
+    return run_deferral_stream(
+        spark, tables_dir, store_root or f"{base}/table", checkpoint or f"{base}/checkpoint", params.WATERMARK, buckets=params.STREAM_BUCKETS
+    )
 
 
 def request_volume_stream(spark: SparkSession, tables_dir: str, store_root: str | None = None, checkpoint: str | None = None) -> DataFrame:

@@ -37,3 +37,10 @@ SAMPLE_SEED = 20260131
 
 # Watermark delay of the request streams.
 WATERMARK = "30 days"
+
+# Loan-hash buckets of the installments table kept by the deferral stream; a
+# micro-batch rewrites only the buckets holding a requested loan. Raise it with
+# the table size and the requests per batch (a batch of k requests rewrites about
+# 1 - (1 - 1/buckets) ** k of the table); above 32 bucket folders Spark lists
+# them with a distributed job, which pays off only on large tables.
+STREAM_BUCKETS = 32

@@ -11,14 +11,23 @@ input every held request is applied.
 The installments table, the ledger of handled ids, the held requests, the
 rejects and the batch progress are published together as one version per
 micro-batch, so a restart resumes from the last published batch.
+
+The installments table is stored split into hash buckets of the loan number
+(``bucket`` folders). A micro-batch reads and rewrites only the buckets that
+hold a loan it applies requests to; a small ``layout`` dataset (one row per
+bucket) names the version folder holding each bucket's current rows, so
+untouched buckets are shared with earlier versions instead of copied. The
+first version writes every bucket once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lendflow.plans import deferral as dfr
 from lendflow.sources import schemas
@@ -30,7 +39,18 @@ PENDING = "pending"
 LEDGER = "ledger"
 REJECTS = "rejects"
 AUDIT = "audit"
+LAYOUT = "layout"
+BUCKET = "bucket"
 REJECT_COLUMNS = dfr.REQUEST_COLUMNS + ["etapa", "motivo"]
+# bucket -> version folder holding its rows; NULL means the version the layout belongs to.
+LAYOUT_SCHEMA = StructType([StructField(BUCKET, IntegerType(), False), StructField("version", IntegerType())])
+STORED_SCHEMA = StructType(schemas.CUOTA_CREDITO_CLIENTE.fields + [StructField(BUCKET, IntegerType())])
+DEFAULT_BUCKETS = 32
+
+
+def loan_bucket(loan, buckets: int):
+    """Hash bucket of a loan number, the unit a micro-batch rewrites."""
+    return F.pmod(F.xxhash64(loan), F.lit(buckets)).cast("int")
 
 
 def _parse_delay(delay: str) -> dt.timedelta:
@@ -42,21 +62,68 @@ def _parse_delay(delay: str) -> dt.timedelta:
 class DeferralStreamState:
     """Reads and publishes the versioned state of the deferral stream."""
 
-    def __init__(self, t: Tables, store: VersionedTable):
+    def __init__(self, t: Tables, store: VersionedTable, buckets: int = DEFAULT_BUCKETS):
         self.t = t
         self.store = store
+        self.buckets = buckets
+
+    def layout(self) -> dict[int, int] | None:
+        """Version folder of each bucket's current rows (one row per bucket), or None before the first version."""
+        version = self.store.current_version()
+        frame = self.store.read(LAYOUT, schema=LAYOUT_SCHEMA, version=version)
+        if frame is None:
+            return None
+        return {row.bucket: version if row.version is None else row.version for row in frame.collect()}
+
+    def stored(self, buckets: set[int] | None = None) -> DataFrame:
+        """Current installments of ``buckets`` (all when None) with their ``bucket`` column."""
+        layout = self.layout()
+        if layout is None:
+            # No bucketed version yet: start from the published whole table, if any, else the source table.
+            whole = self.store.read(MAIN, schema=schemas.CUOTA_CREDITO_CLIENTE)
+            whole = self.t.cuota_credito_cliente if whole is None else whole
+            base = whole.withColumn(BUCKET, loan_bucket(F.col("nro_solic_credito"), self.buckets))
+            return base if buckets is None else base.where(F.col(BUCKET).isin(sorted(buckets)))
+        by_version: dict[int, list[int]] = {}
+        for bucket, version in layout.items():
+            if buckets is None or bucket in buckets:
+                by_version.setdefault(version, []).append(bucket)
+        empty = self.t.spark.createDataFrame([], STORED_SCHEMA)
+        # Each read prunes its version's folder to the listed bucket folders.
+        frames = [
+            self.store.read(MAIN, schema=STORED_SCHEMA, version=version).where(F.col(BUCKET).isin(sorted(listed)))
+            for version, listed in sorted(by_version.items())
+        ]
+        return reduce(DataFrame.unionByName, frames, empty)
 
     def installments(self) -> DataFrame:
-        current = self.store.read(MAIN, schema=schemas.CUOTA_CREDITO_CLIENTE)
-        return self.t.cuota_credito_cliente if current is None else current
+        return self.stored().drop(BUCKET)
 
     def part(self, name: str, schema) -> DataFrame | None:
         return self.store.read(name, schema=schema)
 
     def apply(self, ready: DataFrame, held: DataFrame, late: DataFrame, handled: DataFrame, batch_id: int, max_seen) -> None:
-        """Apply ``ready`` requests and publish the new state in one version."""
-        t = self.t.with_table("cuota_credito_cliente", self.installments())
+        """Apply ``ready`` requests and publish the new state in one version.
+
+        Only the buckets holding a requested loan are read and rewritten; the
+        requested loans' buckets are a set of at most ``buckets`` numbers.
+        """
+        layout = self.layout()
+        if layout is None:
+            touched = None
+        else:
+            bucket_rows = ready.select(loan_bucket(F.col("nro_solic_credito"), self.buckets).alias(BUCKET)).distinct().collect()
+            touched = {row[BUCKET] for row in bucket_rows}
+        current = self.stored(touched).drop(BUCKET)
+        t = self.t.with_table("cuota_credito_cliente", current)
         result = dfr.run_deferral(t, requests=ready, sequential=True, materialize=True)
+        rewritten = result.table.withColumn(BUCKET, loan_bucket(F.col("nro_solic_credito"), self.buckets))
+        # Let adaptive execution split large buckets and merge small ones into files of the advisory size.
+        rewritten = rewritten.hint("rebalance", BUCKET)
+        if touched is None:
+            new_layout = [(bucket, None) for bucket in range(self.buckets)]
+        else:
+            new_layout = [(bucket, None if bucket in touched else version) for bucket, version in sorted(layout.items())]
         ledger = self.part(LEDGER, schemas.REQUEST_IDS)
         new_ledger = handled if ledger is None else ledger.unionByName(handled)
         rejects = result.rejects().unionByName(late)
@@ -69,13 +136,15 @@ class DeferralStreamState:
             audit = old_audit.unionByName(audit)
         self.store.publish(
             {
-                MAIN: result.table,
+                MAIN: rewritten,
+                LAYOUT: self.t.spark.createDataFrame(new_layout, LAYOUT_SCHEMA),
                 LEDGER: new_ledger,
                 PENDING: held,
                 REJECTS: rejects.select(*REJECT_COLUMNS),
                 AUDIT: audit,
                 PROGRESS: progress_frame(self.t.spark, batch_id, max_seen),
-            }
+            },
+            partition_by=[BUCKET],
         )
 
 
@@ -128,10 +197,24 @@ def flush_held(state: DeferralStreamState) -> None:
     state.apply(pending, pending.where(F.lit(False)), empty_late, pending.select("id_solicitud"), last_batch, max_seen)
 
 
-def run_deferral_stream(spark: SparkSession, tables_dir: str, store_root: str, checkpoint: str, delay: str = "30 days", files_per_trigger: int | None = None, end_of_input: bool = True) -> DataFrame:
-    """Process the deferral feed available now; with ``end_of_input`` the held requests are applied too."""
+def run_deferral_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    store_root: str,
+    checkpoint: str,
+    delay: str = "30 days",
+    files_per_trigger: int | None = None,
+    end_of_input: bool = True,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Process the deferral feed available now; with ``end_of_input`` the held requests are applied too.
+
+    ``buckets`` is fixed when the store is created: it sets how finely the
+    installments table is split, so a batch of k requests rewrites about
+    ``1 - (1 - 1/buckets) ** k`` of it.
+    """
     t = Tables(spark, tables_dir)
-    state = DeferralStreamState(t, VersionedTable(spark, store_root))
+    state = DeferralStreamState(t, VersionedTable(spark, store_root), buckets)
     stream = read_feed_stream(spark, tables_dir, "solicitud_postergacion", files_per_trigger)
     run_available(stream, apply_deferral_batch(state, _parse_delay(delay)), checkpoint)
     if end_of_input:

@@ -6,12 +6,13 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import normalized, spark_rows, table_folder
 from lendflow import jobs
 from lendflow.sources.schemas import TABLES
 from lendflow.sources.versioned import VersionedTable
-from lendflow.streaming.deferral_stream import run_deferral_stream
+from lendflow.streaming.deferral_stream import DEFAULT_BUCKETS, loan_bucket, run_deferral_stream
 from lendflow.streaming.loyalty_stream import run_loyalty_stream
 from lendflow.streaming.volume import run_volume_stream
 
@@ -65,6 +66,29 @@ def test_deferral_stream_equals_sequential_batch(spark, source, tmp_path):
 
     batch = dfr.run_deferral(Tables(spark, source), requests=kept, sequential=True).table
     assert normalized(spark_rows(streamed)) == normalized(spark_rows(batch))
+    _assert_only_requested_buckets_rewritten(spark, store, requests, streamed)
+
+
+def _assert_only_requested_buckets_rewritten(spark, store: str, requests, streamed) -> None:
+    """Later versions write only buckets of requested loans, and the layout points at the folder holding each bucket."""
+    table = VersionedTable(spark, store)
+    versions = table.versions()
+    assert len(versions) > 1
+    requested = {row.b for row in requests.select(loan_bucket(F.col("nro_solic_credito"), DEFAULT_BUCKETS).alias("b")).distinct().collect()}
+
+    def written(version: int) -> set[int]:
+        folder = os.path.join(store, f"v={version:08d}", "table")
+        return {int(name.split("=")[1]) for name in os.listdir(folder) if name.startswith("bucket=")}
+
+    for version in versions[1:]:
+        own = {row.bucket for row in table.read("layout", version=version).collect() if row.version is None}
+        assert written(version) <= own <= requested
+    last = versions[-1]
+    layout = {row.bucket: last if row.version is None else row.version for row in table.read("layout", version=last).collect()}
+    assert sorted(layout) == list(range(DEFAULT_BUCKETS))
+    holding = {row.b for row in streamed.select(loan_bucket(F.col("nro_solic_credito"), DEFAULT_BUCKETS).alias("b")).distinct().collect()}
+    for bucket in holding:
+        assert bucket in written(layout[bucket])
 
 
 def test_volume_stream_counts_each_request_once(spark, source, tmp_path):
