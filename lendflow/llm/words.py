@@ -57,6 +57,14 @@ class Words:
     def __len__(self) -> int:
         return len(self.start)
 
+    def distinct(self) -> tuple[list[bytes], np.ndarray]:
+        """Each different word once, and for every word its place among them; what stands between words may be among them too."""
+        edges = np.stack([self.start, self.end], axis=1).ravel().astype(np.int64)
+        column = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(self.data)]).dictionary_encode()
+        found, bounds = utf8(column.dictionary)
+        raw, bounds = found.tobytes(), bounds.tolist()
+        return [raw[a:b] for a, b in zip(bounds, bounds[1:])], column.indices.to_numpy()[::2]
+
     def hashes(self) -> np.ndarray:
         """One 64-bit hash for each word, equal for equal words."""
         if not len(self):
@@ -72,8 +80,8 @@ class Words:
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a text column and where each row starts in them; a null is an empty text."""
-    column = texts.fill_null("").cast(pa.large_binary())
+    """The bytes of a text or binary column and where each row starts in them; a null is an empty text."""
+    column = (texts.fill_null("") if texts.null_count else texts).cast(pa.large_binary())
     bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
     body = column.buffers()[2]
     data = np.frombuffer(body, np.uint8)[bounds[0] : bounds[-1]] if body is not None and bounds[-1] > bounds[0] else np.zeros(0, np.uint8)
