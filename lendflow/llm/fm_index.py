@@ -20,7 +20,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
         order = np.lexsort((following, rank))
         new = np.zeros(n, np.int64)
         new[order] = np.cumsum(np.concatenate([[1], (np.diff(rank[order]) != 0) | (np.diff(following[order]) != 0)]))
-        if new.max(initial=n) == n:
+        if new.max(initial=0) == n:
             return order
         rank, step = new, 2 * step
 
