@@ -6,8 +6,9 @@ for each host, which tells what is constant and where text varies. The host's
 content is the smallest part of the outline that holds nearly all varying text
 outside menus, headers, footers, sidebars, notices, adverts, forms and
 comments, which their tags and names give away. A page's text is what aligns
-with that part, without such elements and without parts that repeat word for
-word on a host's otherwise different pages.
+with that part, without such elements and without blocks that repeat word for
+word on a host's otherwise different pages. An article or main element keeps
+such blocks, as a host's pages can be near copies of one text.
 
 Outlines are built where the pages are, one for each host and task, and merged
 in two steps, so a host with a third of all pages is no heavier than others.
@@ -87,12 +88,13 @@ def content_places(outline: Outline) -> tuple[list[int], set[int]]:
 
     def mark(x: Outline, varies: bool) -> None:
         for child in x.children:
-            if is_boilerplate(child.label) or (varies and child.size and not child.children and child.text is not None and child.pages >= REPEATED):
+            constant = child.size and not child.children and child.text is not None and child.pages >= REPEATED
+            if is_boilerplate(child.label) or (varies and constant and child.label.split(" ")[0] not in INLINE):
                 dropped.add(id(child))
             else:
                 mark(child, varies)
 
-    mark(node, _varies(node))
+    mark(node, _varies(node) and node.label.split(" ")[0] not in ("article", "main"))
     return path, dropped
 
 

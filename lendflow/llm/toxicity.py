@@ -20,7 +20,6 @@ the labels hold no toxic or no ordinary document.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,10 +32,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendflow.llm.shared import rebuilt, with_columns
-from lendflow.llm.words import ALPHANUMERIC, slices, split_words
+from lendflow.llm.words import ALPHANUMERIC, Words, mix, slices, split_words
 
 # Documents of each class that training uses at most.
-SAMPLE = {1: 2_500, 0: 6_000}
+SAMPLE = {1: 2_000, 0: 4_000}
 
 # Words in the dictionaries at most: ordinary ones, and ones that mark toxic text.
 ORDINARY, MARKS = 6_000, 4_000
@@ -47,17 +46,13 @@ TOXIC = 0.7
 # Share of the ordinary calibration documents that may hold a counted window of one length.
 FALSE_SHARE = 0.001
 
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+# Bytes at the beginning of a word that can mark it.
 _STEM = 4
 
 # Stands around each word; the compressor doesn't search a window's last 8 bytes.
 _EDGE = b"<|@#$%^&*>"
 
 
-def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
-
-
 class Windows:
     """Compressed lengths of single-word windows under both dictionaries."""
 
@@ -102,61 +97,84 @@ class ToxicityModel:
     def __init__(self, toxic: list[str], ordinary: list[str]) -> None:
         cut_toxic, cut_ordinary = (max(1, len(x) * 3 // 4) for x in (toxic, ordinary))
         common, marks = _vocabulary(toxic[:cut_toxic], ordinary[:cut_ordinary])
-        self.dictionaries = " ".join(reversed(common)).encode(), " ".join(reversed(marks)).encode()
+        self.dictionaries = b" ".join(reversed(common)), b" ".join(reversed(marks))
         self.thresholds: dict[int, int] = {}
         self.needed = 1
-        measured = [[{self.window(w.encode()) for w in _words(t)} for t in texts] for texts in (toxic[cut_toxic:] or toxic, ordinary[cut_ordinary:] or ordinary)]
-        seen = Counter((length, saved) for text in measured[1] for length, saved in text if saved > 0)
-        for length in {x for group in measured for text in group for x, saved in text if saved > 0}:
-            least, false = max((s for x, s in seen if x == length), default=0) + 1, 0
-            while least > 2 and false + seen[length, least - 1] <= FALSE_SHARE * len(measured[1]):
+        unseen = [_split(texts[cut:] or texts) for texts, cut in ((toxic, cut_toxic), (ordinary, cut_ordinary))]
+        self._calibrate(unseen[1])
+        missed, false = (self.hits(words) for words in unseen)
+        self.needed = min(range(1, 6), key=lambda n: (missed < n).sum() + (false >= n).sum())
+
+    def _calibrate(self, ordinary: Words) -> None:
+        """For each window length the least saving that hardly any ordinary document reaches."""
+        distinct, which = ordinary.distinct()
+        measured = np.array([windows(*self.dictionaries)(w) for w in distinct], np.int64).reshape(-1, 2)
+        row = np.repeat(np.arange(len(ordinary.first) - 1), np.diff(ordinary.first))
+        saved = measured[which, 1] > 0
+        seen = Counter((length, gain) for _, length, gain in np.unique(np.column_stack([row, measured[which]])[saved], axis=0).tolist())
+        for length in {n for n, _ in seen}:
+            least, false = max((gain for n, gain in seen if n == length), default=1) + 1, 0
+            while least > 2 and false + seen[length, least - 1] <= FALSE_SHARE * (len(ordinary.first) - 1):
                 least -= 1
                 false += seen[length, least]
-            self.thresholds[length] = max(2, least)
-        hits = [[self.hits(t) for t in texts] for texts in (toxic[cut_toxic:] or toxic, ordinary[cut_ordinary:] or ordinary)]
-        self.needed = min(range(1, 6), key=lambda n: sum(h < n for h in hits[0]) + sum(h >= n for h in hits[1]))
-
-    def window(self, word: bytes) -> tuple[int, int]:
-        return windows(*self.dictionaries)(word)
+            self.thresholds[length] = least
 
     def counts(self, word: bytes) -> bool:
-        length, saved = self.window(word)
-        return saved >= self.thresholds.get(length, 1 << 30)
+        length, saved = windows(*self.dictionaries)(word)
+        return saved >= self.thresholds.get(length, 2)
 
-    def hits(self, text: str) -> int:
-        return sum(self.counts(w.encode()) for w in _words(text))
+    def hits(self, words: Words) -> np.ndarray:
+        """The number of counted windows in each text."""
+        if not len(words):
+            return np.zeros(len(words.first) - 1, np.int64)
+        distinct, which = words.distinct()
+        counted = np.fromiter(map(self.counts, distinct), bool, len(distinct))[which]
+        return np.diff(np.concatenate([[0], np.cumsum(counted)])[words.first])
 
     def score(self, hits: np.ndarray) -> np.ndarray:
         """0 without a counted window, ``TOXIC`` at the number needed, and towards 1 beyond."""
         return 7 * hits / (7 * hits + 3 * self.needed)
 
 
-def _vocabulary(toxic: list[str], ordinary: list[str]) -> tuple[list[str], list[str]]:
+def _split(texts: list[str] | pa.Array) -> Words:
+    return split_words(pa.array(texts, pa.string()) if isinstance(texts, list) else texts, ALPHANUMERIC, lower=True)
+
+
+def _surroundings(texts: list[str]) -> tuple[dict[bytes, int], dict[bytes, int]]:
+    """How often each word occurs, and between how many different pairs of neighbours."""
+    words = _split(texts)
+    if not len(words):
+        return {}, {}
+    distinct, which = words.distinct()
+    place = which.astype(np.uint64) + np.uint64(1)
+    edge = np.zeros(len(words) + 1, bool)
+    edge[words.first] = True
+    before, after = np.concatenate([[0], place[:-1]]).astype(np.uint64), np.concatenate([place[1:], [0]]).astype(np.uint64)
+    before[edge[:-1]] = 0
+    after[edge[1:]] = 0
+    _, first = np.unique(mix(mix(mix(before) + after) + place), return_index=True)
+    often, varied = np.bincount(which, minlength=len(distinct)), np.bincount(which[first], minlength=len(distinct))
+    return ({w: n for w, n in zip(distinct, counts.tolist()) if n} for counts in (often, varied))
+
+
+def _vocabulary(toxic: list[str], ordinary: list[str]) -> tuple[list[bytes], list[bytes]]:
     """Common words of ordinary text, and the words that mark toxic text; the most frequent come first."""
-    common: Counter[str] = Counter()
-    around: dict[str, tuple[set, set]] = defaultdict(lambda: (set(), set()))
-    for kind, texts in enumerate((toxic, ordinary)):
-        for text in texts:
-            words = _words(text)
-            if kind:
-                common.update(words)
-            for before, word, after in zip(["", *words], words, [*words[1:], ""]):
-                around[word][kind].add(hash((before, after)))
-    stems: dict[str, list[int]] = defaultdict(lambda: [0, 0])
-    for word, found in around.items():
-        for size in range(min(_STEM, len(word)), len(word) + 1):
-            stems[word[:size]][0] += len(found[0])
-            stems[word[:size]][1] += len(found[1])
-    total = [sum(len(found[kind]) for found in around.values()) for kind in (0, 1)]
-    chance = total[0] / max(1, sum(total))
+    common, usual = _surroundings(ordinary)
+    _, suspect = _surroundings(toxic)
+    stems: dict[bytes, list[int]] = defaultdict(lambda: [0, 0])
+    for kind, around in enumerate((suspect, usual)):
+        for word, n in around.items():
+            for size in range(min(_STEM, len(word)), min(len(word), 32) + 1):
+                stems[word[:size]][kind] += n
+    chance = sum(suspect.values()) / max(1, sum(suspect.values()) + sum(usual.values()))
 
     def surprise(a: int, b: int) -> float:
         share = a / (a + b)
         return a * log(share / chance) + (b * log((1 - share) / (1 - chance)) if b else 0) if share > max(chance, 0.8) else 0
 
-    suspicious = {stem for stem, (a, b) in stems.items() if a and surprise(a, b) > log(len(stems)) + 3}
-    marks = {w: len(a) for w, (a, b) in around.items() if len(a) > 4 * len(b) and any(w[:n] in suspicious for n in range(min(_STEM, len(w)), len(w) + 1))}
-    return [w for w, _ in common.most_common(ORDINARY)], sorted(marks, key=lambda w: (-marks[w], w))[:MARKS]
+    marking = {stem for stem, (a, b) in stems.items() if a and surprise(a, b) > log(len(stems)) + 3}
+    marks = [w for w, n in suspect.items() if n > 4 * usual.get(w, 0) and any(w[:k] in marking for k in range(min(_STEM, len(w)), min(len(w), 32) + 1))]
+    return sorted(common, key=lambda w: (-common[w], w))[:ORDINARY], sorted(marks, key=lambda w: (-suspect[w], w))[:MARKS]
 
 
 def learn_toxicity(samples: DataFrame) -> ToxicityModel | None:
@@ -176,12 +194,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            score = np.zeros(len(batch))
-            words = split_words(batch["text"], ALPHANUMERIC, lower=True)
-            if model is not None and len(words):
-                distinct, which = words.distinct()
-                counted = np.fromiter(map(model.counts, distinct), bool, len(distinct))[which]
-                score = model.score(np.diff(np.concatenate([[0], np.cumsum(counted)])[words.first]))
+            score = model.score(model.hits(_split(batch["text"]))) if model else np.zeros(len(batch))
             yield rebuilt(batch, schema, {"score": pa.array(score), "predicted": pa.array((score >= TOXIC).astype(np.int32))})
 
     return docs.mapInArrow(step, schema)
