@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.llm import decontaminate, packing, simhash_dedup, substring_dedup, toxicity
-from lendflow.llm.queries import labelled_texts
-from lendflow.llm.shared import stored, table
+from lendflow.llm.queries import toxicity_model
+from lendflow.llm.shared import set_aside, stored, table
 from lendflow.llm.tokens import tokenizer_spec
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without those that the toxicity model rejects."""
-    model = toxicity.learn_toxicity(labelled_texts(spark, sf_dir))
-    scored = toxicity.score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model)
-    return scored.where("predicted = 0").select("row.*")
+    hidden, own = set_aside(docs, toxicity.SCORED)
+    return toxicity.score_toxicity(hidden, toxicity_model(spark, sf_dir)).where("predicted = 0").select(*own)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendflow.llm.fm_index import FmIndex
-from lendflow.llm.shared import rebuilt, with_columns
+from lendflow.llm.shared import rebuilt, set_aside, with_columns
 from lendflow.llm.words import ALPHANUMERIC, Words, cut_words, slices, split_words
 
 WINDOW = 10
@@ -173,8 +173,9 @@ def merged(ranges: list[int]) -> list[int]:
 
 def remove_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with the hit words cut out of ``text``; its other columns pass through."""
-    found = find_benchmark(docs.select(F.struct("*").alias("_row"), "text"), benchmark, window)
-    schema = found.select("_row", "text").schema
+    hidden, own = set_aside(docs, FOUND)
+    found = find_benchmark(hidden, benchmark, window)
+    schema = hidden.schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -185,4 +186,4 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
                     texts[r] = cut_words(words, r, np.array(ranges).reshape(-1, 2))[0]
             yield rebuilt(batch, schema, {"text": pa.array(texts, pa.string())})
 
-    return found.mapInArrow(cut, schema).select(*[F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
+    return found.mapInArrow(cut, schema).select(*own)

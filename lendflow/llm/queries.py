@@ -49,15 +49,15 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's toxicity, learned from two thirds of the labelled documents."""
+    """Each document's toxicity."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text").withColumn("held_out", F.coalesce(fold("doc_id", 3) == 1, F.lit(False)))
-    return toxicity.score_toxicity(docs, toxicity.learn_toxicity(labelled_texts(spark, tables_dir))).drop("text")
+    return toxicity.score_toxicity(docs, toxicity_model(spark, tables_dir)).drop("text")
 
 
-def labelled_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``text`` and ``toxic`` of the labelled documents that models may learn from."""
-    labels = table(spark, tables_dir, "labels").where(fold("doc_id", 3) != 1).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel | None:
+    """The model learned from two thirds of the labelled documents."""
+    labels = table(spark, tables_dir, "labels").where(fold("doc_id", 3) != 1)
+    return toxicity.learn_toxicity(table(spark, tables_dir, "documents"), labels)
 
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:

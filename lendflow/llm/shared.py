@@ -48,6 +48,12 @@ def with_columns(schema: T.StructType, added: dict[str, str], dropped: tuple[str
     return T.StructType(fields + [T.StructField(name, T._parse_datatype_string(kind)) for name, kind in added.items()])
 
 
+def set_aside(df: DataFrame, names: dict[str, str]) -> tuple[DataFrame, list[F.Column]]:
+    """``df`` with its columns of these names renamed, and what selects all its columns under their own names again."""
+    hidden = {c: f"_own_{c}" for c in df.columns if c.lower() in names}
+    return df.withColumnsRenamed(hidden), [F.col(hidden[c]).alias(c) if c in hidden else F.col(c) for c in df.columns]
+
+
 def rebuilt(batch: pa.RecordBatch, schema: T.StructType, columns: dict[str, pa.Array]) -> pa.RecordBatch:
     """The batch in ``schema``'s order, with ``columns`` put in place of or beside its own."""
     return pa.RecordBatch.from_arrays([columns[f.name] if f.name in columns else batch.column(f.name) for f in schema.fields], [f.name for f in schema.fields])

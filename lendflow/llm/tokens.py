@@ -22,7 +22,7 @@ from lendflow.llm.words import utf8
 TOKENIZER = "byte_bpe_50k.json"
 
 # Distinct pieces a worker remembers between batches, about 200 bytes each.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 _OTHER, _LETTER, _DIGIT, _MARK, _SPACE, _BREAK = range(6)
 
@@ -127,7 +127,7 @@ class Encoder:
         return np.frombuffer(b"".join(map(encoded.__getitem__, which.tolist())), "<u4"), ends[np.searchsorted(starts, bounds)]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def encoder(spec: str) -> Encoder:
     """The worker's encoder for a tokenizer file's content."""
     return Encoder(spec)

@@ -40,6 +40,8 @@ SAMPLE = {1: 2_000, 0: 4_000}
 # Words in the dictionaries at most: ordinary ones, and ones that mark toxic text.
 ORDINARY, MARKS = 6_000, 4_000
 
+SCORED = {"score": "double", "predicted": "int"}
+
 # A score from here on means toxic.
 TOXIC = 0.7
 
@@ -56,7 +58,7 @@ _EDGE = b"<|@#$%^&*>"
 class Windows:
     """Compressed lengths of single-word windows under both dictionaries."""
 
-    REMEMBERED = 400_000
+    REMEMBERED = 200_000
 
     def __init__(self, ordinary: bytes, toxic: bytes) -> None:
         self.ordinary, self.toxic = (self._compressor(_EDGE.join([b"", *content.split(), b""])) for content in (ordinary, ordinary + b" " + toxic))
@@ -86,7 +88,7 @@ class Windows:
         return found
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def windows(ordinary: bytes, toxic: bytes) -> Windows:
     return Windows(ordinary, toxic)
 
@@ -177,20 +179,25 @@ def _vocabulary(toxic: list[str], ordinary: list[str]) -> tuple[list[bytes], lis
     return sorted(common, key=lambda w: (-common[w], w))[:ORDINARY], sorted(marks, key=lambda w: (-suspect[w], w))[:MARKS]
 
 
-def learn_toxicity(samples: DataFrame) -> ToxicityModel | None:
-    """Fit on ``samples`` (``text``, ``toxic`` 0 or 1), of which about ``SAMPLE`` documents are used; None without both classes."""
-    usable = samples.where("text IS NOT NULL AND toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
+    """Fit on ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers; None without both classes.
+
+    About ``SAMPLE`` labels of each class are drawn first, so their table is
+    small enough to broadcast whatever the size of the corpus.
+    """
+    usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return None
-    chosen = usable.sampleBy("toxic", {kind: min(1.0, SAMPLE[kind] / n) for kind, n in sizes.items()}, seed=11).toPandas()
-    texts = [chosen["text"][chosen["toxic"] == kind].sample(frac=1, random_state=11).tolist() for kind in (1, 0)]
+    drawn = usable.sampleBy("toxic", {kind: min(1.0, SAMPLE[kind] / n) for kind, n in sizes.items()}, seed=11)
+    chosen = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic").toPandas()
+    texts = [chosen["text"][chosen["toxic"] == kind].sort_values().sample(frac=1, random_state=11).tolist() for kind in (1, 0)]
     return ToxicityModel(*texts) if all(texts) else None
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from ``TOXIC`` on); columns of these names are replaced."""
-    schema = with_columns(docs.schema, {"score": "double", "predicted": "int"})
+    schema = with_columns(docs.schema, SCORED)
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

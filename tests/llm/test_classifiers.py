@@ -38,10 +38,14 @@ def test_toxicity(spark, rng, insults):
     def make(n, toxic):
         return [(text(rng, rng.choice(list(SYLLABLES)), extra=rng.sample(insults, 2) if toxic else ()), int(toxic)) for _ in range(n)]
 
-    model = learn_toxicity(spark.createDataFrame(make(150, True) + make(500, False) + [(None, 1), ("", 0), ("x", None)], "text string, toxic int"))
+    def learn(rows):
+        table = spark.createDataFrame([(i, t, x) for i, (t, x) in enumerate(rows)], "doc_id long, text string, toxic int")
+        return learn_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+
+    model = learn(make(150, True) + make(500, False) + [(None, 1), ("", 0), ("x", None)])
     held_out = make(40, True) + make(200, False) + [(None, 0), ("", 0), ("12 !", 0)]
     got = score_toxicity(spark.createDataFrame(held_out, "text string, toxic int"), model).collect()
     assert sum(r.predicted != r.toxic for r in got) <= 5
     assert all(r.predicted == (r.score >= 0.7) and 0 <= r.score <= 1 for r in got) and [r.score for r in got[-3:]] == [0, 0, 0]
-    assert learn_toxicity(spark.createDataFrame([("a", 0)], "text string, toxic int")) is None
+    assert learn([("a", 0)]) is None
     assert score_toxicity(spark.createDataFrame(held_out[:3], "text string, toxic int"), None).first().predicted == 0
