@@ -385,10 +385,10 @@ def run_deferral(
     recompute the request joins and the per-loan fold, and lineage stays short.
     """
     requests = distinct_requests(t.solicitud_postergacion if requests is None else requests)
+    if not sequential:
+        requests = first_request_per_loan(requests)  # before the ledger, or a rerun would apply each loan's second request
     if applied is not None:
         requests = requests.join(applied.select("id_solicitud"), "id_solicitud", "left_anti")
-    if not sequential:
-        requests = first_request_per_loan(requests)
     evaluated = evaluate_requests(t, requests, rates)
     if materialize:
         evaluated = evaluated.checkpoint(eager=True)
