@@ -272,14 +272,14 @@ def identity_upsert(t: Tables) -> DataFrame:
     """Merge fresh identity rows (RUN label, name, type) into the loyalty table, keeping stored amounts."""
     typed = t.cliente.join(t.dimension("tipo_cliente"), "cod_tipo_cliente", "inner")
     ident = typed.select("nro_cliente", *identity_columns(), "nombre_tipo_cliente")
-    stored = t.cliente_todosuma.select("nro_cliente", "monto_solic_creditos", "monto_pesos_todosuma")
+    stored = t.cliente_todosuma.select("nro_cliente", "monto_solic_creditos", "monto_pesos_todosuma", F.lit(True).alias("known"))
     rows = ident.join(stored, "nro_cliente", "left").select(
         "nro_cliente",
         "run_cliente",
         "nombre_cliente",
         F.col("nombre_tipo_cliente").alias("tipo_cliente"),
-        F.coalesce(F.col("monto_solic_creditos"), F.lit(0)).cast("bigint").alias("monto_solic_creditos"),
-        F.coalesce(F.col("monto_pesos_todosuma"), F.lit(0)).cast("bigint").alias("monto_pesos_todosuma"),
+        F.when(F.col("known"), F.col("monto_solic_creditos")).otherwise(0).cast("bigint").alias("monto_solic_creditos"),
+        F.when(F.col("known"), F.col("monto_pesos_todosuma")).otherwise(0).cast("bigint").alias("monto_pesos_todosuma"),
     )
     return dml.upsert_by_key(t.cliente_todosuma, rows, ["nro_cliente"])
 
@@ -466,8 +466,8 @@ WITH fresh AS (
          concat_ws('', CAST(c.numrun AS VARCHAR), '-', c.dvrun) AS run_cliente,
          concat_ws('', nullif(c.pnombre, ''), ' ', nullif(c.appaterno, ''), ' ', nullif(c.apmaterno, '')) AS nombre_cliente,
          t.nombre_tipo_cliente AS tipo_cliente,
-         CAST(coalesce(s.monto_solic_creditos, 0) AS BIGINT) AS monto_solic_creditos,
-         CAST(coalesce(s.monto_pesos_todosuma, 0) AS BIGINT) AS monto_pesos_todosuma
+         CAST(CASE WHEN s.nro_cliente IS NULL THEN 0 ELSE s.monto_solic_creditos END AS BIGINT) AS monto_solic_creditos,
+         CAST(CASE WHEN s.nro_cliente IS NULL THEN 0 ELSE s.monto_pesos_todosuma END AS BIGINT) AS monto_pesos_todosuma
   FROM cliente c JOIN tipo_cliente t USING (cod_tipo_cliente)
   LEFT JOIN cliente_todosuma s ON s.nro_cliente = c.nro_cliente
 )
