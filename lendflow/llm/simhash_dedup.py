@@ -8,18 +8,20 @@ fingerprint zero and links like any other.
 
 Method: a self-join of the binary trie of all distinct fingerprints. Pairs of
 nodes are walked down together, adding up the bits in which their paths differ,
-and a pair is dropped as soon as that passes the limit. The walk is cut at a
-prefix whose length follows the number of fingerprints: Spark lists the prefix
-pairs within the limit, and each pair of subtries is one group of bounded size.
-Crowded subtries are dealt into several. A group returns a spanning forest of
-its links, not all pairs. Documents with one fingerprint are joined as one.
+and a pair is dropped as soon as that passes the limit. For a limit of k bits
+the fingerprints are put into k + 1 tries, each with another of k + 1 separate
+blocks of bits on top. Two fingerprints within k bits agree in one block at
+least, so in one trie their paths part only below the top block. The subtries
+under the top blocks are therefore joined apart from each other, many small ones
+in a group, and each fingerprint is sent to k + 1 groups however many there are.
+A crowded subtrie is dealt into several parts. A group returns a spanning forest
+of its links, not all pairs. Documents with one fingerprint are joined as one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, repeat
-from math import log2
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,8 @@ SHINGLE = 3
 MAX_BITS = 2
 SEED = 42
 
-# Fingerprints of a subtrie on average, and the most that one group holds of it.
-SUBTRIE, GROUP = 2_048, 8_192
+# Fingerprints in a group of subtries on average, and the most of one subtrie that are kept in one part.
+SUBTRIES, GROUP = 2_048, 8_192
 
 # Node pairs walked at a time.
 FRONTIER = 1 << 19
@@ -69,11 +71,13 @@ def with_fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     return docs.mapInArrow(add, schema)
 
 
-def walk_tries(a: np.ndarray, b: np.ndarray | None, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def walk_tries(a: np.ndarray, b: np.ndarray | None, max_bits: int, top: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs (into ``a`` and ``b``) of values within ``max_bits`` bits, in blocks.
 
     Both arrays are sorted, unsigned and without repeats; ``b`` None joins ``a``
     with itself, each pair once. A trie node is a range of the sorted values.
+    Paths may not part in the first ``top`` bits: of pairs that differ there, some
+    are returned and some are not.
     """
     same = b is None
     b = a if same else b
@@ -107,37 +111,44 @@ def walk_tries(a: np.ndarray, b: np.ndarray | None, max_bits: int) -> Iterator[t
         mirrored = (a0 == b0) & (a1 == b1) if same else np.zeros(len(a0), bool)
         crossed = np.where(mirrored, am, a1)  # a node paired with itself meets its other half once
         down = np.concatenate([np.stack(x) for x in ((a0, am, b0, bm, differ), (am, a1, bm, b1, differ), (a0, am, bm, b1, differ + 1), (am, crossed, b0, bm, differ + 1))], axis=1)
-        down = down[:, (down[0] < down[1]) & (down[2] < down[3]) & (down[4] <= max_bits)]
+        down = down[:, (down[0] < down[1]) & (down[2] < down[3]) & (down[4] <= (0 if bit >= 64 - top else max_bits))]
         if down.shape[1]:
             stack.append((bit - 1, down))
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a``, ``b`` that join all of ``prints`` (distinct ``fingerprint``) within ``max_bits`` bits of each other."""
-    depth = min(24, max(0, round(log2(max(1, prints.count()) / SUBTRIE))))
-    masks = [sum(1 << i for i in chosen) for k in range(min(max_bits, depth) + 1) for chosen in combinations(range(depth), k)]
-    prefix = F.shiftrightunsigned("fingerprint", 64 - depth) if depth else F.lit(0).cast("long")
-    placed = prints.select("fingerprint", prefix.alias("prefix"))
-    nodes = placed.groupBy("prefix").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
-    own = placed.join(nodes, "prefix").select("fingerprint", "prefix", F.pmod(F.xxhash64("fingerprint"), F.col("parts")).alias("part"))
-    pairs = own.withColumn("other", F.explode(F.array(*[F.lit(m).cast("long") for m in masks]))).withColumn("other", F.col("prefix").bitwiseXOR(F.col("other")))
-    pairs = pairs.join(nodes.withColumnsRenamed({"prefix": "other", "parts": "others"}), "other").withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("others") - 1)))
-    mine, theirs = F.struct("prefix", "part"), F.struct(F.col("other").alias("prefix"), F.col("met").alias("part"))
-    groups = pairs.select("fingerprint", F.least(mine, theirs).alias("x"), F.greatest(mine, theirs).alias("y"), (mine <= theirs).alias("first"))
-    groups = groups.select("fingerprint", "first", F.col("x.prefix").alias("p"), F.col("x.part").alias("i"), F.col("y.prefix").alias("q"), F.col("y.part").alias("j"))
+    top = 64 // (max_bits + 1)
+    turned = [
+        F.struct(F.lit(i * top).alias("turn"), F.shiftleft("fingerprint", i * top).bitwiseOR(F.shiftrightunsigned("fingerprint", 64 - i * top)).alias("value"))
+        for i in range(max_bits + 1)
+    ]
+    tries = prints.select(F.inline(F.array(*turned))).withColumn("subtrie", F.shiftrightunsigned("value", 64 - top))
+    crowded = tries.groupBy("turn", "subtrie").agg(F.ceil(F.count("*") / GROUP).alias("parts")).where("parts > 1")
+    shared = -1 - F.pmod(F.xxhash64("subtrie"), F.lit(1 + prints.count() // SUBTRIES))
+    placed = tries.join(crowded, ["turn", "subtrie"], "left").select(
+        "turn",
+        "value",
+        F.when(F.col("parts").isNull(), shared).otherwise(F.col("subtrie")).alias("place"),
+        F.pmod(F.xxhash64("value"), F.coalesce("parts", F.lit(1))).alias("part"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)).alias("met"),
+    )
+    groups = placed.select("turn", "value", "place", F.least("part", "met").alias("i"), F.greatest("part", "met").alias("j"), (F.col("part") <= F.col("met")).alias("first"))
 
     def link(group: pa.Table) -> pa.Table:
-        values, first = group["fingerprint"].to_numpy().view(np.uint64), group["first"].to_numpy()
+        values, first = group["value"].to_numpy().view(np.uint64), group["first"].to_numpy()
         a, b = np.sort(values[first]), np.sort(values[~first])
-        itself = group["p"][0] == group["q"][0] and group["i"][0] == group["j"][0]
+        itself = group["i"][0] == group["j"][0]
         both = a if itself else np.concatenate([a, b])
         labels = np.arange(len(both))
-        for i, j in walk_tries(a, None if itself else b, max_bits):
+        for i, j in walk_tries(a, None if itself else b, max_bits, top):
             labels = merge_links(labels, i, j if itself else j + len(a))
         moved = np.flatnonzero(labels != np.arange(len(both)))
-        return pa.table({"a": both[moved].view(np.int64), "b": both[labels[moved]].view(np.int64)})
+        turn = group["turn"][0].as_py()
+        back = (both >> np.uint64(turn) | both << np.uint64(64 - turn)) if turn else both
+        return pa.table({"a": back[moved].view(np.int64), "b": back[labels[moved]].view(np.int64)})
 
-    return groups.groupBy("p", "i", "q", "j").applyInArrow(link, "a long, b long")
+    return groups.groupBy("turn", "place", "i", "j").applyInArrow(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:

@@ -48,9 +48,9 @@ def test_trie_walk_finds_all_pairs(rng, monkeypatch, frontier):
     assert crossed == {(i, j) for i in range(len(a)) for j in range(len(b)) if int(a[i] ^ b[j]).bit_count() <= 2}
 
 
-@pytest.mark.parametrize("subtrie,group", [(2048, 8192), (4, 3)])
-def test_groups(spark, documents, rng, monkeypatch, subtrie, group):
-    monkeypatch.setattr(simhash_dedup, "SUBTRIE", subtrie)
+@pytest.mark.parametrize("subtries,group", [(2048, 8192), (4, 3)])
+def test_groups(spark, documents, rng, monkeypatch, subtries, group):
+    monkeypatch.setattr(simhash_dedup, "SUBTRIES", subtries)
     monkeypatch.setattr(simhash_dedup, "GROUP", group)
     texts = []
     for _ in range(12):
@@ -68,6 +68,25 @@ def test_groups(spark, documents, rng, monkeypatch, subtrie, group):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want)) and kept.columns == documents(texts).columns
 
 
+@pytest.mark.parametrize("group", [8192, 5])
+def test_links_join_all_that_differ_in_up_to_two_bits(spark, rng, monkeypatch, group):
+    monkeypatch.setattr(simhash_dedup, "SUBTRIES", 16)
+    monkeypatch.setattr(simhash_dedup, "GROUP", group)
+    values = []
+    for _ in range(60):
+        value = rng.getrandbits(64)
+        values += [value, value ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)), value ^ (1 << rng.randrange(64)) ^ (7 << rng.randrange(60))]
+    values = sorted({*values, 0, 3, 1 << 63, 2**64 - 1})
+    place = {v: i for i, v in enumerate(values)}
+    prints = spark.createDataFrame([(v - (v >> 63 << 64),) for v in values], "fingerprint long")
+    label = list(range(len(values)))
+    links = [(place[r.a % 2**64], place[r.b % 2**64]) for r in simhash_dedup.linked_fingerprints(prints).collect()]
+    for _ in values:
+        for i, j in links:
+            label[i] = label[j] = min(label[i], label[j])
+    assert label == groups_of(values)
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(3, "same text here"), (3, "same text here"), (None, "same text here"), (None, "other words")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
