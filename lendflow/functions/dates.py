@@ -57,12 +57,13 @@ def step_months(d: Column, steps: Column) -> Column:
     lands on a month's last day (clamped or not, e.g. 30 May to 30 June)
     makes the date a month end, and it stays one. So the result is the month
     end of the target month when ``d`` is a month end or any month on the way
-    has no more days than ``d``'s day, and the same day otherwise. ``steps`` of
-    0 gives ``d``.
+    has no more days than ``d``'s day, and the same day otherwise. Two years
+    show every month length that can clamp a day, so no more are looked at.
+    ``steps`` of 0 gives ``d``.
     """
     day = F.dayofmonth(d)
     clamps = F.exists(
-        F.sequence(F.lit(1), F.greatest(steps, F.lit(1))),
+        F.sequence(F.lit(1), F.greatest(F.least(steps, F.lit(24)), F.lit(1))),
         lambda m: F.dayofmonth(F.last_day(F.add_months(d, m))) <= day,
     )
     stepped = F.when(_is_month_end(d) | clamps, F.last_day(F.add_months(d, steps))).otherwise(F.add_months(d, steps))

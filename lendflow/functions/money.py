@@ -13,12 +13,8 @@ from pyspark.sql import functions as F
 MORTGAGE, CONSUMER, AUTO, OTHER = "mortgage", "consumer", "auto", "other"
 CLASS_PATTERNS = (("Hipotecario", MORTGAGE), ("Consumo", CONSUMER), ("Automotriz", AUTO))
 
-# Carried compounding value: 12 integer digits and 21 decimals, so that
-# decimal(33,21) * decimal(4,3) is decimal(38,24) and every step is exact
-# before it is cast back (exact for 7 steps, then kept to 21 places).
-CARRY_TYPE = "decimal(33,21)"
 RATE_TYPE = "decimal(4,3)"
-WIDE_CARRY_TYPE = "decimal(38,6)"
+BIGINT_MAX = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -75,9 +71,11 @@ def units_of(total: Column, unit: int) -> Column:
 # Exact compounding: 1 + r is the fraction a/b in lowest terms, so V * (1 + r) ** i equals
 # V * a ** i / b ** i. These are the rates the deferral uses.
 RATE_FRACTIONS = {"0.005": (201, 200), "0.010": (101, 100), "0.020": (51, 50), "0.000": (1, 1)}
-# Amounts below this bound keep V * a ** i under 10**38 (decimal(38,0)) up to the step counts below.
+# Amounts below this bound keep V * a ** i under 10**38 (decimal(38,0)) up to the step counts
+# below, and any bigint does up to ANY_AMOUNT_STEPS.
 EXACT_MAX_VALUE = 10**13
-EXACT_MAX_STEPS = {"0.005": 10, "0.010": 12, "0.020": 14, "0.000": 10**6}
+EXACT_MAX_STEPS = {"0.005": 10, "0.010": 12, "0.020": 14}
+ANY_AMOUNT_STEPS = 8
 
 
 def _power_of(base: int, steps: Column, max_steps: int) -> Column:
@@ -95,54 +93,60 @@ def _compound_whole(value: Column, rate: Column, steps: Column) -> Column:
     whole = "decimal(38,0)"
     grow, base = F.lit(None).cast(whole), F.lit(None).cast(whole)
     for text, (num, den) in RATE_FRACTIONS.items():
-        limit = EXACT_MAX_STEPS[text]
+        limit = EXACT_MAX_STEPS.get(text, 0)
         grow = F.when(rate_text == text, _power_of(num, steps, limit)).otherwise(grow)
         base = F.when(rate_text == text, _power_of(den, steps, limit)).otherwise(base)
     magnitude = F.abs(value).cast(whole)
     numerator = (magnitude * grow).cast(whole)
     remainder = F.pmod(numerator, base)
     quotient = (numerator - remainder) / base
-    rounded = quotient.cast("bigint") + F.when(remainder * 2 >= base, F.lit(1)).otherwise(F.lit(0))
-    return F.when(value < 0, -rounded).otherwise(rounded)
+    rounded = quotient + F.when(remainder * 2 >= base, F.lit(1)).otherwise(F.lit(0))
+    return F.when(value < 0, -rounded).otherwise(rounded).try_cast("bigint")
+
+
+def whole_number_range(value: Column, rate: Column, steps: Column) -> Column:
+    """Whether ``compound`` is exact for these steps and its result surely fits a bigint."""
+    limit = F.lit(-1)
+    for text, most in EXACT_MAX_STEPS.items():
+        limit = F.when(rate.cast(RATE_TYPE).cast("string") == text, F.lit(most)).otherwise(limit)
+    return value.isNull() | (steps <= 0) | (rate == 0) | ((steps <= limit) & value.between(1 - EXACT_MAX_VALUE, EXACT_MAX_VALUE - 1))
 
 
 def compound(value: Column, rate: Column, steps: Column) -> Column:
     """``round(value * (1 + rate) ** steps)`` in exact arithmetic, halves away from zero.
 
-    The carried value is never rounded to pesos; only the result is. For the
-    deferral rates and amounts under 10**13 the result is computed on whole
-    numbers and is exact (up to 10, 12 and 14 steps for 0.005, 0.01 and 0.02);
-    beyond that the value is carried in decimal(33,21), exact per step and
-    kept to 21 places.
+    The carried value is never rounded to pesos; only the result is. This is
+    exact for the deferral rates in ``whole_number_range``, and for any bigint
+    up to ANY_AMOUNT_STEPS steps. It is NULL elsewhere, where
+    ``compound_exact`` has to be used, and where the result is no bigint.
     """
-    factor = (F.lit(1).cast(RATE_TYPE) + rate).cast(RATE_TYPE)
-
-    def fold(carry_type: str) -> Column:
-        start = value.cast(carry_type)
-        carried = F.aggregate(
-            F.sequence(F.lit(1), F.greatest(steps, F.lit(1))),
-            start,
-            lambda acc, _i: (acc * factor).cast(carry_type),
-        )
-        return F.round(F.when(steps <= 0, start).otherwise(carried), 0).cast("bigint")
-
-    # The 21-place carry holds values below 10**12; larger results use a 6-place carry.
-    grown = F.abs(value).cast("double") * F.pow(F.lit(1.0) + rate.cast("double"), F.greatest(steps, F.lit(0)).cast("double"))
-    folded = F.when(grown < F.lit(1e11), fold(CARRY_TYPE)).otherwise(fold(WIDE_CARRY_TYPE))
-    rate_text = rate.cast(RATE_TYPE).cast("string")
-    max_steps = F.lit(-1)
-    for text, limit in EXACT_MAX_STEPS.items():
-        max_steps = F.when(rate_text == text, F.lit(limit)).otherwise(max_steps)
-    exact_ok = (steps >= 0) & (steps <= max_steps) & (F.abs(value) < F.lit(EXACT_MAX_VALUE))
-    return F.when(exact_ok, _compound_whole(value, rate, steps)).otherwise(folded)
+    exact = whole_number_range(value, rate, steps) | (steps <= ANY_AMOUNT_STEPS)
+    return F.when((steps <= 0) | (rate == 0), value).when(exact, _compound_whole(value, rate, steps))
 
 
 def compound_exact(value: int | None, rate: str, steps: int) -> int | None:
-    """Plain-Python exact compounding with the same rounding, for driver-side checks and folds."""
+    """Plain-Python exact compounding with the same rounding, for any amount and number of steps."""
     if value is None:
         return None
     exact = Fraction(value) * (1 + Fraction(rate)) ** max(steps, 0)
-    whole, rest = divmod(abs(exact.numerator), exact.denominator)
-    if 2 * rest >= exact.denominator:
-        whole += 1
-    return whole if exact >= 0 else -whole
+    return _nearest(exact.numerator, exact.denominator)
+
+
+def compound_each(value: int, rate: str, steps: int) -> list[int] | None:
+    """``compound_exact`` for each step from 1 to ``steps``, or None if an amount does not fit a bigint."""
+    factor = 1 + Fraction(rate)
+    above, below, amounts = value, 1, []
+    for _ in range(steps):
+        above, below = above * factor.numerator, below * factor.denominator
+        amounts.append(_nearest(above, below))
+        if not -BIGINT_MAX - 1 <= amounts[-1] <= BIGINT_MAX:
+            return None
+        if not value:
+            return [0] * steps
+    return amounts
+
+
+def _nearest(above: int, below: int) -> int:
+    whole, rest = divmod(abs(above), below)
+    whole += 2 * rest >= below
+    return whole if above >= 0 else -whole

@@ -89,7 +89,7 @@ def upsert_by_key(spark: SparkSession, tables_dir: str, store_root: str | None =
 def update_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Installments with the first deferral requests' forgiveness applied (payment date and amount)."""
     t = _tables(spark, tables_dir)
-    result = dfr.run_deferral(t)
+    result = dfr.run_deferral(t, materialize=True)
     return dml.update_by_key(t.cuota_credito_cliente, result.forgiven, ["nro_solic_credito", "nro_cuota"], ["fecha_pago_cuota", "monto_pagado"])
 
 
@@ -348,7 +348,7 @@ def repeat_borrowers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _first_requests(spark: SparkSession, tables_dir: str) -> dfr.DeferralResult:
-    return dfr.run_deferral(_tables(spark, tables_dir))
+    return dfr.run_deferral(_tables(spark, tables_dir), materialize=True)
 
 
 def installment_forgiveness(spark: SparkSession, tables_dir: str) -> DataFrame:

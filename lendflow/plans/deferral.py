@@ -12,14 +12,14 @@ number, latest due date and largest amount (each taken on its own):
 A request is rejected, changing nothing, when its RUN does not resolve to
 exactly one customer, when its loan has no installment joined to a loan and a
 product, or when n is NULL. Checks run in that order; the first failure wins.
-
-Acceptance never depends on earlier requests, so it is decided for all
-requests at once. When a loan gets several requests, each one sees the rows
-the previous ones added: N and D only advance by the number of installments
-added before (a running sum over the loan's requests), while V carries the
-rounding of each step and needs a sequential fold per loan. That fold runs
-only for loans with more than one accepted request, streams each loan's
-requests in order with bounded memory, and touches one small record per
+A request of which an amount does not fit a bigint fails as a whole too.
+
+The first three checks never depend on earlier requests, so they are made for
+all requests at once. When a loan gets several requests, each one sees the rows
+the previous ones added, and V carries the rounding of each of them, which needs
+a sequential fold per loan. That fold runs only for loans with more than one
+accepted request and for amounts too large for Spark's decimals. It streams each
+loan's requests in order with bounded memory, and touches one small record per
 request; every other step is a built-in join, aggregate or explode.
 
 Plan shape: installments are reduced to one row per loan before any join, so
@@ -32,12 +32,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructField, StructType
 
 from lendflow.functions.dates import report_date, step_months
-from lendflow.functions.money import DeferralRates, compound, credit_class, deferral_rate
+from lendflow.functions.money import DeferralRates, compound, compound_each, credit_class, deferral_rate, whole_number_range
 from lendflow.operators import dml
 from lendflow.operators.lookups import OK, lookup_one
 from lendflow.sources.tables import Tables
@@ -194,103 +195,78 @@ def rejected(evaluated: DataFrame) -> DataFrame:
     return evaluated.where(~F.col("accepted")).select(*REQUEST_COLUMNS, "etapa", "motivo")
 
 
-def _carry_amounts(accepted: DataFrame) -> DataFrame:
-    """Accepted requests of loans with several, each with V, by a streaming fold in request order.
-
-    Input rows carry nro_solic_credito, __ord (position within the loan),
-    cuotas_post, tasa and V0 among other columns, which pass through unchanged.
-    Rows are clustered by loan and sorted by position; the fold keeps only the
-    current loan's amount between rows and batches, so memory does not grow
-    with the number of requests on a loan. The input already arrives
-    partitioned by loan (from the window that numbered the requests), so the
-    fold adds no shuffle and its output needs no join back to the requests.
-    """
-    schema = StructType(accepted.schema.fields + [StructField("V", LongType())])
+# What the fold finds for a request: the loan's largest amount and the installments added when it is
+# its turn, whether its own amounts fit a bigint, and these amounts where ``compound`` can't give them.
+FOLDED = [StructField("V", LongType()), StructField("offset", IntegerType()), StructField("fits", BooleanType()), StructField("amounts", ArrayType(LongType()))]
 
-    def fold(batches):
-        from fractions import Fraction
 
-        import pandas as pd
+def _fold_requests(accepted: DataFrame) -> DataFrame:
+    """Accepted requests with FOLDED, by walking through each loan's requests in order of receipt time, then id.
 
-        def round_half_up(x):
-            whole, rest = divmod(abs(x.numerator), x.denominator)
-            if 2 * rest >= x.denominator:
-                whole += 1
-            return whole if x >= 0 else -whole
+    Rows are clustered by loan and sorted; only the current loan's amount and
+    count are kept between rows and batches, so memory does not grow with the
+    number of requests on a loan. A request whose amounts do not fit a bigint
+    changes nothing for those after it.
+    """
+    schema = StructType(accepted.schema.fields + FOLDED)
 
-        loan, value = None, None
+    def fold(batches):
+        loan, value, added = None, None, 0
         for batch in batches:
-            out_v = []
-            for row_loan, n, rate, v0 in zip(batch["nro_solic_credito"], batch["cuotas_post"], batch["tasa"], batch["V0"]):
+            found = []
+            for row_loan, n, rate, first in zip(*(batch.column(c).to_pylist() for c in ("nro_solic_credito", "cuotas_post", "tasa", "V0"))):
                 if row_loan != loan:
-                    loan = row_loan
-                    value = None if pd.isna(v0) else int(v0)
-                out_v.append(value)
-                steps = 0 if pd.isna(n) else int(n)
-                if value is not None and steps >= 1:
-                    factor = 1 + Fraction(str(rate))
-                    x = Fraction(value)
-                    best = value
-                    for _ in range(steps):
-                        x *= factor
-                        best = max(best, round_half_up(x))
-                    value = best
-            yield batch.assign(V=pd.array(out_v, dtype="Int64"))
-
-    return accepted.repartition("nro_solic_credito").sortWithinPartitions("nro_solic_credito", "__ord").mapInPandas(fold, schema)
+                    loan, value, added = row_loan, first, 0
+                steps = max(n, 0)
+                grows = value is not None and rate != 0
+                amounts = compound_each(value, str(rate), steps) if grows else []
+                fits = amounts is not None
+                found.append((value, added, fits, amounts if fits and grows else None))
+                if fits:
+                    value, added = max([value, *amounts[-1:]]) if grows else value, added + steps
+            columns = [pa.array(list(c), t) for c, t in zip(zip(*found), (pa.int64(), pa.int32(), pa.bool_(), pa.list_(pa.int64())))]
+            if found:
+                yield pa.RecordBatch.from_arrays([*batch.columns, *columns], schema.names)
+
+    return accepted.repartition("nro_solic_credito").sortWithinPartitions("nro_solic_credito", "recibida_en", "id_solicitud").mapInArrow(fold, schema)
 
 
 def accepted_states(evaluated: DataFrame, sequential: bool) -> DataFrame:
-    """Accepted requests with the loan state each one sees: N, D and V.
+    """Accepted requests with the loan state each one sees (N, D and V) and whether its amounts fit a bigint.
 
     With ``sequential`` False every request sees the loan as stored (callers
     pass one request per loan). Otherwise requests of one loan apply in order
-    of receipt time, then id: N and D advance by the installments added
-    before, and V comes from the fold above.
+    of receipt time, then id.
     """
     accepted = evaluated.where("accepted")
-    if not sequential:
-        return accepted.select("*", F.col("N0").alias("N"), F.col("D0").alias("D"), F.col("V0").alias("V"), F.lit(0).alias("offset"))
-    by_loan = Window.partitionBy("nro_solic_credito").orderBy("recibida_en", "id_solicitud")
-    added = F.greatest(F.col("cuotas_post"), F.lit(0))
-    staged = accepted.select(
-        "*",
-        F.row_number().over(by_loan).cast("bigint").alias("__ord"),
-        F.coalesce(F.sum(added).over(by_loan.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("int").alias("offset"),
-        F.count(F.lit(1)).over(Window.partitionBy("nro_solic_credito")).alias("__requests"),
-    )
-    single = staged.where(F.col("__requests") == 1).withColumn("V", F.col("V0"))
-    several = staged.where(F.col("__requests") > 1)
-    both = single.unionByName(_carry_amounts(several))
+    requests = F.count(F.lit(1)).over(Window.partitionBy("nro_solic_credito")) if sequential else F.lit(1)
+    alone = (F.col("__requests") == 1) & whole_number_range(F.col("V0"), F.col("tasa"), F.col("cuotas_post"))
+    staged = accepted.withColumn("__requests", requests).withColumn("__alone", alone)
+    simple = staged.where("__alone").select("*", F.col("V0").alias("V"), F.lit(0).alias("offset"), F.lit(True).alias("fits"), F.lit(None).cast("array<bigint>").alias("amounts"))
+    both = simple.unionByName(_fold_requests(staged.where("NOT __alone")))
     return both.select(
         "*",
         (F.col("N0") + F.col("offset")).cast("int").alias("N"),
         step_months(F.col("D0"), F.col("offset")).alias("D"),
-    ).drop("__requests")
+    ).drop("__requests", "__alone")
 
 
 def expansion(states: DataFrame) -> DataFrame:
     """New installments of each accepted request: one row per step 1..n (none when n < 1)."""
     n = F.col("cuotas_post")
-    exploded = states.select(
-        "id_solicitud",
-        "nro_solic_credito",
-        "nombre_credito",
-        "N",
-        "D0",
-        "offset",
-        "V",
-        "tasa",
-        F.explode(F.when(n >= 1, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))).alias("paso"),
+    steps = F.transform(F.sequence(F.lit(1), n), lambda i: F.struct(i.alias("paso"), F.get("amounts", i - 1).alias("valor")))
+    exploded = states.where(n >= 1).select(
+        "id_solicitud", "nro_solic_credito", "nombre_credito", "N", "D0", "offset", "V", "tasa", F.explode(F.when(n >= 1, steps)).alias("nueva")
     )
+    paso = F.col("nueva.paso")
     return exploded.select(
         "id_solicitud",
         "nro_solic_credito",
         "nombre_credito",
-        F.col("paso").cast("int").alias("paso"),
-        (F.col("N") + F.col("paso")).cast("int").alias("nro_cuota"),
-        step_months(F.col("D0"), F.col("offset") + F.col("paso")).alias("fecha_venc_cuota"),
-        compound(F.col("V"), F.col("tasa"), F.col("paso")).alias("valor_cuota"),
+        paso.cast("int").alias("paso"),
+        (F.col("N") + paso).cast("int").alias("nro_cuota"),
+        step_months(F.col("D0"), F.col("offset") + paso).alias("fecha_venc_cuota"),
+        F.coalesce("nueva.valor", compound(F.col("V"), F.col("tasa"), paso)).alias("valor_cuota"),
     )
 
 
@@ -320,16 +296,24 @@ def forgiveness_changes(states: DataFrame) -> DataFrame:
 
 @dataclass
 class DeferralResult:
-    """Everything one deferral batch produces, as DataFrames over the same inputs."""
+    """Everything one deferral batch produces, as DataFrames over the same inputs.
+
+    ``grown`` is the installments table with the new rows and without the
+    forgiveness; ``table`` has both.
+    """
 
     evaluated: DataFrame
     states: DataFrame
+    oversized: DataFrame
     new_rows: DataFrame
     forgiven: DataFrame
+    grown: DataFrame
     table: DataFrame
 
     def rejects(self) -> DataFrame:
-        return rejected(self.evaluated)
+        """Requests that changed nothing, with stage and reason."""
+        oversized = self.oversized.select(*REQUEST_COLUMNS, F.lit("amount").alias("etapa"), F.lit("overflow").alias("motivo"))
+        return rejected(self.evaluated).unionByName(oversized)
 
     def ledger(self) -> DataFrame:
         """Ids of every request this batch handled (applied or rejected)."""
@@ -337,15 +321,15 @@ class DeferralResult:
 
     def forgiveness_rows(self) -> DataFrame:
         """Forgiven installments with their new payment values and stored balance and method."""
-        stored = self.table.select("nro_solic_credito", "nro_cuota", "saldo_por_pagar", "cod_forma_pago")
-        return self.forgiven.join(stored, ["nro_solic_credito", "nro_cuota"], "left").select(
+        stored = self.grown.select("nro_solic_credito", "nro_cuota", "saldo_por_pagar", "cod_forma_pago")
+        return stored.join(self.forgiven, ["nro_solic_credito", "nro_cuota"]).select(
             "nro_solic_credito", "nro_cuota", "fecha_pago_cuota", "monto_pagado", "saldo_por_pagar", "cod_forma_pago"
         )
 
     def audit(self) -> DataFrame:
         """One row per forgiven ('forgiven') or added ('created') installment."""
-        due = self.table.select("nro_solic_credito", "nro_cuota", "fecha_venc_cuota", "valor_cuota")
-        forgiven = self.forgiven.join(due, ["nro_solic_credito", "nro_cuota"], "left").select(
+        due = self.grown.select("nro_solic_credito", "nro_cuota", "fecha_venc_cuota", "valor_cuota")
+        forgiven = due.join(self.forgiven, ["nro_solic_credito", "nro_cuota"]).select(
             "id_solicitud",
             "nro_solic_credito",
             "nro_cuota",
@@ -395,6 +379,7 @@ def run_deferral(
     states = accepted_states(evaluated, sequential)
     if materialize:
         states = states.checkpoint(eager=True)
+    oversized, states = states.where("NOT fits"), states.where("fits")
     new_rows = expansion(states)
     base = t.cuota_credito_cliente
     grown = dml.append_rows(base, new_rows.select("nro_solic_credito", "nro_cuota", "fecha_venc_cuota", "valor_cuota"))
@@ -404,7 +389,7 @@ def run_deferral(
         # so the installments table is updated without being shuffled.
         forgiven = F.broadcast(forgiven)
     table = dml.update_by_key(grown, forgiven, ["nro_solic_credito", "nro_cuota"], ["fecha_pago_cuota", "monto_pagado"])
-    return DeferralResult(evaluated=evaluated, states=states, new_rows=new_rows, forgiven=forgiven, table=table)
+    return DeferralResult(evaluated=evaluated, states=states, oversized=oversized, new_rows=new_rows, forgiven=forgiven, grown=grown, table=table)
 
 
 def rejected_requests(t: Tables, rates: DeferralRates = DeferralRates()) -> DataFrame:
