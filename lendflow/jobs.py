@@ -312,8 +312,9 @@ def full_refresh(spark: SparkSession, tables_dir: str, process_date: dt.date = P
 
 
 def employee_credentials(spark: SparkSession, tables_dir: str, process_date: dt.date = P, store_root: str | None = None) -> DataFrame:
-    table, _result, _counts = publish_credentials(spark, tables_dir, process_date, store_root)
-    return table
+    """The credentials published by this run: none if it was refused, though the store keeps its earlier table then."""
+    table, result, _counts = publish_credentials(spark, tables_dir, process_date, store_root)
+    return table if result.published else _empty(spark, schemas.USUARIO_CLAVE)
 
 
 def credentials_report(spark: SparkSession, tables_dir: str, process_date: dt.date = P, store_root: str | None = None) -> DataFrame:
@@ -395,20 +396,19 @@ def publish_deferral(t: Tables, store: VersionedTable, sequential: bool, request
     """Apply a deferral batch to the store's current installments and publish one new version.
 
     The new version holds the changed table, the batch's rejects and audit
-    rows, and the ledger of every request id handled so far; requests already
-    in the ledger are skipped, so a rerun or a restart applies none twice. The
+    rows, and the ids of the requests it handled; requests in the ledger of any
+    version are skipped, so a rerun or a restart applies none twice. The
     installments are never overwritten in place: the new version is written
     beside the one being read.
     """
     current = store.read(MAIN, schema=schemas.CUOTA_CREDITO_CLIENTE)
-    ledger = store.read("ledger", schema=schemas.LEDGER)
+    ledger = store.history("ledger", schemas.LEDGER)
     if current is not None:
         t = t.with_table("cuota_credito_cliente", current)
     result = dfr.run_deferral(t, requests=requests, sequential=sequential, applied=ledger, materialize=True)
     handled = result.ledger().select("id_solicitud", F.lit(True).alias("applied"))
-    new_ledger = handled if ledger is None else ledger.unionByName(handled)
     return store.publish(
-        {MAIN: result.table, "rejects": result.rejects(), "audit": result.audit(), "ledger": new_ledger}
+        {MAIN: result.table, "rejects": result.rejects(), "audit": result.audit(), "ledger": handled}
     )
 
 
@@ -469,8 +469,7 @@ def schedule_extract(spark: SparkSession, tables_dir: str, store_root: str | Non
         store.publish({MAIN: laid_out}, partition_by=["anio", "mes"])
     finally:
         spark.conf.set("spark.sql.files.maxRecordsPerFile", previous)
-    extract = store.read(MAIN)
-    return extract.select(*[F.col(c) for c in dfr.INSTALLMENT_COLUMNS], F.col("anio").cast("int"), F.col("mes").cast("int"))
+    return store.read(MAIN, schema=rows.schema)
 
 
 # --------------------------------------------------------------------------- portfolio and quality
@@ -563,22 +562,22 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def loyalty_request_stream(spark: SparkSession, tables_dir: str, process_date: dt.date = P, store_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Run the loyalty request job over the feed read as a stream until the available input is processed."""
-    base = work_dir(spark, "loyalty-stream")
-    return run_loyalty_stream(spark, tables_dir, store_root or f"{base}/table", checkpoint or f"{base}/checkpoint", process_date)
+    store_root = store_root or work_dir(spark, "loyalty-stream")
+    return run_loyalty_stream(spark, tables_dir, store_root, checkpoint or f"{store_root}/_checkpoint", process_date)
 
 
 def deferral_request_stream(spark: SparkSession, tables_dir: str, store_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Apply the deferral feed read as a stream, in event-time order per loan, then apply the held requests."""
-    base = work_dir(spark, "deferral-stream")
+    store_root = store_root or work_dir(spark, "deferral-stream")
     return run_deferral_stream(
-        spark, tables_dir, store_root or f"{base}/table", checkpoint or f"{base}/checkpoint", params.WATERMARK, buckets=params.STREAM_BUCKETS
+        spark, tables_dir, store_root, checkpoint or f"{store_root}/_checkpoint", params.WATERMARK, buckets=params.STREAM_BUCKETS
     )
 
 
 def request_volume_stream(spark: SparkSession, tables_dir: str, store_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Requests per feed and hour of receipt, counted from both feeds read as streams."""
-    base = work_dir(spark, "volume-stream")
-    table = run_volume_stream(spark, tables_dir, store_root or f"{base}/table", checkpoint or f"{base}/checkpoint", params.WATERMARK)
+    store_root = store_root or work_dir(spark, "volume-stream")
+    table = run_volume_stream(spark, tables_dir, store_root, checkpoint or f"{store_root}/_checkpoint", params.WATERMARK)
     return table.select("feed", "hora", "solicitudes")
 
 

@@ -50,7 +50,7 @@ def orphan_loans(t: Tables) -> DataFrame:
     customers = t.cliente.select("nro_cliente").distinct().withColumn("__c", F.lit(True))
     products = t.credito.select("cod_credito").distinct().withColumn("__p", F.lit(True))
     rows = t.credito_cliente.select("nro_solic_credito", "nro_cliente", "cod_credito")
-    joined = rows.join(customers, "nro_cliente", "left").join(F.broadcast(products), "cod_credito", "left")
+    joined = rows.join(customers, "nro_cliente", "left").join(t.dimension("credito", products), "cod_credito", "left")
     return joined.select(
         "nro_solic_credito",
         "nro_cliente",
@@ -62,11 +62,12 @@ def orphan_loans(t: Tables) -> DataFrame:
 
 def shared_run_customers(t: Tables) -> DataFrame:
     """RUN numbers held by more than one customer, with their ids ascending."""
+    customers = t.cliente.where(F.col("numrun").isNotNull())
+    shared = customers.groupBy("numrun").agg(F.count(F.lit(1)).alias("clientes")).where(F.col("clientes") >= 2)
     return (
-        t.cliente.where(F.col("numrun").isNotNull())
-        .groupBy("numrun")
-        .agg(F.count(F.lit(1)).alias("clientes"), F.sort_array(F.collect_list("nro_cliente")).alias("ids"))
-        .where(F.col("clientes") >= 2)
+        customers.join(shared, "numrun")
+        .groupBy("numrun", "clientes")
+        .agg(F.sort_array(F.collect_list("nro_cliente")).alias("ids"))
     )
 
 
@@ -111,32 +112,26 @@ def run_check_validation(t: Tables) -> DataFrame:
 
 
 def _late_rows(feed: DataFrame, name: str) -> DataFrame:
-    """Rows of one feed stamped earlier than some row before them in arrival (file) order.
+    """Rows of one feed stamped earlier than some row before them in arrival order.
 
-    Arrival order is the position in the feed. The latest stamp seen before
-    each row is the greater of the running maximum within its input split
-    (a window over that split only) and the maximum of all earlier splits (one
-    row per split), so no step gathers the whole feed in one task.
+    Files arrive in order of modification time, then name, and rows in their
+    order within the file. The latest stamp seen before each row is the greater
+    of the running maximum within its block of the file and the maximum of all
+    earlier blocks (one row per block), so no step gathers the whole feed in one
+    task.
     """
-    positioned = feed.select(
-        "id_solicitud",
-        "recibida_en",
-        F.spark_partition_id().alias("__split"),
-        F.monotonically_increasing_id().alias("posicion"),
-    )
-    split_max = positioned.groupBy("__split").agg(F.max("recibida_en").alias("__split_max"))
-    before = split_max.select(
-        "__split",
-        F.max("__split_max").over(Window.orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)).alias("__earlier"),
-    )
-    within = Window.partitionBy("__split").orderBy("posicion").rowsBetween(Window.unboundedPreceding, -1)
-    rows = positioned.select("*", F.max("recibida_en").over(within).alias("__within")).join(
-        F.broadcast(before), "__split", "left"
+    block = ["_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start"]
+    positioned = feed.select("id_solicitud", "recibida_en", F.struct(*block).alias("__block"), F.col("_metadata.row_index").alias("posicion"))
+    before = positioned.groupBy("__block").agg(F.max("recibida_en").alias("__latest")).select(
+        "__block", F.max("__latest").over(Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)).alias("__earlier")
     )
+    within = Window.partitionBy("__block").orderBy("posicion").rowsBetween(Window.unboundedPreceding, -1)
+    rows = positioned.withColumn("__within", F.max("recibida_en").over(within)).join(before, "__block")
     latest_before = F.greatest(F.col("__within"), F.col("__earlier"))
     return rows.select(
         F.lit(name).alias("feed"),
         "id_solicitud",
+        F.element_at(F.split("__block.file_path", "/"), -1).alias("archivo"),
         "posicion",
         "recibida_en",
         latest_before.alias("ultima_previa"),

@@ -33,38 +33,29 @@ def installment_features(t: Tables) -> DataFrame:
     """Every installment with its label (NULL while unpaid) and model features."""
     products = t.dimension("credito", t.credito.select("cod_credito", credit_class(F.col("nombre_credito")).alias("clase")))
     types = t.dimension("tipo_cliente")
+    late = F.when(
+        F.col("fecha_pago_cuota").isNotNull() & F.col("fecha_venc_cuota").isNotNull(),
+        (F.col("fecha_pago_cuota") > F.col("fecha_venc_cuota")).cast("double"),
+    )
+    # Everything known about a loan is gathered on one row before the installments are joined once.
+    per_loan = t.cuota_credito_cliente.groupBy("nro_solic_credito").agg(F.sum(late).alias("__late_l"), F.count(late).alias("__paid_l"))
     loans = (
-        t.credito_cliente.select("nro_solic_credito", "nro_cliente", "cod_credito")
+        per_loan.join(t.credito_cliente.select("nro_solic_credito", "nro_cliente", "cod_credito"), "nro_solic_credito", "left")
         .join(products, "cod_credito", "left")
         .join(t.cliente.select("nro_cliente", "cod_tipo_cliente"), "nro_cliente", "left")
         .join(types, "cod_tipo_cliente", "left")
         .select(
             "nro_solic_credito",
-            "nro_cliente",
+            F.coalesce("nro_cliente", F.lit(-1)).alias("nro_cliente"),
             F.coalesce("clase", F.lit(UNKNOWN)).alias("clase"),
             F.coalesce("nombre_tipo_cliente", F.lit(UNKNOWN)).alias("tipo"),
+            "__late_l",
+            "__paid_l",
         )
     )
-    rows = t.cuota_credito_cliente.join(loans, "nro_solic_credito", "left").select(
-        "nro_solic_credito",
-        "nro_cuota",
-        "fecha_venc_cuota",
-        "valor_cuota",
-        F.coalesce("nro_cliente", F.lit(-1)).alias("nro_cliente"),
-        F.coalesce("clase", F.lit(UNKNOWN)).alias("clase"),
-        F.coalesce("tipo", F.lit(UNKNOWN)).alias("tipo"),
-        F.when(
-            F.col("fecha_pago_cuota").isNotNull() & F.col("fecha_venc_cuota").isNotNull(),
-            (F.col("fecha_pago_cuota") > F.col("fecha_venc_cuota")).cast("double"),
-        ).alias("label"),
-    )
-    per_loan = rows.where(F.col("label").isNotNull()).groupBy("nro_solic_credito").agg(
-        F.sum("label").alias("__late_l"), F.count(F.lit(1)).alias("__paid_l")
-    )
-    per_customer = rows.where(F.col("label").isNotNull()).groupBy("nro_cliente").agg(
-        F.sum("label").alias("__late_c"), F.count(F.lit(1)).alias("__paid_c")
-    )
-    rows = rows.join(per_loan, "nro_solic_credito", "left").join(per_customer, "nro_cliente", "left")
+    per_customer = loans.groupBy("nro_cliente").agg(F.sum("__late_l").alias("__late_c"), F.sum("__paid_l").alias("__paid_c"))
+    known = loans.join(per_customer, "nro_cliente")
+    rows = t.cuota_credito_cliente.withColumn("label", late).join(known, "nro_solic_credito")
     own = F.coalesce(F.col("label"), F.lit(0.0))
     counted = F.col("label").isNotNull().cast("double")
 
@@ -80,6 +71,7 @@ def installment_features(t: Tables) -> DataFrame:
         "clase",
         "tipo",
         "label",
+        F.col("fecha_pago_cuota").isNull().alias("abierta"),
         F.log1p(F.greatest(F.coalesce(F.col("valor_cuota").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("log_valor"),
         F.col("nro_cuota").cast("double").alias("nro_cuota_f"),
         F.coalesce(F.month("fecha_venc_cuota"), F.lit(0)).cast("double").alias("mes_venc"),
@@ -127,7 +119,7 @@ def late_payment_risk(t: Tables) -> DataFrame:
     """Probability that each unpaid installment will be paid late, from a model fitted on paid ones."""
     features = installment_features(t)
     model = fit_risk_model(features)
-    scored = score(model, features.where(F.col("label").isNull()))
+    scored = score(model, features.where("abierta"))
     probability = F.col("prob_tardio")
     return scored.select(
         "nro_solic_credito",

@@ -25,9 +25,12 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` with its declared schema."""
-    schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(base_dir, name))
+    """Read table ``name`` with its declared schema; a column that the files lack is an error, not a column of NULLs."""
+    schema, path = schemas.TABLES[name], table_path(base_dir, name)
+    missing = {c.lower() for c in schema.names} - {c.lower() for c in spark.read.parquet(path).columns}
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    return spark.read.schema(schema).parquet(path)
 
 
 # Catalog tables up to this many rows are broadcast to the tasks that join them.

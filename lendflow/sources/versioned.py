@@ -103,6 +103,11 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(location)
 
+    def history(self, part: str, schema: StructType) -> DataFrame:
+        """The rows of ``part`` in all published versions together, for datasets of which each version holds only its new rows."""
+        folders = [f"{self.root}/{self._folder(v)}/{part}" for v in self.versions() if self._fs.exists(self._folder(v), part)]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
     def publish(self, parts: dict[str, DataFrame], check=None, partition_by: list[str] | None = None) -> PublishResult:
         """Write ``parts`` as the next version and mark it published if ``check`` accepts the counts.
 

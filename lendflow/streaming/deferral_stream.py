@@ -10,7 +10,8 @@ input every held request is applied.
 
 The installments table, the ledger of handled ids, the held requests, the
 rejects and the batch progress are published together as one version per
-micro-batch, so a restart resumes from the last published batch.
+micro-batch, so a restart resumes from the last published batch. A version holds
+only its own new ledger, reject and audit rows; all versions together hold all.
 
 The installments table is stored split into hash buckets of the loan number
 (``bucket`` folders). A micro-batch reads and rewrites only the buckets that
@@ -33,7 +34,7 @@ from lendflow.plans import deferral as dfr
 from lendflow.sources import schemas
 from lendflow.sources.tables import Tables
 from lendflow.sources.versioned import MAIN, VersionedTable
-from lendflow.streaming.feeds import PROGRESS, batch_max_time, last_progress, progress_frame, read_feed_stream, run_available
+from lendflow.streaming.feeds import PROGRESS, Progress, batch_max_time, last_progress, read_feed_stream, run_available
 
 PENDING = "pending"
 LEDGER = "ledger"
@@ -102,7 +103,7 @@ class DeferralStreamState:
     def part(self, name: str, schema) -> DataFrame | None:
         return self.store.read(name, schema=schema)
 
-    def apply(self, ready: DataFrame, held: DataFrame, late: DataFrame, handled: DataFrame, batch_id: int, max_seen) -> None:
+    def apply(self, ready: DataFrame, held: DataFrame, late: DataFrame, handled: DataFrame, progress: Progress) -> None:
         """Apply ``ready`` requests and publish the new state in one version.
 
         Only the buckets holding a requested loan are read and rewritten; the
@@ -124,25 +125,15 @@ class DeferralStreamState:
             new_layout = [(bucket, None) for bucket in range(self.buckets)]
         else:
             new_layout = [(bucket, None if bucket in touched else version) for bucket, version in sorted(layout.items())]
-        ledger = self.part(LEDGER, schemas.REQUEST_IDS)
-        new_ledger = handled if ledger is None else ledger.unionByName(handled)
-        rejects = result.rejects().unionByName(late)
-        old_rejects = self.store.read(REJECTS)
-        if old_rejects is not None:
-            rejects = old_rejects.unionByName(rejects)
-        audit = result.audit()
-        old_audit = self.store.read(AUDIT)
-        if old_audit is not None:
-            audit = old_audit.unionByName(audit)
         self.store.publish(
             {
                 MAIN: rewritten,
                 LAYOUT: self.t.spark.createDataFrame(new_layout, LAYOUT_SCHEMA),
-                LEDGER: new_ledger,
+                LEDGER: handled,
                 PENDING: held,
-                REJECTS: rejects.select(*REJECT_COLUMNS),
-                AUDIT: audit,
-                PROGRESS: progress_frame(self.t.spark, batch_id, max_seen),
+                REJECTS: result.rejects().unionByName(late).select(*REJECT_COLUMNS),
+                AUDIT: result.audit(),
+                PROGRESS: progress.frame(self.t.spark),
             },
             partition_by=[BUCKET],
         )
@@ -151,28 +142,25 @@ class DeferralStreamState:
 def apply_deferral_batch(state: DeferralStreamState, delay: dt.timedelta):
     """A ``foreachBatch`` function applying one micro-batch of deferral requests."""
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        last_batch, max_seen = last_progress(state.store)
-        if batch_id <= last_batch:
+    def apply(batch: DataFrame, batch_id: int, stream: str) -> None:
+        progress = last_progress(state.store)
+        if progress.includes(stream, batch_id):
             return
-        ledger = state.part(LEDGER, schemas.REQUEST_IDS)
         pending = state.part(PENDING, schemas.SOLICITUD_POSTERGACION)
         incoming = batch.select(*dfr.REQUEST_COLUMNS).dropDuplicates(["id_solicitud"])
-        if ledger is not None:
-            incoming = incoming.join(ledger, "id_solicitud", "left_anti")
+        incoming = incoming.join(state.store.history(LEDGER, schemas.REQUEST_IDS), "id_solicitud", "left_anti")
         if pending is not None:
             incoming = incoming.join(pending.select("id_solicitud"), "id_solicitud", "left_anti")
         incoming = incoming.cache()
-        watermark = None if max_seen is None else max_seen - delay
+        watermark = None if progress.latest is None else progress.latest - delay
         if watermark is None:
             late_rows = incoming.where(F.lit(False))
             on_time = incoming
         else:
             late_rows = incoming.where(F.col("recibida_en") < F.lit(watermark))
             on_time = incoming.where(F.col("recibida_en") >= F.lit(watermark))
-        newest = batch_max_time(batch)
-        seen = newest if max_seen is None or (newest is not None and newest > max_seen) else max_seen
-        new_watermark = None if seen is None else seen - delay
+        progress = progress.after(stream, batch_id, batch_max_time(batch))
+        new_watermark = None if progress.latest is None else progress.latest - delay
         held = on_time if pending is None else pending.unionByName(on_time)
         if new_watermark is None:
             ready, still = held.where(F.lit(False)), held
@@ -181,7 +169,7 @@ def apply_deferral_batch(state: DeferralStreamState, delay: dt.timedelta):
             still = held.where(F.col("recibida_en") >= F.lit(new_watermark))
         late = late_rows.select(*dfr.REQUEST_COLUMNS, F.lit("watermark").alias("etapa"), F.lit("late").alias("motivo"))
         handled = ready.select("id_solicitud").unionByName(late_rows.select("id_solicitud"))
-        state.apply(ready, still, late, handled, batch_id, seen)
+        state.apply(ready, still, late, handled, progress)
         incoming.unpersist()
 
     return apply
@@ -192,9 +180,8 @@ def flush_held(state: DeferralStreamState) -> None:
     pending = state.part(PENDING, schemas.SOLICITUD_POSTERGACION)
     if pending is None:
         return
-    last_batch, max_seen = last_progress(state.store)
     empty_late = pending.where(F.lit(False)).select(*dfr.REQUEST_COLUMNS, F.lit("watermark").alias("etapa"), F.lit("late").alias("motivo"))
-    state.apply(pending, pending.where(F.lit(False)), empty_late, pending.select("id_solicitud"), last_batch, max_seen)
+    state.apply(pending, pending.where(F.lit(False)), empty_late, pending.select("id_solicitud"), last_progress(state.store))
 
 
 def run_deferral_stream(

@@ -5,18 +5,23 @@ from its folder with a file-name filter, so new files of the same name
 pattern in that folder are picked up as they land.
 
 Batches are applied with ``foreachBatch`` to a :class:`VersionedTable`. Each
-published version records the id of the last micro-batch it contains; a batch
-whose id is not above that is skipped. Spark replays a batch after a failure
-with the same id, so a restart neither loses nor repeats effects.
+published version records the stream and the id of its last micro-batch; a batch
+of the same stream whose id is not above that is skipped. Spark replays a batch
+after a failure with the same id, so a restart neither loses nor repeats effects.
+A new checkpoint makes a new stream, which reads the feed from its start; the
+tables' ledgers keep it from repeating what an earlier stream did.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from concurrent.futures import Future
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from lendflow.sources import schemas
 from lendflow.sources.tables import table_path
@@ -24,7 +29,7 @@ from lendflow.sources.versioned import VersionedTable
 
 PROGRESS = "progress"
 PROGRESS_SCHEMA = StructType(
-    [StructField("last_batch", LongType()), StructField("max_event_time", TimestampType())]
+    [StructField("last_batch", LongType()), StructField("max_event_time", TimestampType()), StructField("stream", StringType())]
 )
 
 
@@ -39,27 +44,40 @@ def read_feed_stream(spark: SparkSession, tables_dir: str, name: str, files_per_
     return reader.parquet(path)
 
 
-def last_progress(store: VersionedTable) -> tuple[int, object]:
-    """(last applied batch id, latest event time seen) of the store; (-1, None) when empty."""
-    progress = store.read(PROGRESS, schema=PROGRESS_SCHEMA)
-    if progress is None:
-        return -1, None
-    row = progress.first()
-    return (int(row.last_batch), row.max_event_time) if row is not None else (-1, None)
+@dataclass(frozen=True)
+class Progress:
+    """The last micro-batch applied to a store, the stream it belongs to, and the latest receipt time seen."""
 
+    stream: str | None = None
+    batch: int = -1
+    latest: dt.datetime | None = None
 
-def progress_frame(spark: SparkSession, batch_id: int, max_event_time) -> DataFrame:
-    return spark.createDataFrame([(int(batch_id), max_event_time)], PROGRESS_SCHEMA)
+    def includes(self, stream: str, batch_id: int) -> bool:
+        return stream == self.stream and batch_id <= self.batch
+
+    def after(self, stream: str, batch_id: int, newest: dt.datetime | None) -> Progress:
+        return Progress(stream, batch_id, max((x for x in (self.latest, newest) if x is not None), default=None))
+
+    def frame(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame([(self.batch, self.latest, self.stream)], PROGRESS_SCHEMA)
+
+
+def last_progress(store: VersionedTable) -> Progress:
+    stored = store.read(PROGRESS, schema=PROGRESS_SCHEMA)
+    row = None if stored is None else stored.first()
+    return Progress() if row is None else Progress(row.stream, row.last_batch, row.max_event_time)
 
 
 def run_available(stream: DataFrame, apply_batch, checkpoint: str) -> None:
-    """Process everything available now through ``apply_batch`` and stop; progress lives in ``checkpoint``."""
+    """Process everything available now through ``apply_batch(batch, batch id, stream id)`` and stop; progress lives in ``checkpoint``."""
+    stream_id: Future[str] = Future()  # known once the stream has started, and the same after a restart
     query = (
-        stream.writeStream.foreachBatch(apply_batch)
+        stream.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(batch, batch_id, stream_id.result()))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+    stream_id.set_result(query.id)
     query.awaitTermination()
 
 

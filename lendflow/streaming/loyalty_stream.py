@@ -2,7 +2,8 @@
 
 Every micro-batch resolves its new request ids (ids already handled are in a
 ledger kept with the table), computes points for the customers they resolve
-to, upserts them and records the rejects. Points depend only on the customer
+to, upserts them and records the rejects; ledger, rejects and audit rows are added,
+never written again. Points depend only on the customer
 tables and the fixed process date, so the final table does not depend on how
 the feed is cut into batches, on arrival order or on restarts.
 """
@@ -20,41 +21,28 @@ from lendflow.plans import loyalty as loy
 from lendflow.sources import schemas
 from lendflow.sources.tables import Tables
 from lendflow.sources.versioned import MAIN, VersionedTable
-from lendflow.streaming.feeds import PROGRESS, batch_max_time, last_progress, progress_frame, read_feed_stream, run_available
+from lendflow.streaming.feeds import PROGRESS, batch_max_time, last_progress, read_feed_stream, run_available
 
 
 def apply_loyalty_batch(t: Tables, store: VersionedTable, process_date: dt.date, rates: LoyaltyRates = LoyaltyRates()):
     """A ``foreachBatch`` function that applies one micro-batch of loyalty requests to ``store``."""
-    spark = t.spark
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        last_batch, max_seen = last_progress(store)
-        if batch_id <= last_batch:
+    def apply(batch: DataFrame, batch_id: int, stream: str) -> None:
+        progress = last_progress(store)
+        if progress.includes(stream, batch_id):
             return
-        ledger = store.read("ledger", schema=schemas.REQUEST_IDS)
-        fresh = batch.dropDuplicates(["id_solicitud"])
-        if ledger is not None:
-            fresh = fresh.join(ledger, "id_solicitud", "left_anti")
-        fresh = fresh.cache()
+        handled = store.history("ledger", schemas.REQUEST_IDS)
+        fresh = batch.dropDuplicates(["id_solicitud"]).join(handled, "id_solicitud", "left_anti").cache()
         resolved = loy.resolve_customer(t, requests=fresh)
         rows = loy.loyalty_rows(t, process_date, rates, customers=loy.resolved_customers(resolved))
         current = store.read(MAIN, schema=schemas.CLIENTE_TODOSUMA)
         base = t.cliente_todosuma if current is None else current
-        old_rejects = store.read("rejects")
-        rejects = loy.loyalty_rejects(resolved)
-        if old_rejects is not None:
-            rejects = old_rejects.unionByName(rejects)
-        handled = fresh.select("id_solicitud")
-        new_ledger = handled if ledger is None else ledger.unionByName(handled)
-        newest = batch_max_time(batch)
-        seen = newest if max_seen is None or (newest is not None and newest > max_seen) else max_seen
         store.publish(
             {
                 MAIN: dml.upsert_by_key(base, rows, ["nro_cliente"]),
-                "ledger": new_ledger,
-                "rejects": rejects,
+                "ledger": fresh.select("id_solicitud"),
+                "rejects": loy.loyalty_rejects(resolved),
                 "audit": loy.loyalty_audit(rows, process_date).withColumn("batch", F.lit(batch_id)),
-                PROGRESS: progress_frame(spark, batch_id, seen),
+                PROGRESS: progress.after(stream, batch_id, batch_max_time(batch)).frame(t.spark),
             }
         )
         fresh.unpersist()

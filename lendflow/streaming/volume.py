@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from lendflow.sources.versioned import MAIN, VersionedTable
-from lendflow.streaming.feeds import PROGRESS, batch_max_time, last_progress, progress_frame, read_feed_stream, run_available
+from lendflow.streaming.feeds import PROGRESS, batch_max_time, last_progress, read_feed_stream, run_available
 
 FEEDS = {"postergacion": "solicitud_postergacion", "puntos": "solicitud_puntos"}
 
@@ -54,32 +54,27 @@ def hourly(requests: DataFrame) -> DataFrame:
 def merge_counts(spark: SparkSession, store: VersionedTable, delay: dt.timedelta):
     """A ``foreachBatch`` function adding one micro-batch's new requests to the hourly counts."""
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        last_batch, max_seen = last_progress(store)
-        if batch_id <= last_batch:
+    def apply(batch: DataFrame, batch_id: int, stream: str) -> None:
+        progress = last_progress(store)
+        if progress.includes(stream, batch_id):
             return
-        seen_ids = store.read("ledger", schema=SEEN_SCHEMA)
-        fresh = batch.dropDuplicates(["feed", "id_solicitud"])
-        if seen_ids is not None:
-            fresh = fresh.join(seen_ids, ["feed", "id_solicitud"], "left_anti")
-        fresh = fresh.cache()
+        counted = store.history("ledger", SEEN_SCHEMA)
+        fresh = batch.dropDuplicates(["feed", "id_solicitud"]).join(counted, ["feed", "id_solicitud"], "left_anti").cache()
         counts = hourly(fresh)
         current = store.read(MAIN, schema=VOLUME_SCHEMA)
         if current is not None:
             counts = current.select("feed", "hora", "solicitudes").unionByName(counts)
         merged = counts.groupBy("feed", "hora").agg(F.sum("solicitudes").cast("bigint").alias("solicitudes"))
-        newest = batch_max_time(batch)
-        latest = newest if max_seen is None or (newest is not None and newest > max_seen) else max_seen
-        if latest is None:
+        progress = progress.after(stream, batch_id, batch_max_time(batch))
+        if progress.latest is None:
             final = F.lit(False)
         else:
-            final = (F.col("hora") + F.expr("INTERVAL 1 HOUR")) <= F.lit(latest - delay)
-        ids = fresh.select("feed", "id_solicitud")
+            final = (F.col("hora") + F.expr("INTERVAL 1 HOUR")) <= F.lit(progress.latest - delay)
         store.publish(
             {
                 MAIN: merged.withColumn("final", final),
-                "ledger": ids if seen_ids is None else seen_ids.unionByName(ids),
-                PROGRESS: progress_frame(spark, batch_id, latest),
+                "ledger": fresh.select("feed", "id_solicitud"),
+                PROGRESS: progress.frame(spark),
             }
         )
         fresh.unpersist()

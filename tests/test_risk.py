@@ -14,33 +14,24 @@ from lendflow.sources import schemas
 from lendflow.sources.tables import Tables
 
 
-def test_risk_model_is_calibrated_on_held_out_installments(spark):
-    """Held-out check: predicted lateness matches the observed rate, and log-loss is no worse than the base rate."""
+def test_risk_finds_late_payers_among_hidden_payments(spark):
+    """A fifth of the payments of repayment plans are hidden before anything is learned, then compared with their scores."""
     t = Tables(spark, table_folder("sf0.01"))
-    labelled = risk.installment_features(t).where(F.col("label").isNotNull())
-    bucket = F.pmod(F.xxhash64("nro_solic_credito", "nro_cuota"), F.lit(5))
-    train, held_out = labelled.where(bucket != 0), labelled.where(bucket == 0)
-    model = risk.fit_risk_model(train)
-    base = train.agg(F.avg("label")).first()[0]
-    p = F.least(F.greatest(F.col("prob_tardio"), F.lit(1e-9)), F.lit(1 - 1e-9))
-    loss = -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
-    base_loss = -(F.col("label") * F.log(F.lit(base)) + (1 - F.col("label")) * F.log(F.lit(1 - base)))
-    scored = risk.score(model, held_out)
-    row = scored.agg(
-        F.avg(p).alias("predicted"), F.avg("label").alias("observed"), F.avg(loss).alias("loss"), F.avg(base_loss).alias("base")
-    ).first()
-    assert abs(row.predicted - row.observed) < 0.03
-    assert row.loss <= row.base + 0.01
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="prob_tardio", metricName="areaUnderROC").evaluate(scored)
-    assert auc >= 0.45
+    plans = spark.read.parquet(f"{t.base_dir}/cuota_convenio.parquet").where("fecha_pago_cuota IS NOT NULL AND fecha_venc_cuota IS NOT NULL")
+    hidden = F.pmod(F.xxhash64("id_cuota"), F.lit(5)) == 0
+    known = plans.withColumn("fecha_pago_cuota", F.when(~hidden, F.col("fecha_pago_cuota")))
+    scored = risk.late_payment_risk(t.with_table("cuota_credito_cliente", known))
+    truth = plans.where(hidden).select("nro_solic_credito", "nro_cuota", (F.col("fecha_pago_cuota") > F.col("fecha_venc_cuota")).cast("double").alias("label"))
+    judged = scored.join(truth, ["nro_solic_credito", "nro_cuota"]).select("label", "prob_tardio").cache()
+    predicted, observed = judged.agg(F.avg("prob_tardio"), F.avg("label")).first()
+    assert abs(predicted - observed) < 0.03
+    assert BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="prob_tardio", metricName="areaUnderROC").evaluate(judged) > 0.6
 
 
 def test_risk_scores_every_unpaid_installment_once(spark):
     t = Tables(spark, table_folder("sf0.001"))
     scored = risk.late_payment_risk(t)
-    unpaid = t.cuota_credito_cliente.where(
-        F.col("fecha_pago_cuota").isNull() | F.col("fecha_venc_cuota").isNull()
-    ).count()
+    unpaid = t.cuota_credito_cliente.where("fecha_pago_cuota IS NULL").count()
     assert scored.count() == unpaid
     assert scored.select("nro_solic_credito", "nro_cuota").distinct().count() == unpaid
     assert scored.where((F.col("prob_tardio") < 0) | (F.col("prob_tardio") > 1)).count() == 0

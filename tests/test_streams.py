@@ -17,6 +17,9 @@ from lendflow.streaming.loyalty_stream import run_loyalty_stream
 from lendflow.streaming.volume import run_volume_stream
 
 
+REJECTED = "id_solicitud bigint, motivo string"
+
+
 def _split_feed(src_dir: str, dst_dir: str, feed: str, parts: int, keep: int | None = None) -> None:
     """Copy the tables, with ``feed`` cut into ``parts`` files in file order (only the first ``keep`` written)."""
     os.makedirs(dst_dir, exist_ok=True)
@@ -58,7 +61,7 @@ def test_deferral_stream_equals_sequential_batch(spark, source, tmp_path):
     run_deferral_stream(spark, feed_dir, store, ckpt, files_per_trigger=1, end_of_input=False)
     _split_feed(source, feed_dir, "solicitud_postergacion", parts=3)
     streamed = run_deferral_stream(spark, feed_dir, store, ckpt, files_per_trigger=1)
-    late = VersionedTable(spark, store).read("rejects").where("motivo = 'late'").select("id_solicitud")
+    late = VersionedTable(spark, store).history("rejects", REJECTED).where("motivo = 'late'").select("id_solicitud")
     requests = spark.read.schema(TABLES["solicitud_postergacion"]).parquet(os.path.join(source, "solicitud_postergacion.parquet"))
     kept = requests.join(late, "id_solicitud", "left_anti")
     from lendflow.plans import deferral as dfr
@@ -104,3 +107,33 @@ def test_volume_stream_counts_each_request_once(spark, source, tmp_path):
         for r in frame.groupBy(F.date_trunc("hour", "recibida_en").alias("h")).count().collect():
             want[(feed, r.h)] = r["count"]
     assert got == want
+
+
+@pytest.mark.parametrize(
+    "feed,stream,batch",
+    [
+        ("solicitud_puntos", jobs.loyalty_request_stream, jobs.loyalty_points_requests),
+        ("solicitud_puntos", jobs.request_volume_stream, jobs.request_volume_stream),
+        ("solicitud_postergacion", jobs.request_volume_stream, jobs.request_volume_stream),
+    ],
+)
+@pytest.mark.parametrize("fresh_checkpoint", [False, True])
+def test_second_run_on_a_kept_store_handles_new_files(spark, sf001, tmp_path, feed, stream, batch, fresh_checkpoint):
+    feed_dir, store = str(tmp_path / "tables"), str(tmp_path / "store")
+    _split_feed(sf001, feed_dir, feed, parts=2, keep=1)
+    stream(spark, feed_dir, store_root=store)
+    _split_feed(sf001, feed_dir, feed, parts=2)
+    again = stream(spark, feed_dir, store_root=store, checkpoint=str(tmp_path / "other") if fresh_checkpoint else None)
+    assert normalized(spark_rows(again)) == normalized(spark_rows(batch(spark, sf001)))
+
+
+@pytest.mark.parametrize("fresh_checkpoint", [False, True])
+def test_deferral_stream_applies_requests_of_a_second_run(spark, sf001, tmp_path, fresh_checkpoint):
+    feed_dir, store = str(tmp_path / "tables"), str(tmp_path / "store")
+    _split_feed(sf001, feed_dir, "solicitud_postergacion", parts=2, keep=1)
+    jobs.deferral_request_stream(spark, feed_dir, store_root=store)
+    _split_feed(sf001, feed_dir, "solicitud_postergacion", parts=2)
+    jobs.deferral_request_stream(spark, feed_dir, store_root=store, checkpoint=str(tmp_path / "other") if fresh_checkpoint else None)
+    handled = [r.id_solicitud for r in VersionedTable(spark, store).history("ledger", "id_solicitud bigint").collect()]
+    requests = pq.read_table(os.path.join(sf001, "solicitud_postergacion.parquet"), columns=["id_solicitud"])
+    assert sorted(handled) == sorted(set(requests["id_solicitud"].to_pylist()))
