@@ -14,7 +14,7 @@ PROCESS_DATE = dt.date(2026, 1, 31)
 
 # Loans listed by the installment schedule report (three small loans; the
 # report and the key fetch accept any ids).
-REPORT_LOANS = (5000000003, 5000000004, 5000000002)
+REPORT_LOANS = (5000000003, 5000000004, 5000000006)
 
 # Installment fetched by key.
 FETCH_LOAN = 5000000003

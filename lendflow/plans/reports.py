@@ -87,7 +87,7 @@ SCHEDULE_REPORT_SQL = """
 SELECT nro_solic_credito AS NRO_SOLIC_CREDITO, nro_cuota AS NRO_CUOTA, strftime(fecha_venc_cuota, '%d/%m/%Y') AS FECHA_VENC_CUOTA,
        valor_cuota AS VALOR_CUOTA, fecha_pago_cuota AS FECHA_PAGO_CUOTA, monto_pagado AS MONTO_PAGADO,
        saldo_por_pagar AS SALDO_POR_PAGAR, cod_forma_pago AS COD_FORMA_PAGO
-FROM cuota_credito_cliente WHERE nro_solic_credito IN (5000000003, 5000000004, 5000000002)
+FROM cuota_credito_cliente WHERE nro_solic_credito IN (5000000003, 5000000004, 5000000006)
 ORDER BY 1, 2
 """
 
