@@ -11,8 +11,10 @@ of such windows.
 Training: a word marks toxic text if it, or a beginning of it, stands in far
 more different surroundings in toxic documents than chance allows. Counting
 surroundings instead of documents keeps copies of one text from making all of
-its words suspicious. Thresholds and the number of windows needed are
-calibrated on training documents that the dictionaries haven't seen.
+its words suspicious. Thresholds and the number of windows needed, which grows
+with a document's length, are calibrated together on training documents that the
+dictionaries haven't seen: those that judge the most documents right are taken,
+so several windows can tell what a single one leaves open.
 
 Null texts, empty ones and those without letters score 0. So do all texts if
 the labels hold no toxic or no ordinary document.
@@ -45,8 +47,11 @@ SCORED = {"score": "double", "predicted": "int"}
 # A score from here on means toxic.
 TOXIC = 0.7
 
-# Share of the ordinary calibration documents that may hold a counted window of one length.
-FALSE_SHARE = 0.001
+# Calibration tries these shares of ordinary documents that may hold a counted window of one length,
+# numbers of windows needed, and numbers of words for which a document needs one more.
+FALSE_SHARES = 0.001, 0.003, 0.01, 0.03, 0.1
+NEEDED = range(1, 9)
+SPACINGS = 1_000, 500, 250, 120
 
 # Bytes at the beginning of a word that can mark it.
 _STEM = 4
@@ -94,32 +99,31 @@ def windows(ordinary: bytes, toxic: bytes) -> Windows:
 
 
 class ToxicityModel:
-    """The dictionaries' contents, a threshold for each window length, and how many windows make a document toxic."""
+    """The dictionaries' contents, a threshold for each window length, and how many windows make a document of some length toxic."""
 
     def __init__(self, toxic: list[str], ordinary: list[str]) -> None:
         cut_toxic, cut_ordinary = (max(1, len(x) * 3 // 4) for x in (toxic, ordinary))
         common, marks = _vocabulary(toxic[:cut_toxic], ordinary[:cut_ordinary])
         self.dictionaries = b" ".join(reversed(common)), b" ".join(reversed(marks))
-        self.thresholds: dict[int, int] = {}
-        self.needed = 1
-        unseen = [_split(texts[cut:] or texts) for texts, cut in ((toxic, cut_toxic), (ordinary, cut_ordinary))]
-        self._calibrate(unseen[1])
-        missed, false = (self.hits(words) for words in unseen)
-        self.needed = min(range(1, 6), key=lambda n: (missed < n).sum() + (false >= n).sum())
-
-    def _calibrate(self, ordinary: Words) -> None:
-        """For each window length the least saving that hardly any ordinary document reaches."""
+        self._calibrate(*(_split(texts[cut:] or texts) for texts, cut in ((toxic, cut_toxic), (ordinary, cut_ordinary))))
+
+    def _calibrate(self, toxic: Words, ordinary: Words) -> None:
+        """Take the thresholds, number needed and spacing that judge the fewest documents wrong; the strictest thresholds among equals."""
         distinct, which = ordinary.distinct()
         measured = np.array([windows(*self.dictionaries)(w) for w in distinct], np.int64).reshape(-1, 2)
         row = np.repeat(np.arange(len(ordinary.first) - 1), np.diff(ordinary.first))
         saved = measured[which, 1] > 0
         seen = Counter((length, gain) for _, length, gain in np.unique(np.column_stack([row, measured[which]])[saved], axis=0).tolist())
-        for length in {n for n, _ in seen}:
-            least, false = max((gain for n, gain in seen if n == length), default=1) + 1, 0
-            while least > 2 and false + seen[length, least - 1] <= FALSE_SHARE * (len(ordinary.first) - 1):
-                least -= 1
-                false += seen[length, least]
-            self.thresholds[length] = least
+        fewest = np.inf
+        for share in FALSE_SHARES:
+            thresholds = self.thresholds = _thresholds(seen, share * (len(ordinary.first) - 1))
+            found, false = self.hits(toxic), self.hits(ordinary)
+            for spacing in SPACINGS:
+                for needed in NEEDED:
+                    wrong = (found < _needed(toxic, needed, spacing)).sum() + (false >= _needed(ordinary, needed, spacing)).sum()
+                    if wrong < fewest:
+                        fewest, best = wrong, (thresholds, needed, spacing)
+        self.thresholds, self.needed, self.spacing = best
 
     def counts(self, word: bytes) -> bool:
         length, saved = windows(*self.dictionaries)(word)
@@ -133,9 +137,27 @@ class ToxicityModel:
         counted = np.fromiter(map(self.counts, distinct), bool, len(distinct))[which]
         return np.diff(np.concatenate([[0], np.cumsum(counted)])[words.first])
 
-    def score(self, hits: np.ndarray) -> np.ndarray:
-        """0 without a counted window, ``TOXIC`` at the number needed, and towards 1 beyond."""
-        return 7 * hits / (7 * hits + 3 * self.needed)
+    def score(self, words: Words) -> np.ndarray:
+        """For each text 0 without a counted window, ``TOXIC`` at the number needed, and towards 1 beyond."""
+        hits = self.hits(words)
+        return 7 * hits / (7 * hits + 3 * _needed(words, self.needed, self.spacing))
+
+
+def _thresholds(seen: Counter[tuple[int, int]], allowed: float) -> dict[int, int]:
+    """For each window length the least saving that at most ``allowed`` documents reach; ``seen`` counts them by length and saving."""
+    thresholds = {}
+    for length in {n for n, _ in seen}:
+        least, false = max(gain for n, gain in seen if n == length) + 1, 0
+        while least > 2 and false + seen[length, least - 1] <= allowed:
+            least -= 1
+            false += seen[length, least]
+        thresholds[length] = least
+    return thresholds
+
+
+def _needed(words: Words, least: int, spacing: int) -> np.ndarray:
+    """The number of counted windows that make each text toxic: ``least``, and one more for every ``spacing`` words."""
+    return least + np.diff(words.first) // spacing
 
 
 def _split(texts: list[str] | pa.Array) -> Words:
@@ -201,7 +223,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            score = model.score(model.hits(_split(batch["text"]))) if model else np.zeros(len(batch))
+            score = model.score(_split(batch["text"])) if model else np.zeros(len(batch))
             yield rebuilt(batch, schema, {"score": pa.array(score), "predicted": pa.array((score >= TOXIC).astype(np.int32))})
 
     return docs.mapInArrow(step, schema)

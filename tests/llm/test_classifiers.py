@@ -1,9 +1,11 @@
 """Language and toxicity on invented words: held-out accuracy and odd rows."""
 
+import pyarrow as pa
 import pytest
 
 from lendflow.llm.language_id import identify_languages, learn_languages
-from lendflow.llm.toxicity import learn_toxicity, score_toxicity
+from lendflow.llm.toxicity import TOXIC, ToxicityModel, learn_toxicity, score_toxicity
+from lendflow.llm.words import ALPHANUMERIC, split_words
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "re", "lu"], "bb": ["sch", "ung", "ein", "ber", "ög"], "cc": ["ção", "nha", "lho", "per", "ou"]}
 
@@ -49,3 +51,14 @@ def test_toxicity(spark, rng, insults):
     assert all(r.predicted == (r.score >= 0.7) and 0 <= r.score <= 1 for r in got) and [r.score for r in got[-3:]] == [0, 0, 0]
     assert learn([("a", 0)]) is None
     assert score_toxicity(spark.createDataFrame(held_out[:3], "text string, toxic int"), None).first().predicted == 0
+
+
+def test_toxicity_from_repeated_weak_signs(rng, insults):
+    # Made-up texts: the toxic ones hold four words that begin like an insult, one ordinary text in thirty holds a single one.
+    def make(n, signs):
+        return [text(rng, "aa", extra=[rng.choice(insults) + rng.choice(["ka", "to", "mi"]) * rng.randint(1, 3) for _ in range(signs(i))]) for i in range(n)]
+
+    toxic, ordinary = (lambda i: 4), (lambda i: i % 30 == 0)
+    model = ToxicityModel(make(200, toxic), make(900, ordinary))
+    found, false = (model.score(split_words(pa.array(make(300, signs)), ALPHANUMERIC, lower=True)) >= TOXIC for signs in (toxic, ordinary))
+    assert found.sum() >= 290 and false.sum() <= 3
