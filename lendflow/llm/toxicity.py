@@ -72,8 +72,9 @@ class Windows:
     @staticmethod
     def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        whole = max(12, len(content).bit_length() + 1)  # smaller tables leave out all but the dictionary's end
         settings = zstandard.ZstdCompressionParameters(
-            window_log=18, hash_log=12, chain_log=12, search_log=4, min_match=3, target_length=16, strategy=zstandard.STRATEGY_BTOPT,
+            window_log=max(18, whole), hash_log=whole, chain_log=whole, search_log=7, min_match=3, target_length=16, strategy=zstandard.STRATEGY_BTOPT,
             write_content_size=False, write_checksum=False, write_dict_id=False, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         )
         dictionary.precompute_compress(compression_params=settings)
@@ -182,7 +183,7 @@ def _surroundings(texts: list[str]) -> tuple[dict[bytes, int], dict[bytes, int]]
 
 
 def _vocabulary(toxic: list[str], ordinary: list[str]) -> tuple[list[bytes], list[bytes]]:
-    """Common words of ordinary text, and the words that mark toxic text; the most frequent come first."""
+    """Common words of ordinary text, and the words that mark toxic text, which a stray use in ordinary text doesn't make common; the most frequent come first."""
     common, usual = _surroundings(ordinary)
     _, suspect = _surroundings(toxic)
     stems: dict[bytes, list[int]] = defaultdict(lambda: [0, 0])
@@ -197,8 +198,12 @@ def _vocabulary(toxic: list[str], ordinary: list[str]) -> tuple[list[bytes], lis
         return a * log(share / chance) + (b * log((1 - share) / (1 - chance)) if b else 0) if share > max(chance, 0.8) else 0
 
     marking = {stem for stem, (a, b) in stems.items() if a and surprise(a, b) > log(len(stems)) + 3}
-    marks = [w for w, n in suspect.items() if n > 4 * usual.get(w, 0) and any(w[:k] in marking for k in range(min(_STEM, len(w)), min(len(w), 32) + 1))]
-    return sorted(common, key=lambda w: (-common[w], w))[:ORDINARY], sorted(marks, key=lambda w: (-suspect[w], w))[:MARKS]
+
+    def marked(word: bytes) -> bool:
+        return any(word[:size] in marking for size in range(min(_STEM, len(word)), min(len(word), 32) + 1))
+
+    marks = {w for w, n in suspect.items() if n > 4 * usual.get(w, 0) and marked(w)}
+    return sorted(common.keys() - marks, key=lambda w: (-common[w], w))[:ORDINARY], sorted(marks, key=lambda w: (-suspect[w], w))[:MARKS]
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:

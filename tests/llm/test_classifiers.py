@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from lendflow.llm.language_id import identify_languages, learn_languages
-from lendflow.llm.toxicity import TOXIC, ToxicityModel, learn_toxicity, score_toxicity
+from lendflow.llm.toxicity import TOXIC, ToxicityModel, Windows, learn_toxicity, score_toxicity
 from lendflow.llm.words import ALPHANUMERIC, split_words
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "re", "lu"], "bb": ["sch", "ung", "ein", "ber", "ög"], "cc": ["ção", "nha", "lho", "per", "ou"]}
@@ -62,3 +62,11 @@ def test_toxicity_from_repeated_weak_signs(rng, insults):
     model = ToxicityModel(make(200, toxic), make(900, ordinary))
     found, false = (model.score(split_words(pa.array(make(300, signs)), ALPHANUMERIC, lower=True)) >= TOXIC for signs in (toxic, ordinary))
     assert found.sum() >= 290 and false.sum() <= 3
+
+
+def test_all_of_a_large_dictionary_is_searched(rng):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = list({"".join(rng.choices(letters, k=9)).encode(): None for _ in range(10_000)})
+    windows = Windows(b" ".join(words[:6_000]), b" ".join(words[6_000:]))
+    assert min(windows(w)[1] for w in words[6_000:]) >= 3
+    assert max(windows(w)[0] for w in words[:6_000]) < min(windows(w)[0] for w in words[6_000:])
