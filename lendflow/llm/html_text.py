@@ -3,12 +3,13 @@
 The pages of a host share a template. Their trees are folded (children of one
 label become one node) and aligned by simple tree matching into one outline
 for each host, which tells what is constant and where text varies. The host's
-content is the smallest part of the outline that holds nearly all varying text
+content is the smallest part of the outline that holds all varying text
 outside menus, headers, footers, sidebars, notices, adverts, forms and
 comments, which their tags and names give away. A page's text is what aligns
 with that part, without such elements and without blocks that repeat word for
 word on a host's otherwise different pages. An article or main element keeps
-such blocks, as a host's pages can be near copies of one text.
+such blocks, and so does a host on which hardly any text varies, as its pages
+can be near copies of one text.
 
 Outlines are built where the pages are, one for each host and task, and merged
 in two steps, so a host with a third of all pages is no heavier than others.
@@ -44,12 +45,13 @@ BOILERPLATE_NAMES = re.compile(
 # Pages with different content that must repeat a text before it counts as template.
 REPEATED = 5
 
-# The content keeps at least this share of the varying text when it is narrowed down to one part.
-SHARE = 0.95
+# Pages of a host are near copies if less than this share of their text varies.
+VARYING = 0.05
 
 # Shapes of one host that a task holds before it merges them.
 _SHAPES = 32
 
+_SEMANTIC = frozenset(("article", "main"))
 _BODY = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl li table tr pre blockquote figure".split()) | INLINE
 
 
@@ -62,46 +64,48 @@ def _digest(text: str) -> int:
     return crc32(text.encode("utf-8", "replace")) + 1
 
 
-def _weight(node: Outline) -> int:
-    """Length of the text below a node outside boilerplate."""
-    return 0 if is_boilerplate(node.label) else node.size + sum(map(_weight, node.children))
+def _tag(node: Outline) -> str:
+    return node.label.split(" ")[0]
+
+
+def _own(node: Outline, repeated: bool) -> int:
+    """Length of a node's own text; 0 for one that repeats on the host's pages, unless ``repeated``."""
+    return node.size if repeated or node.text is None or node.pages < REPEATED else 0
+
+
+def _weight(node: Outline, repeated: bool = True) -> int:
+    """Length of the text below a node outside boilerplate; texts that repeat count only if ``repeated``, or in an article or main element."""
+    if is_boilerplate(node.label):
+        return 0
+    repeated = repeated or _tag(node) in _SEMANTIC
+    return _own(node, repeated) + sum(_weight(c, repeated) for c in node.children)
 
 
 def content_places(outline: Outline) -> tuple[list[int], set[int]]:
     """The node that holds the content, as the path of child numbers to it, and the ``id`` of each node to leave out."""
     node, path = outline, []
-    while True:
-        weights = [_weight(c) for c in node.children]
-        total = sum(weights) + node.size
-        best = max(range(len(weights)), key=weights.__getitem__, default=None)
-        if best is None or not total or node.label.split(" ")[0] in ("article", "main"):
+    copies = _weight(outline, False) < VARYING * _weight(outline)
+    while _tag(node) not in _SEMANTIC and not _own(node, copies):
+        holders = [i for i, c in enumerate(node.children) if _weight(c, copies)]
+        if len(holders) != 1 or _tag(node.children[holders[0]]) in _BODY:
             break
-        child = node.children[best]
-        if child.label.split(" ")[0] in _BODY or weights[best] < SHARE * total:
-            semantic = [i for i, c in enumerate(node.children) if c.label.split(" ")[0] in ("article", "main") and weights[i] > 0]
-            if not semantic:
-                break
-            best = max(semantic, key=weights.__getitem__)
-        path.append(best)
-        node = node.children[best]
+        path += holders
+        node = node.children[holders[0]]
     dropped: set[int] = set()
 
-    def mark(x: Outline, varies: bool) -> None:
+    def mark(x: Outline, repeated: bool) -> None:
+        repeated = repeated or _tag(x) in _SEMANTIC
         for child in x.children:
-            constant = child.size and not child.children and child.text is not None and child.pages >= REPEATED
-            if is_boilerplate(child.label) or (varies and constant and child.label.split(" ")[0] not in INLINE):
+            template = not repeated and _tag(child) not in INLINE and _weight(child) and not _weight(child, False)
+            if is_boilerplate(child.label) or template:
                 dropped.add(id(child))
             else:
-                mark(child, varies)
+                mark(child, repeated)
 
-    mark(node, _varies(node) and node.label.split(" ")[0] not in ("article", "main"))
+    mark(node, copies)
     return path, dropped
 
 
-def _varies(node: Outline) -> bool:
-    return (node.size > 0 and node.text is None) or any(map(_varies, node.children))
-
-
 def _packed(node: Outline) -> list:
     return [node.label, node.pages, node.size, node.text, [_packed(c) for c in node.children]]
 

@@ -27,6 +27,22 @@ def test_main_text(spark):
     assert extract_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_short_texts_beside_the_longest_one_are_kept(spark):
+    lead = lambda i: f"Lead {i}" if i % 2 else ""
+    post = lambda i: (
+        f"<div class=top>Welcome to <a href=/>our site</a></div><div class=page><div class=post><h1>Title {i}</h1><div class=lead>{lead(i)}</div>"
+        f"<div class=entry><p>{f'Long text {i} ' * 40}</p></div><div class=legal><p>All rights <b>reserved</b></p></div></div></div><div class=sidebar>Side {i}</div>"
+    )
+    # On one page of this host most text stands beside what is longest on the others.
+    odd = "<div class=page><div class=post><h1>Title 99</h1><div class=lead>Nearly everything is here</div><div class=entry><p>Short</p></div></div></div>"
+    copy = lambda i: f"<div class=story><p>{'One text for all pages ' * 30}</p></div><div class=date>{i}</div>"
+    rows = [(i, f"http://a.example/{i}", post(i), None) for i in range(12)] + [(99, "http://a.example/99", odd, None)] + [(100 + i, f"http://b.example/{i}", copy(i), None) for i in range(12)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, PAGES).repartition(4)).collect()}
+    assert [got[i].split() for i in range(12)] == [f"Title {i} {lead(i)} {f'Long text {i} ' * 40}".split() for i in range(12)]
+    assert got[99] == "Title 99 Nearly everything is here Short"
+    assert all(got[100 + i].startswith("One text for all pages") for i in range(12))
+
+
 def test_url_rules(spark, rng, monkeypatch):
     monkeypatch.setattr(url_filter, "BLOCK_RULES", 7)
     hosts = [".".join(rng.choice(["a", "b", "com", "net"]) for _ in range(rng.randint(1, 4))) for _ in range(30)]
