@@ -18,6 +18,9 @@ linear in the corpus, passages meet only the automaton that can match them:
 3. Anchors met once are dropped. Equal passages are merged into one with a
    count. Where an anchor has several different passages, its shard's automaton
    is built from them and each is streamed through it.
+4. An anchor with more than ``CROWDED`` different passages gets no automaton,
+   which would grow with the corpus. Its windows are filed one by one under the
+   hash of all their words and counted.
 
 Null and empty texts have no words and stay as they are. Repeated rows are
 repeats of each other. An empty table gives an empty table.
@@ -42,14 +45,17 @@ PHRASE = 16
 # A phrase is common from this share of all phrases on, so there are at most 20,000 common ones.
 COMMON_SHARE = 1 / 20_000
 
+# Different passages in one automaton at most; each has fewer than two windows' words.
+CROWDED = 1_000
+
 _PLACE = np.uint64(2**30 - 1)
 
 
 def common_phrases(docs: DataFrame, phrase: int = PHRASE) -> np.ndarray:
     """Sorted hashes of the phrases that make up ``COMMON_SHARE`` of the corpus or more.
 
-    A phrase with that share of the whole has it in some slice too, so counting
-    only each slice's common phrases finds every one of them.
+    Only each slice's common phrases are counted, so one just above that share
+    can be missed. It then serves as an anchor, if a crowded one.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,6 +98,16 @@ def passages(words: Words, common: np.ndarray, window: int, phrase: int) -> tupl
     return phrases[anchor[head]].view(np.int64), covered.view(np.int64), row[head], at[head] - words.first[row[head]], size
 
 
+def single_windows(words: Words, common: np.ndarray, anchors: np.ndarray, window: int, phrase: int) -> tuple[np.ndarray, ...]:
+    """Each window filed under one of ``anchors``: hash of its words, row, first word in its row."""
+    anchor, _, row, start, size = passages(words, common, window, phrase)
+    chosen = np.isin(anchor, anchors)
+    row, start, size = row[chosen], start[chosen], size[chosen]
+    start = np.repeat(start, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    row = np.repeat(row, size)
+    return mix(rolling(words.hashes(), window)[words.first[row] + start]).view(np.int64), row, start
+
+
 def repeated_in_shard(shard: list[tuple[bytes, int]], window: int) -> list[list[int]]:
     """For each passage (text, copies) the word ranges, as from, to, from, to..., that lie in windows met twice or more."""
     automaton = SuffixAutomaton()
@@ -124,6 +140,11 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE)
             anchor, covered, row, start, size = passages(split_words(batch["text"], NON_SPACE), common, window, phrase)
             yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(covered), batch["row"].take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32))], ["anchor", "passage", "row", "start", "windows"])
 
+    def cut_singly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            passage, row, start = single_windows(split_words(batch["text"], NON_SPACE), common, crowded, window, phrase)
+            yield pa.RecordBatch.from_arrays([pa.array(passage), batch["row"].take(pa.array(row)), pa.array(start.astype(np.int32))], ["passage", "row", "start"])
+
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch["text"], NON_SPACE)
@@ -162,13 +183,22 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE)
     found = stored(runs.join(known, "anchor", "left_semi"), "passages")
     distinct = found.groupBy("anchor", "passage").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "windows")).alias("where"))
     distinct = stored(distinct, "distinct-passages")
-    several = distinct.groupBy("anchor").count().where("count > 1").select("anchor")
+    several = stored(distinct.groupBy("anchor").count().where("count > 1"), "shared-anchors")
+    crowds = several.where(F.col("count") > CROWDED).select("anchor")
+    crowded = np.array([r[0] for r in crowds.collect()], np.int64)
+    several = several.where(F.col("count") <= CROWDED).select("anchor")
     wanted = distinct.join(several, "anchor", "left_semi").select("where.row", F.struct("anchor", "passage", "copies", "where.start", "where.windows").alias("x")).groupBy("row").agg(F.collect_list("x").alias("wanted"))
     shards = docs.select("row", "text").join(wanted, "row")
     merged = shards.mapInArrow(texts, "anchor long, passage long, copies long, words binary").groupBy("anchor", "passage").agg(F.max("copies").alias("copies"), F.max("words").alias("words"))
     verdicts = merged.repartition("anchor").sortWithinPartitions("anchor", "passage").mapInArrow(judge, "anchor long, passage long, spans array<int>")
     whole = F.array(F.col("start"), F.col("start") + F.col("windows") + (window - 1))
+    if len(crowded):
+        found = found.join(F.broadcast(crowds), "anchor", "left_anti")
     cuts = found.join(verdicts, ["anchor", "passage"], "left").select("row", F.coalesce(F.transform("spans", lambda x: x + F.col("start")), whole).alias("cut"))
+    if len(crowded):
+        singly = docs.select("row", "text").mapInArrow(cut_singly, "passage long, row long, start int")
+        repeated = singly.groupBy("passage").count().where("count > 1").select("passage")
+        cuts = cuts.union(singly.join(repeated, "passage", "left_semi").select("row", F.array(F.col("start"), F.col("start") + window)))
     return cuts.where(F.size("cut") > 0).groupBy("row").agg(F.flatten(F.collect_set("cut")).alias("cuts"))
 
 

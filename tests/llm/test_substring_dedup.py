@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from lendflow.llm import substring_dedup
 from lendflow.llm.substring_dedup import remove_repeats, repeated_in_shard
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -41,6 +42,25 @@ def test_matches_brute_force(spark, documents, rng, window, phrase):
         assert (got[i].n_words, got[i].n_removed, WORD.findall(got[i].text or "")) == (n, removed, kept), i
 
 
+def test_automata_stay_small(spark, documents, rng, monkeypatch):
+    # A line in many surroundings, and now and then with the same ones: one anchor gathers them all.
+    line = [f"l{i}" for i in range(20)]
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    sides = [(text(20), text(20)) for _ in range(80)]
+    texts = [" ".join(text(5) + before + line + after + text(5)) for before, after in sides + [(sides[i][0], text(20)) for i in range(9)] + sides[:3]] + corpus(rng)
+
+    def small(shard, window):
+        assert len(shard) <= 10
+        return repeated_in_shard(shard, window)
+
+    monkeypatch.setattr(substring_dedup, "CROWDED", 10)
+    monkeypatch.setattr(substring_dedup, "COMMON_SHARE", 1)
+    monkeypatch.setattr(substring_dedup, "repeated_in_shard", small)
+    got = {r.doc_id: r for r in remove_repeats(documents(texts)).collect()}
+    for i, (n, removed, kept) in enumerate(brute(texts, 35)):
+        assert (got[i].n_words, got[i].n_removed, WORD.findall(got[i].text or "")) == (n, removed, kept), i
+
+
 def test_repeated_rows_nulls_and_other_columns(spark):
     long = " ".join(f"v{i}" for i in range(50))
     rows = [(None, long, 1), (None, long, 1), (7, "short text", 2), (7, None, 3), (None, None, 4)]
