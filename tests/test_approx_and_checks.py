@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from conftest import table_folder
+from comparing import table_folder
 from lendflow import jobs
 
 FOLDERS = ["sf0.01", "odd"]

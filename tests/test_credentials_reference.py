@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, table_folder
+from comparing import assert_same_rows, table_folder
 from lendflow import jobs
 from lendflow.plans import credentials as cred
 

@@ -10,7 +10,7 @@ from fractions import Fraction
 import pandas as pd
 import pytest
 
-from conftest import normalized, spark_rows, table_folder
+from comparing import normalized, spark_rows, table_folder
 from lendflow import jobs
 
 

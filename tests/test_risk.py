@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import table_folder
+from comparing import table_folder
 from lendflow.plans import risk
 from lendflow.sources import schemas
 from lendflow.sources.tables import Tables

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import normalized, spark_rows, table_folder
+from comparing import normalized, spark_rows, table_folder
 from lendflow import jobs
 from lendflow.sources.schemas import TABLES
 from lendflow.sources.versioned import VersionedTable
