@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from lendflow import params
 from lendflow.functions.money import DeferralRates, LoyaltyRates
 from lendflow.operators import dml
+from lendflow.plans import accounts as acc
 from lendflow.plans import credentials as cred
 from lendflow.plans import deferral as dfr
+from lendflow.plans import exposure as exp
 from lendflow.plans import loyalty as loy
 from lendflow.plans import portfolio as pf
 from lendflow.plans import quality as qa
@@ -557,6 +559,53 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.late_arrivals(_tables(spark, tables_dir))
 
 
+def delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.delivery_reconciliation(_tables(spark, tables_dir))
+
+
+def delivery_order_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.delivery_order_delay(_tables(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- accounts and exposure
+
+
+def loan_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acc.loan_ledger(_tables(spark, tables_dir))
+
+
+def payment_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acc.payment_allocation(_tables(spark, tables_dir))
+
+
+def loan_effective_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acc.loan_effective_cost(_tables(spark, tables_dir))
+
+
+def plan_overlap_exposure(spark: SparkSession, tables_dir: str, last_day: dt.date = params.LAST_KNOWN_DAY) -> DataFrame:
+    return acc.plan_overlap_exposure(_tables(spark, tables_dir), last_day)
+
+
+def delinquency_migration(spark: SparkSession, tables_dir: str, months: tuple[dt.date, dt.date] = params.MIGRATION_MONTHS) -> DataFrame:
+    return exp.delinquency_migration(_tables(spark, tables_dir), *months)
+
+
+def time_to_first_late_payment(spark: SparkSession, tables_dir: str, last_day: dt.date = params.LAST_KNOWN_DAY) -> DataFrame:
+    return exp.time_to_first_late_payment(_tables(spark, tables_dir), last_day)
+
+
+def related_borrower_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exp.related_borrower_groups(_tables(spark, tables_dir))
+
+
+def possible_same_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exp.possible_same_person(_tables(spark, tables_dir))
+
+
+def portfolio_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exp.portfolio_cube(_tables(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------- streams
 
 
@@ -590,3 +639,7 @@ def late_payment_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deferral_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.deferral_demand_forecast(_tables(spark, tables_dir))
+
+
+def cash_receipts_forecast(spark: SparkSession, tables_dir: str, known_until: dt.date = params.FORECAST_FROM) -> DataFrame:
+    return risk.cash_receipts_forecast(_tables(spark, tables_dir), known_until)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendflow.operators.running import CROWDED_ROWS, crowded_keys
+
 OK, NOT_FOUND, AMBIGUOUS = "ok", "not_found", "ambiguous"
 
 
@@ -44,3 +46,17 @@ def lookup_one(rows: DataFrame, lookup: DataFrame, row_key: str, lookup_key: str
         lookup_status(matches).alias("estado"),
         F.when(matches == 1, F.col("__value")).alias(out_value),
     )
+
+
+def look_up(rows: DataFrame, key: str, table: DataFrame, least: int = CROWDED_ROWS) -> DataFrame:
+    """``rows`` with the columns that ``table``, unique in ``key``, has for their key; null where it has none.
+
+    A shuffled join would send all rows of one key to one task. Keys that very
+    many rows share are few, so their part of ``table`` is broadcast instead.
+    ``rows`` are read more than once then.
+    """
+    crowded = crowded_keys(rows, [key], least)
+    if crowded is None:
+        return rows.join(table, key, "left")
+    busy = rows.join(crowded, key, "left_semi").join(F.broadcast(table.join(crowded, key, "left_semi")), key, "left")
+    return rows.join(crowded, key, "left_anti").join(table, key, "left").unionByName(busy)

@@ -27,6 +27,15 @@ LOOKUP_IDS = tuple(range(5000000001, 5000009001, 3))
 CUTOFF_DATE = dt.date(2026, 1, 31)
 NOTICE_DAYS = 30
 
+# Last day up to which payments are known, for reports that ask what was overdue or not yet paid.
+LAST_KNOWN_DAY = dt.date(2026, 1, 10)
+
+# First and last month end of the delinquency report.
+MIGRATION_MONTHS = (dt.date(2018, 1, 31), dt.date(2025, 12, 31))
+
+# Month end after which the cash forecast begins: early enough for later payments to show how good it was.
+FORECAST_FROM = dt.date(2025, 6, 30)
+
 # Year and size of the top-borrowers report.
 TOP_YEAR = 2025
 TOP_K = 100

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendflow.functions.runcheck import check_is_wrong, expected_check
+from lendflow.operators.running import CROWDED_ROWS, with_running
 from lendflow.sources.tables import Tables
 
 
@@ -144,8 +145,70 @@ def late_arrivals(t: Tables) -> DataFrame:
     return _late_rows(t.solicitud_postergacion, "postergacion").unionByName(_late_rows(t.solicitud_puntos, "puntos"))
 
 
+def _deliveries(t: Tables) -> DataFrame:
+    """The delivery log with the feed and request that each delivery names; a delivery that names none drops out."""
+    named = F.array(F.struct(F.lit("postergacion").alias("feed"), F.col("id_postergacion").alias("id_solicitud")), F.struct(F.lit("puntos").alias("feed"), F.col("id_puntos").alias("id_solicitud")))
+    return t.entrega_solicitud.select("id_entrega", "entregada_en", F.inline(named)).where("id_solicitud IS NOT NULL")
+
+
+def _feed_rows(t: Tables) -> DataFrame:
+    feeds = {"postergacion": t.solicitud_postergacion, "puntos": t.solicitud_puntos}
+    first, second = [feed.select(F.lit(name).alias("feed"), "id_solicitud", "recibida_en") for name, feed in feeds.items()]
+    return first.unionByName(second)
+
+
+def delivery_reconciliation(t: Tables) -> DataFrame:
+    """Requests whose deliveries and rows in their feed differ in number: lost on the way, never logged, or miscounted."""
+    logged = _deliveries(t).select("feed", "id_solicitud", F.lit(1).alias("entrega"), F.lit(0).alias("fila"))
+    stored = _feed_rows(t).select("feed", "id_solicitud", F.lit(0).alias("entrega"), F.lit(1).alias("fila"))
+    counts = logged.unionByName(stored).groupBy("feed", "id_solicitud").agg(F.sum("entrega").alias("entregas"), F.sum("fila").alias("filas"))
+    problem = F.when(F.col("filas") == 0, "lost").when(F.col("entregas") == 0, "unlogged").otherwise("count_mismatch")
+    return counts.where("entregas <> filas").withColumn("problema", problem)
+
+
+def delivery_order_delay(t: Tables, crowded: int = CROWDED_ROWS) -> DataFrame:
+    """Deliveries that came after a delivery of the same feed stamped later, with that stamp and the seconds between the two.
+
+    Unlike the order of files, the delivery log says what really came first.
+    Deliveries of one instant follow their ids. The latest stamp so far is carried
+    from hour to hour, so a feed's history is spread over many tasks.
+    """
+    stamps = _feed_rows(t).groupBy("feed", "id_solicitud").agg(F.min("recibida_en").alias("recibida_en"))
+    delivered = _deliveries(t).join(stamps, ["feed", "id_solicitud"])
+    order = [F.col("entregada_en"), F.col("id_entrega")]
+    followed = with_running(delivered, ["feed"], F.date_trunc("hour", "entregada_en"), order, {"ultima_previa": (F.max, F.col("recibida_en"))}, least=crowded)
+    delay = F.unix_micros("ultima_previa") - F.unix_micros("recibida_en")
+    return followed.where(delay > 0).select("feed", "id_entrega", "id_solicitud", "entregada_en", "recibida_en", "ultima_previa", (delay / 1e6).alias("atraso_segundos"))
+
+
 # Reference SQL (DuckDB, over the input tables as views).
 
+_DELIVERIES = """
+d AS (
+  SELECT 'postergacion' AS feed, id_postergacion AS id_solicitud, id_entrega, entregada_en FROM entrega_solicitud WHERE id_postergacion IS NOT NULL
+  UNION ALL SELECT 'puntos', id_puntos, id_entrega, entregada_en FROM entrega_solicitud WHERE id_puntos IS NOT NULL
+), f AS (
+  SELECT 'postergacion' AS feed, id_solicitud, recibida_en FROM solicitud_postergacion
+  UNION ALL SELECT 'puntos', id_solicitud, recibida_en FROM solicitud_puntos
+)"""
+
+DELIVERY_RECONCILIATION_SQL = "WITH " + _DELIVERIES + """,
+e AS (SELECT feed, id_solicitud, count(*) AS n FROM d GROUP BY ALL), r AS (SELECT feed, id_solicitud, count(*) AS n FROM f GROUP BY ALL)
+SELECT feed, id_solicitud, coalesce(e.n, 0) AS entregas, coalesce(r.n, 0) AS filas,
+       CASE WHEN r.n IS NULL THEN 'lost' WHEN e.n IS NULL THEN 'unlogged' ELSE 'count_mismatch' END AS problema
+FROM e FULL JOIN r USING (feed, id_solicitud) WHERE coalesce(e.n, 0) <> coalesce(r.n, 0)
+"""
+
+DELIVERY_ORDER_DELAY_SQL = "WITH " + _DELIVERIES + """,
+s AS (SELECT feed, id_solicitud, min(recibida_en) AS recibida_en FROM f GROUP BY ALL),
+x AS (
+  SELECT feed, id_entrega, id_solicitud, entregada_en, recibida_en,
+         max(recibida_en) OVER (PARTITION BY feed ORDER BY entregada_en, id_entrega ROWS UNBOUNDED PRECEDING) AS ultima_previa
+  FROM d JOIN s USING (feed, id_solicitud)
+)
+SELECT *, (epoch_us(ultima_previa) - epoch_us(recibida_en)) / 1e6 AS atraso_segundos FROM x WHERE recibida_en < ultima_previa
+"""
+
 INSTALLMENT_INTEGRITY_SQL = """
 WITH q AS (SELECT nro_solic_credito, count(*) AS cuotas, min(nro_cuota) AS minima, max(nro_cuota) AS maxima
            FROM cuota_credito_cliente GROUP BY 1),

@@ -11,15 +11,20 @@ its own label and the busy credit line is never gathered in one task.
 The demand forecast fits a least-squares line through each product class's
 monthly request counts with Spark's regression aggregates and extends it one
 month.
+
+The forecast of cash receipts counts money by due and payment month once and
+works on those few sums: how much of what was still owed came in at each age.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendflow.functions.money import credit_class
@@ -178,3 +183,35 @@ def deferral_demand_forecast(t: Tables) -> DataFrame:
         F.round("promedio", 2).alias("promedio"),
         F.col("meses").cast("int").alias("meses"),
     )
+
+
+def cash_receipts_forecast(t: Tables, known_until: dt.date, months: int = 6) -> DataFrame:
+    """Money expected from installments in each of the ``months`` after ``known_until``, a month end; later payments are not looked at.
+
+    Age is the number of months since an installment fell due, below zero before
+    that. For every age the past tells which share of the money owed was settled
+    then, and how much was paid for it. Open installments pass through these
+    shares month by month. ``por_vencer`` is what falls due in the month.
+    """
+
+    def month(day: Column) -> Column:
+        return F.months_between(F.trunc(day, "month"), F.lit(known_until.replace(day=1))).cast("int")
+
+    paid = F.col("fecha_pago_cuota") <= F.lit(known_until)
+    sums = t.cuota_credito_cliente.where("fecha_venc_cuota IS NOT NULL").groupBy(month(F.col("fecha_venc_cuota")).alias("vence"), F.when(paid, month(F.col("fecha_pago_cuota"))).alias("pago")).agg(
+        F.coalesce(F.sum("valor_cuota"), F.lit(0)).alias("valor"), F.coalesce(F.sum(F.when(paid, F.col("monto_pagado"))), F.lit(0)).alias("pagado")
+    )
+    cells = sums.withColumn("inicio", F.min("pago").over(Window.partitionBy()))
+    owed = cells.where("inicio <= coalesce(pago, 0)").select("*", F.explode(F.sequence("inicio", F.coalesce("pago", F.lit(0)))).alias("mes"))
+    here = F.col("mes") == F.col("pago")
+    by_age = owed.groupBy((F.col("mes") - F.col("vence")).alias("edad")).agg(F.sum("valor").alias("debido"), F.sum(F.when(here, F.col("valor"))).alias("saldado"), F.sum(F.when(here, F.col("pagado"))).alias("pagado"))
+    shares = by_age.where("debido > 0").select("edad", F.coalesce(F.col("saldado") / F.col("debido"), F.lit(0.0)).alias("salda"), F.coalesce(F.col("pagado") / F.col("debido"), F.lit(0.0)).alias("paga"))
+
+    ahead = t.spark.range(1, months + 1).select(F.col("id").cast("int").alias("k"))
+    unpaid = cells.where("pago IS NULL").select("vence", "valor", F.explode(F.sequence(F.lit(1), F.lit(months))).alias("k"))
+    aged = unpaid.withColumn("edad", F.col("k") - F.col("vence")).join(shares, "edad", "left").fillna(0.0, ["salda", "paga"])
+    before = Window.partitionBy("vence").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+    flows = aged.withColumn("queda", F.coalesce(F.product(1 - F.col("salda")).over(before), F.lit(1.0)))
+    monthly = flows.groupBy("k").agg(F.sum(F.when(F.col("vence") == F.col("k"), F.col("valor"))).alias("por_vencer"), F.sum(F.col("valor") * F.col("queda") * F.col("paga")).alias("esperado"))
+    first = F.add_months(F.lit(known_until.replace(day=1)), F.col("k"))
+    return ahead.join(monthly, "k", "left").select(first.alias("mes"), F.coalesce("por_vencer", F.lit(0)).alias("por_vencer"), F.coalesce("esperado", F.lit(0.0)).alias("esperado"))

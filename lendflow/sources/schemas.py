@@ -109,6 +109,22 @@ CLIENTE_TODOSUMA = _schema(
     ("monto_pesos_todosuma", LongType()),
 )
 
+CUOTA_CONVENIO = _schema(
+    ("id_cuota", LongType()),
+    ("nro_solic_credito", LongType()),
+    ("nro_cuota", IntegerType()),
+    ("fecha_venc_cuota", DateType()),
+    ("valor_cuota", LongType()),
+    ("fecha_pago_cuota", DateType()),
+)
+
+ENTREGA_SOLICITUD = _schema(
+    ("id_entrega", LongType()),
+    ("id_postergacion", LongType()),
+    ("id_puntos", LongType()),
+    ("entregada_en", TimestampType()),
+)
+
 USUARIO_CLAVE = _schema(
     ("id_emp", LongType()),
     ("numrun_emp", LongType()),
@@ -142,4 +158,6 @@ TABLES: dict[str, StructType] = {
     "solicitud_postergacion": SOLICITUD_POSTERGACION,
     "solicitud_puntos": SOLICITUD_PUNTOS,
     "cliente_todosuma": CLIENTE_TODOSUMA,
+    "cuota_convenio": CUOTA_CONVENIO,
+    "entrega_solicitud": ENTREGA_SOLICITUD,
 }

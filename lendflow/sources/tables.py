@@ -24,12 +24,19 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, name)
 
 
+# Paths whose columns were found complete, by application: looking into the files takes a job of its own.
+_complete: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` with its declared schema; a column that the files lack is an error, not a column of NULLs."""
     schema, path = schemas.TABLES[name], table_path(base_dir, name)
-    missing = {c.lower() for c in schema.names} - {c.lower() for c in spark.read.parquet(path).columns}
-    if missing:
-        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    checked = (spark.sparkContext.applicationId, path)
+    if checked not in _complete:
+        missing = {c.lower() for c in schema.names} - {c.lower() for c in spark.read.parquet(path).columns}
+        if missing:
+            raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+        _complete.add(checked)
     return spark.read.schema(schema).parquet(path)
 
 
