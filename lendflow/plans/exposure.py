@@ -219,15 +219,12 @@ clases AS (
 # Every loan at every month end: a plain statement of the states, too large for big tables.
 DELINQUENCY_MIGRATION_SQL = "WITH " + _CLASS + """,
 meses AS (SELECT last_day(CAST(m AS DATE)) AS mes FROM range(DATE '2018-01-01', DATE '2026-01-01', INTERVAL 1 MONTH) r(m)),
-estados AS (
-  SELECT q.nro_solic_credito, mes,
-         CASE WHEN bool_and(coalesce(fecha_pago_cuota <= mes, false)) THEN 'paid_off'
-              WHEN min(CASE WHEN fecha_venc_cuota < mes AND coalesce(fecha_pago_cuota > mes, true) THEN fecha_venc_cuota END) IS NULL THEN 'current'
-              ELSE CASE WHEN mes - min(CASE WHEN coalesce(fecha_pago_cuota > mes, true) THEN fecha_venc_cuota END) <= 30 THEN '1-30'
-                        WHEN mes - min(CASE WHEN coalesce(fecha_pago_cuota > mes, true) THEN fecha_venc_cuota END) <= 60 THEN '31-60'
-                        WHEN mes - min(CASE WHEN coalesce(fecha_pago_cuota > mes, true) THEN fecha_venc_cuota END) <= 90 THEN '61-90'
-                        ELSE '90+' END END AS estado
-  FROM cuota_credito_cliente q, meses WHERE fecha_venc_cuota IS NOT NULL GROUP BY ALL HAVING min(fecha_venc_cuota) <= mes
+deudas AS (
+  SELECT q.nro_solic_credito, mes, min(CASE WHEN coalesce(fecha_pago_cuota > mes, true) THEN fecha_venc_cuota END) AS impaga
+  FROM cuota_credito_cliente q, meses WHERE fecha_venc_cuota IS NOT NULL GROUP BY q.nro_solic_credito, mes HAVING min(fecha_venc_cuota) <= mes
+), estados AS (
+  SELECT *, CASE WHEN impaga IS NULL THEN 'paid_off' WHEN impaga >= mes THEN 'current' WHEN mes - impaga <= 30 THEN '1-30'
+                 WHEN mes - impaga <= 60 THEN '31-60' WHEN mes - impaga <= 90 THEN '61-90' ELSE '90+' END AS estado FROM deudas
 ), pasos AS (
   SELECT h.mes, coalesce(clase, 'unknown') AS clase, d.estado AS desde, h.estado AS hacia, count(*) AS creditos
   FROM estados h JOIN estados d ON d.nro_solic_credito = h.nro_solic_credito AND d.mes = last_day(h.mes - INTERVAL 1 MONTH)
