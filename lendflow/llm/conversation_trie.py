@@ -122,8 +122,8 @@ def _rolled_up(blocks: DataFrame, measures: dict[str, str]) -> DataFrame:
     return kept.select(node.alias("node"), F.when(F.col("level") > 0, above).alias("parent"), depth.alias("depth"), before.alias("before"), "n_convs", *measures)
 
 
-# Numbers in a row of this span of ids are joined in one step, so no row grows beyond some kilobytes.
-_ID_SPAN = 1024
+# Ids that agree but for this many last bits are joined in one step, so no row grows beyond some kilobytes.
+_SPAN_BITS = 10
 
 
 def end_digests(ends: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def end_digests(ends: DataFrame) -> DataFrame:
     digest one after the other, so that no list of all its ids is ever held.
     """
     ids = F.array_join(F.transform(F.sort_array(F.collect_list("conv_id")), lambda x: x.cast("string")), ",")
-    spans = ends.groupBy("node", F.floor(F.col("conv_id") / _ID_SPAN).alias("span")).agg(ids.alias("ids"))
+    spans = ends.groupBy("node", F.shiftright("conv_id", _SPAN_BITS).alias("span")).agg(ids.alias("ids"))
     ordered = spans.repartition("node").sortWithinPartitions("node", "span").select("node.x", "node.y", "ids")
     return ordered.mapInArrow(_digests, "x long, y long, ends_sha256 string").select(F.struct("x", "y").alias("node"), "ends_sha256")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.llm import decontaminate, embedding_dedup, html_text, language_id, packing, simhash_dedup, substring_dedup, token_files, toxicity, url_filter
+from lendflow.llm import decontaminate, embedding_dedup, html_text, language_id, packing, simhash_dedup, source_divergence, substring_dedup, token_files, toxicity, url_filter
 from lendflow.llm.shared import table
 from lendflow.llm.tokens import tokenizer_spec
 from lendflow.session import work_dir
@@ -91,3 +91,8 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page may be used by its URL, and the rule that says so."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
     return url_filter.judge_urls(table(spark, tables_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's use of terms is from that of others in its language, and the terms that set it apart."""
+    return source_divergence.source_divergence(table(spark, tables_dir, "documents"))
