@@ -2,19 +2,22 @@
 
 Web-scale text repeats its words, so each distinct piece of a column is encoded
 once. Pieces end only where the byte-level pre-tokenizer ends a token whatever
-stands around it, which makes the ids equal to those of the whole text.
-Tokenizers of another kind get whole texts.
+stands around it, which makes the ids equal to those of the whole text. Texts
+that hold a token added to the vocabulary, such as ``<|endoftext|>``, are encoded
+whole, and so are all texts for tokenizers of another kind.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from lendflow.llm.words import utf8
@@ -77,17 +80,17 @@ def pieces_of(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes text columns; strings of special tokens in a text are ordinary text."""
+    """Encodes text columns as the library does, without tokens that it would add around a text."""
 
     def __init__(self, spec: str) -> None:
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         parts = json.loads(spec)
         split = parts.get("pre_tokenizer") or {}
         self.by_piece = parts.get("normalizer") is None and split.get("type") == "ByteLevel" and not split["add_prefix_space"] and split.get("use_regex", True)
         self.model = self.tokenizer.model
+        self.added = "|".join(re.escape(t["content"]) for t in parts.get("added_tokens") or [])
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.known: dict[bytes, bytes] = {}
 
@@ -103,6 +106,20 @@ class Encoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column, and where each row's start in them; a null is an empty text."""
+        if not self.added or not len(texts):
+            return self._by_pieces(texts)
+        special = pc.match_substring_regex(texts, self.added).fill_null(False)
+        rows = np.flatnonzero(special.to_numpy(zero_copy_only=False))
+        if not len(rows):
+            return self._by_pieces(texts)
+        ids, bounds = self._by_pieces(pc.if_else(special, pa.scalar(None, texts.type), texts))
+        whole = [self.tokenizer.encode(texts[r].as_py(), add_special_tokens=False).ids for r in rows.tolist()]
+        size = np.zeros(len(bounds), np.int64)
+        size[rows + 1] = list(map(len, whole))
+        ids = np.insert(ids, np.repeat(bounds[rows], size[rows + 1]), np.concatenate([np.array(x, np.uint32) for x in whole]))
+        return ids, bounds + np.cumsum(size)
+
+    def _by_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = utf8(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)

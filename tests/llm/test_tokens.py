@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lendflow.llm.packing import Packer, fullest, pack
 from lendflow.llm.rans import Coder, frequency_table
@@ -26,7 +27,7 @@ def test_ids_equal_those_of_whole_texts(rng, spec):
     encode = Encoder(spec)
     texts = ["".join(rng.choice(PARTS) for _ in range(rng.randint(0, 25))) for _ in range(5_000)] + [None, ""]
     ids, bounds = encode(pa.array(texts))
-    want = [e.ids for e in encode.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    want = [e.ids for e in Tokenizer.from_str(spec).encode_batch([t or "" for t in texts], add_special_tokens=False)]
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == want
 
 
