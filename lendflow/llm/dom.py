@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
+# A quote opens a value only right after an equals sign.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<(?P<end2>/?)(?P<tag2>[a-zA-Z][^\s/>]*)(?P<attributes2>[^>]*)>",
-    re.DOTALL,
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>=]++|=)*+)>", re.DOTALL
 )
 _NAMES = re.compile(r"(?:\bclass|\bid|\brole)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
@@ -20,6 +19,9 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 
 # An opening tag ends an open element of these names, up to the nearest of the containers.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
+# Elements nested deeper than this are taken apart into the one around them, as browsers do, so that depth can't exhaust a walk.
+DEEPEST = 200
+
 _CONTAINERS = frozenset("html body article main section div nav aside header footer table ul ol dl form blockquote figure".split())
 
 
@@ -36,22 +38,37 @@ class Node:
         return f"{self.tag} {self.names}" if self.names else self.tag
 
 
+def _names(attributes: str) -> str:
+    """An element's classes, id and role in order. Numbers and what follows them are cut off, as they differ from page to page."""
+    words = {w for m in _NAMES.findall(attributes) for x in m for w in x.lower().split()} if "=" in attributes else ()
+    return " ".join(sorted({name for w in words if (name := re.split(r"\d", w)[0].rstrip("-_"))}))
+
+
 def parse(html: str) -> Node:
-    """The page's tree; the content of scripts, styles, forms' controls and the like is left out."""
+    """The page's tree; the content of scripts, styles, forms' controls and the like is left out.
+
+    The header of an article belongs to it and is no header of the page.
+    """
     root = Node("html")
-    stack, at = [root], 0
+    stack, opened, at = [("html", root.parts)], Counter(), 0
+
+    def close(depth: int) -> None:
+        opened.subtract(name for name, _ in stack[depth:])
+        deep = len(stack) > DEEPEST and any(name not in INLINE for name, _ in stack[max(depth, DEEPEST) :])
+        del stack[depth:]
+        if deep:
+            stack[-1][1].append(Node("br"))
+
     while found := _MARKUP.search(html, at):
         if found.start() > at:
-            stack[-1].parts.append(html[at : found.start()])
+            stack[-1][1].append(html[at : found.start()])
         at = found.end()
-        tag = (found["tag"] or found["tag2"] or "").lower()
+        tag = (found["tag"] or "").lower()
         if not tag:
             continue
-        if found["end"] or found["end2"]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
+        if found["end"]:
+            if opened[tag] > 0:
+                close(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth][0] == tag))
             continue
         if tag in RAW:
             closing = re.compile(f"</{re.escape(tag)}[^>]*>", re.IGNORECASE).search(html, at)
@@ -60,19 +77,24 @@ def parse(html: str) -> Node:
         if tag in ("html", "body"):
             continue
         ended = _ENDS.get(tag) or (() if tag in INLINE or tag in VOID else ("p",))
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in ended:
-                del stack[depth:]
-                break
-            if stack[depth].tag in _CONTAINERS:
-                break
-        attributes = found["attributes"] or found["attributes2"] or ""
-        names = " ".join(sorted({w for m in _NAMES.findall(attributes) for x in m for w in x.lower().split() if not any(map(str.isdigit, w))})) if "=" in attributes else ""
-        node = Node(tag, names)
-        stack[-1].parts.append(node)
+        if any(opened[name] > 0 for name in ended):
+            for depth in range(len(stack) - 1, 0, -1):
+                if stack[depth][0] in ended:
+                    close(depth)
+                    break
+                if stack[depth][0] in _CONTAINERS:
+                    break
+        parts = stack[-1][1]
+        if len(stack) < DEEPEST or tag in VOID:
+            node = Node("div" if tag == "header" and opened["article"] > 0 else tag, _names(found["attributes"]))
+            parts.append(node)
+            parts = node.parts
+        elif tag not in INLINE:
+            parts.append(Node("br"))
         if tag not in VOID:
-            stack.append(node)
-    stack[-1].parts.append(html[at:])
+            stack.append((tag, parts))
+            opened[tag] += 1
+    stack[-1][1].append(html[at:])
     return root
 
 

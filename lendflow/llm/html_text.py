@@ -17,7 +17,7 @@ Pages that share no outline with their host (a null URL, a lone page) are
 judged by their own.
 
 A null or empty page, and one without text, gives an empty text. Unclosed and
-stray tags are accepted.
+stray tags are accepted, however many. Repeated rows are pages of their own.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendflow.llm.dom import INLINE, Outline, add_page, blocks_of, fold, match, merge, pairs_of, parse
+from lendflow.llm.dom import INLINE, Node, Outline, add_page, blocks_of, fold, match, merge, pairs_of, parse
 from lendflow.llm.shared import rebuilt, stored, with_columns
 from lendflow.llm.words import slices
 
@@ -60,6 +60,25 @@ def is_boilerplate(label: str) -> bool:
     return tag in BOILERPLATE_TAGS or bool(names and tag not in ("article", "main") and BOILERPLATE_NAMES.search(names))
 
 
+def read_page(html: str) -> Node:
+    """The page's tree, in which a form that holds most of the text outside boilerplate is an ordinary element."""
+    root = parse(html)
+    order, work = [], [root]
+    while work:
+        node = work.pop()
+        if node.tag == "form" or not is_boilerplate(node.label):
+            order.append(node)
+            work += [part for part in node.parts if isinstance(part, Node)]
+    if any(node.tag == "form" for node in order):
+        size: dict[int, int] = {}
+        for node in reversed(order):
+            size[id(node)] = sum(len(part.strip()) if isinstance(part, str) else size.get(id(part), 0) for part in node.parts)
+        for node in order:
+            if node.tag == "form" and 2 * size[id(node)] > size[id(root)]:
+                node.tag = "div"
+    return root
+
+
 def _digest(text: str) -> int:
     return crc32(text.encode("utf-8", "replace")) + 1
 
@@ -131,7 +150,7 @@ def host_outlines(pages: DataFrame) -> DataFrame:
             for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
                 if not host or not html:
                     continue
-                page, _ = fold([parse(html)], _digest)
+                page, _ = fold([read_page(html)], _digest)
                 shapes = hosts.setdefault(host, {})
                 if (known := shapes.get(shape := page.shape)) is not None:
                     add_page(known, page)
@@ -190,7 +209,7 @@ class Wrapper:
     def text(self, html: str | None) -> str:
         if not html:
             return ""
-        page, places = fold([parse(html)], _digest)
+        page, places = fold([read_page(html)], _digest)
         shape = page.shape
         if shape not in self.shapes:
             if len(self.shapes) > 1_000:

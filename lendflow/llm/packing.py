@@ -9,7 +9,8 @@ full. Documents are packed within their partition, in pools of bounded size;
 what a pool leaves over goes on to the next. A partition's last tokens are cut
 into sequences whose lengths are powers of two, which need no padding.
 
-A null text is empty and holds the end token alone. Nothing is shuffled and
+A null text is empty and holds the end token alone. Repeated rows are packed
+each on their own, and an empty table gives no sequence. Nothing is shuffled and
 sequence ids follow from the partition, so a repeated task gives the same rows.
 """
 
@@ -123,6 +124,12 @@ def pack(docs: DataFrame, spec: str, end: int, window: int = WINDOW) -> DataFram
     """
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from packed(batches)
+        finally:
+            encoder.cache_clear()  # the worker lives on, and later steps need the memory
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, packer = encoder(spec), Packer(window)
         sequence_id = TaskContext.get().partitionId() << 32
         rows: list[tuple] = []

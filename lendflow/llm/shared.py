@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Container
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,10 @@ from pyspark.sql import types as T
 from lendflow.session import ensure_checkpoint_dir
 
 
+# Bytes that a task gathers before it writes them; whole texts would fill a large part of its memory otherwise.
+ROW_GROUP = 16 << 20
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -25,7 +29,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("parquet.block.size", ROW_GROUP).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -37,10 +41,6 @@ def row_key(*columns: str) -> F.Column:
     return F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0null")) for c in columns])
 
 
-def map_arrow(df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | T.StructType) -> DataFrame:
-    return df.mapInArrow(step, schema)
-
-
 def with_columns(schema: T.StructType, added: dict[str, str], dropped: tuple[str, ...] = ()) -> T.StructType:
     """``schema`` without ``dropped`` and with ``added`` at its end; an added name replaces an old one."""
     lost = {x.lower() for x in (*added, *dropped)}
@@ -48,7 +48,7 @@ def with_columns(schema: T.StructType, added: dict[str, str], dropped: tuple[str
     return T.StructType(fields + [T.StructField(name, T._parse_datatype_string(kind)) for name, kind in added.items()])
 
 
-def set_aside(df: DataFrame, names: dict[str, str]) -> tuple[DataFrame, list[F.Column]]:
+def set_aside(df: DataFrame, names: Container[str]) -> tuple[DataFrame, list[F.Column]]:
     """``df`` with its columns of these names renamed, and what selects all its columns under their own names again."""
     hidden = {c: f"_own_{c}" for c in df.columns if c.lower() in names}
     return df.withColumnsRenamed(hidden), [F.col(hidden[c]).alias(c) if c in hidden else F.col(c) for c in df.columns]

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lendflow.llm.components import connected_components, merge_links
-from lendflow.llm.shared import rebuilt, stored, with_columns
+from lendflow.llm.shared import rebuilt, set_aside, stored, with_columns
 from lendflow.llm.words import slices
 
 SHINGLE = 3
@@ -159,11 +159,11 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
 
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row left of each group of near duplicates: the least doc_id, and one row of it if it repeats."""
-    columns = docs.columns
-    marked = stored(with_fingerprints(docs.withColumn("_place", F.monotonically_increasing_id()), shingle).withColumnRenamed("fingerprint", "_print"), "marked")
+    hidden, own = set_aside(docs, {"fingerprint"})
+    marked = stored(with_fingerprints(hidden.withColumn("_place", F.monotonically_increasing_id()), shingle).withColumnRenamed("fingerprint", "_print"), "marked")
     rows = marked.select(F.col("_print").alias("fingerprint"), F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_place").alias("rank"))
     kept = _groups(rows, "rank", max_bits).select(F.col("least._place").alias("_place")).distinct()
-    return marked.join(kept, "_place", "left_semi").select(*columns)
+    return marked.join(kept, "_place", "left_semi").select(*own)
 
 
 def _groups(rows: DataFrame, rank: str, max_bits: int) -> DataFrame:

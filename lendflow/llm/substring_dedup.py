@@ -38,6 +38,8 @@ from pyspark.sql import functions as F
 from lendflow.llm.shared import rebuilt, row_key, stored, with_columns
 from lendflow.llm.suffix_automaton import SuffixAutomaton
 from lendflow.llm.words import NON_SPACE, Words, cut_words, mix, rolling, slices, sliding_min, split_words
+from lendflow.operators.lookups import look_up
+from lendflow.operators.running import CROWDED_ROWS, MOST_CROWDED
 
 WINDOW = 35
 PHRASE = 16
@@ -48,6 +50,9 @@ COMMON_SHARE = 1 / 20_000
 # Different passages in one automaton at most; each has fewer than two windows' words.
 CROWDED = 1_000
 
+# Tasks that share the rows of a very frequent anchor.
+PARTS = 64
+
 _PLACE = np.uint64(2**30 - 1)
 
 
@@ -98,11 +103,8 @@ def passages(words: Words, common: np.ndarray, window: int, phrase: int) -> tupl
     return phrases[anchor[head]].view(np.int64), covered.view(np.int64), row[head], at[head] - words.first[row[head]], size
 
 
-def single_windows(words: Words, common: np.ndarray, anchors: np.ndarray, window: int, phrase: int) -> tuple[np.ndarray, ...]:
-    """Each window filed under one of ``anchors``: hash of its words, row, first word in its row."""
-    anchor, _, row, start, size = passages(words, common, window, phrase)
-    chosen = np.isin(anchor, anchors)
-    row, start, size = row[chosen], start[chosen], size[chosen]
+def single_windows(words: Words, row: np.ndarray, start: np.ndarray, size: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Each window of the given runs of windows: hash of its words, row, first word in its row."""
     start = np.repeat(start, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
     row = np.repeat(row, size)
     return mix(rolling(words.hashes(), window)[words.first[row] + start]).view(np.int64), row, start
@@ -142,7 +144,10 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE)
 
     def cut_singly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            passage, row, start = single_windows(split_words(batch["text"], NON_SPACE), common, crowded, window, phrase)
+            runs = batch["runs"].flatten()
+            rows = np.repeat(np.arange(len(batch)), batch["runs"].value_lengths().to_numpy())
+            start, size = (runs.field(name).to_numpy().astype(np.int64) for name in ("start", "windows"))
+            passage, row, start = single_windows(split_words(batch["text"], NON_SPACE), rows, start, size, window)
             yield pa.RecordBatch.from_arrays([pa.array(passage), batch["row"].take(pa.array(row)), pa.array(start.astype(np.int32))], ["passage", "row", "start"])
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,29 +184,40 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE)
             yield verdict()
 
     runs = docs.select("row", "text").mapInArrow(cut, "anchor long, passage long, row long, start int, windows int")
-    known = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-    found = stored(runs.join(known, "anchor", "left_semi"), "passages")
+    known = stored(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchors")
+    found = stored(_filed_under(runs, known), "passages")
     distinct = found.groupBy("anchor", "passage").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "windows")).alias("where"))
     distinct = stored(distinct, "distinct-passages")
     several = stored(distinct.groupBy("anchor").count().where("count > 1"), "shared-anchors")
-    crowds = several.where(F.col("count") > CROWDED).select("anchor")
-    crowded = np.array([r[0] for r in crowds.collect()], np.int64)
+    crowds = several.where(F.col("count") > CROWDED).select("anchor", F.lit(True).alias("crowded"))
     several = several.where(F.col("count") <= CROWDED).select("anchor")
     wanted = distinct.join(several, "anchor", "left_semi").select("where.row", F.struct("anchor", "passage", "copies", "where.start", "where.windows").alias("x")).groupBy("row").agg(F.collect_list("x").alias("wanted"))
     shards = docs.select("row", "text").join(wanted, "row")
     merged = shards.mapInArrow(texts, "anchor long, passage long, copies long, words binary").groupBy("anchor", "passage").agg(F.max("copies").alias("copies"), F.max("words").alias("words"))
     verdicts = merged.repartition("anchor").sortWithinPartitions("anchor", "passage").mapInArrow(judge, "anchor long, passage long, spans array<int>")
     whole = F.array(F.col("start"), F.col("start") + F.col("windows") + (window - 1))
-    if len(crowded):
-        found = found.join(F.broadcast(crowds), "anchor", "left_anti")
+    crowded = None
+    if not crowds.isEmpty():
+        marked = stored(look_up(found, "anchor", crowds), "marked-passages")
+        crowded, found = marked.where("crowded"), marked.where("crowded IS NULL")
     cuts = found.join(verdicts, ["anchor", "passage"], "left").select("row", F.coalesce(F.transform("spans", lambda x: x + F.col("start")), whole).alias("cut"))
-    if len(crowded):
-        singly = docs.select("row", "text").mapInArrow(cut_singly, "passage long, row long, start int")
-        repeated = singly.groupBy("passage").count().where("count > 1").select("passage")
-        cuts = cuts.union(singly.join(repeated, "passage", "left_semi").select("row", F.array(F.col("start"), F.col("start") + window)))
+    if crowded is not None:
+        runs = crowded.groupBy("row").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+        singly = docs.select("row", "text").join(runs, "row").mapInArrow(cut_singly, "passage long, row long, start int")
+        repeated = singly.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1")
+        cuts = cuts.union(_filed_under(singly, repeated, "passage").select("row", F.array(F.col("start"), F.col("start") + window)))
     return cuts.where(F.size("cut") > 0).groupBy("row").agg(F.flatten(F.collect_set("cut")).alias("cuts"))
 
 
+def _filed_under(rows: DataFrame, keys: DataFrame, key: str = "anchor") -> DataFrame:
+    """The ``rows`` whose ``key`` is among ``keys``, which count them in ``n``. A key with very many rows is dealt to ``PARTS`` tasks."""
+    busiest = keys.where(F.col("n") > CROWDED_ROWS).orderBy(F.col("n").desc()).limit(MOST_CROWDED).select(key, F.lit(PARTS).alias("parts"))
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = rows.join(F.broadcast(busiest), key, "left").withColumn("part", F.pmod(F.xxhash64("row", "start"), parts)).drop("parts")
+    copied = keys.join(F.broadcast(busiest), key, "left").select(key, F.explode(F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1)).alias("part"))
+    return dealt.join(copied, [key, "part"], "left_semi").select(*rows.columns)
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and the columns ``n_words`` and ``n_removed``.
 

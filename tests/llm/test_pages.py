@@ -43,6 +43,22 @@ def test_short_texts_beside_the_longest_one_are_kept(spark):
     assert all(got[100 + i].startswith("One text for all pages") for i in range(12))
 
 
+def test_odd_markup(spark):
+    deep = {
+        "<font>" * 100_000 + "all <b>of</b> it": "all of it",
+        "<div>" * 5_000 + "one<div>two</div>three" + "</div>" * 5_000 + "<p>four": "one two three four",
+        "<form action=x><div class=nav>Menu</div><h1>Whole page</h1><p>stands in one form</p><input value=y></form>": "Whole page stands in one form",
+        "<p title=it's>Hello it's me</p><p title=\"a>b\">and <a href='>'>more</a></p>": "Hello it's me and more",
+        "<div class='ad-300x250'>Buy this</div><div id=post-17><p>Real text</p></div><div class=comment-3>Me too</div>": "Real text",
+        "<header>Site</header><article><header><h1>Headline</h1></header><p>Story</p></article>": "Headline Story",
+        "</b></i>" * 50_000 + "<p>end": "end",
+        '<p class="open>no end': "",
+    }
+    rows = [(i, f"http://host{i}.example/", html, None) for i, html in enumerate(deep)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert [got[i] for i in range(len(deep) - 1)] == list(deep.values())[:-1]
+
+
 def test_url_rules(spark, rng, monkeypatch):
     monkeypatch.setattr(url_filter, "BLOCK_RULES", 7)
     hosts = [".".join(rng.choice(["a", "b", "com", "net"]) for _ in range(rng.randint(1, 4))) for _ in range(30)]
