@@ -28,7 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 35 words or more that occur elsewhere too."""
-    return _recounted(docs, substring_dedup.remove_repeats(docs))
+    hidden, own = set_aside(docs, {"n_words", "n_removed"})
+    return _recounted(docs, substring_dedup.remove_repeats(hidden).select(*own))
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
