@@ -1,19 +1,20 @@
 """Words of a whole Arrow text column as NumPy arrays: byte spans, hashes and sliding windows.
 
 Texts are cut at the byte level, which is exact for UTF-8 as long as the
-separators are ASCII. Work happens on slices of about two megabytes, so memory
+separators are ASCII. Work happens on slices of about one megabyte, so memory
 does not grow with the Arrow batch; a longer text is a slice of its own.
 """
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # Word bytes: all but space and the control characters tab to carriage return.
 NON_SPACE = np.ones(256, bool)
@@ -147,8 +148,15 @@ def cut_words(words: Words, row: int, ranges: np.ndarray) -> tuple[str, int]:
     return b"".join(kept).decode(), int(gone.sum())
 
 
+def _give_back_memory() -> None:
+    """Return what was freed to the system: a worker lives on after its task, beside the workers of later steps."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` bytes of ``column``."""
+    """The same rows in batches of about ``SLICE_BYTES`` bytes of ``column``; memory freed on the way is given back at the end."""
     for batch in batches:
         texts = batch.column(column)
         if not len(texts):
@@ -159,3 +167,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             upto = max(at + 1, int(np.searchsorted(bounds, bounds[at] + SLICE_BYTES, "right")) - 1)
             yield batch.slice(at, upto - at)
             at = upto
+    _give_back_memory()
