@@ -65,7 +65,8 @@ def deferral_rate(clase: Column, installments: Column, rates: DeferralRates = De
 
 def units_of(total: Column, unit: int) -> Column:
     """Whole units in a total, ``floor(total / unit)``, taken on the sum and never per loan."""
-    return F.floor(total.cast("bigint") / F.lit(unit)).cast("bigint")
+    whole = total.cast("bigint")
+    return F.call_function("div", whole - F.pmod(whole, F.lit(unit)), F.lit(unit)).cast("bigint")
 
 
 # Exact compounding: 1 + r is the fraction a/b in lowest terms, so V * (1 + r) ** i equals

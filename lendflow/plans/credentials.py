@@ -154,11 +154,8 @@ def reconciliation(t: Tables) -> DataFrame:
 def username_collisions(t: Tables, process_date: dt.date) -> DataFrame:
     """Usernames held by two or more employees, with their ids ascending."""
     names = usernames(t, process_date).where(F.col("nombre_usuario").isNotNull())
-    return (
-        names.groupBy("nombre_usuario")
-        .agg(F.count(F.lit(1)).alias("n_empleados"), F.sort_array(F.collect_list("id_emp")).alias("ids"))
-        .where(F.col("n_empleados") >= 2)
-    )
+    shared = names.groupBy("nombre_usuario").agg(F.count(F.lit(1)).alias("n_empleados")).where(F.col("n_empleados") >= 2)
+    return names.join(shared, "nombre_usuario").groupBy("nombre_usuario", "n_empleados").agg(F.sort_array(F.collect_list("id_emp")).alias("ids"))
 
 
 def tenure_band_expr(years):

@@ -33,7 +33,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructField, StructType
 
@@ -55,7 +55,7 @@ INSTALLMENT_COLUMNS = [
 ]
 REQUEST_COLUMNS = ["id_solicitud", "nro_solic_credito", "numrun", "cuotas_post", "recibida_en"]
 
-# Accepted requests of one batch up to this many have their installment changes broadcast.
+# Requests of one batch up to this many have their loan ids and installment changes broadcast.
 BROADCAST_CHANGES_MAX_ROWS = 500_000
 
 
@@ -239,9 +239,13 @@ def accepted_states(evaluated: DataFrame, sequential: bool) -> DataFrame:
     of receipt time, then id.
     """
     accepted = evaluated.where("accepted")
-    requests = F.count(F.lit(1)).over(Window.partitionBy("nro_solic_credito")) if sequential else F.lit(1)
-    alone = (F.col("__requests") == 1) & whole_number_range(F.col("V0"), F.col("tasa"), F.col("cuotas_post"))
-    staged = accepted.withColumn("__requests", requests).withColumn("__alone", alone)
+    if sequential:  # counted before the join, so only loans with several requests are brought together by loan
+        several = accepted.groupBy("nro_solic_credito").agg(F.count(F.lit(1)).alias("__requests")).where(F.col("__requests") > 1)
+        accepted = accepted.join(several, "nro_solic_credito", "left").select(*accepted.columns, "__requests")
+    else:
+        accepted = accepted.withColumn("__requests", F.lit(None).cast("bigint"))
+    alone = F.col("__requests").isNull() & whole_number_range(F.col("V0"), F.col("tasa"), F.col("cuotas_post"))
+    staged = accepted.withColumn("__alone", alone)
     simple = staged.where("__alone").select("*", F.col("V0").alias("V"), F.lit(0).alias("offset"), F.lit(True).alias("fits"), F.lit(None).cast("array<bigint>").alias("amounts"))
     both = simple.unionByName(_fold_requests(staged.where("NOT __alone")))
     return both.select(
@@ -373,7 +377,12 @@ def run_deferral(
         requests = first_request_per_loan(requests)  # before the ledger, or a rerun would apply each loan's second request
     if applied is not None:
         requests = requests.join(applied.select("id_solicitud"), "id_solicitud", "left_anti")
-    evaluated = evaluate_requests(t, requests, rates)
+    installments = t.cuota_credito_cliente
+    asked = requests.select("nro_solic_credito").distinct()
+    if materialize and asked.count() <= BROADCAST_CHANGES_MAX_ROWS:
+        # Installments of other loans drop out at the scan instead of being summed up too.
+        installments = installments.join(F.broadcast(asked), "nro_solic_credito", "left_semi")
+    evaluated = evaluate_requests(t, requests, rates, installments)
     if materialize:
         evaluated = evaluated.checkpoint(eager=True)
     states = accepted_states(evaluated, sequential)

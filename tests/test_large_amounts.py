@@ -8,8 +8,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from lendflow.functions.money import compound_exact
+from lendflow.functions.money import compound_exact, units_of
 from lendflow.plans import deferral as dfr
 from lendflow.sources import schemas
 from lendflow.sources.tables import Tables
@@ -56,3 +57,10 @@ def test_forgiveness_and_audit_do_not_shuffle_the_installments(spark, sf001):
     for frame in (result.forgiveness_rows(), result.audit(), result.table):
         plan = frame._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_units_of_very_large_totals(spark):
+    totals = [45 * 10**15 - 1, 99_999, 100_000, 0, -1, None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(totals)], "i int, total bigint")
+    got = {r.i: r.units for r in rows.select("i", units_of(F.col("total"), 100_000).alias("units")).collect()}
+    assert [got[i] for i in range(len(totals))] == [None if v is None else v // 100_000 for v in totals]
