@@ -227,8 +227,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     schema = with_columns(docs.schema, SCORED)
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            score = model.score(_split(batch["text"])) if model else np.zeros(len(batch))
-            yield rebuilt(batch, schema, {"score": pa.array(score), "predicted": pa.array((score >= TOXIC).astype(np.int32))})
+        try:
+            for batch in slices(batches):
+                score = model.score(_split(batch["text"])) if model else np.zeros(len(batch))
+                yield rebuilt(batch, schema, {"score": pa.array(score), "predicted": pa.array((score >= TOXIC).astype(np.int32))})
+        finally:
+            windows.cache_clear()  # the worker lives on, and later steps need the memory
 
     return docs.mapInArrow(step, schema)
