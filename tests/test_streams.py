@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -109,6 +111,27 @@ def test_volume_stream_counts_each_request_once(spark, source, tmp_path):
     assert got == want
 
 
+def test_volume_stream_appends_final_hours_and_corrections(spark, tmp_path):
+    first, later = dt.datetime(2025, 1, 5, 10), dt.datetime(2025, 3, 5, 10)
+    # Made-up requests: the third delivery brings one for an hour that is final by then, and repeats one.
+    deliveries = [[(1, first), (2, first + dt.timedelta(minutes=59))], [(3, later)], [(4, first), (1, first), (5, later)]]
+    feeds = {"solicitud_puntos": deliveries, "solicitud_postergacion": [[]]}
+    for feed, files in feeds.items():
+        os.makedirs(tmp_path / "tables" / f"{feed}.parquet")
+        for i, rows in enumerate(files):
+            path = tmp_path / "tables" / f"{feed}.parquet" / f"part-{i}.parquet"
+            times = pa.array([t for _, t in rows], pa.timestamp("us", tz="UTC"))
+            pq.write_table(pa.table({"id_solicitud": pa.array([n for n, _ in rows], pa.int64()), "recibida_en": times}), path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    store = VersionedTable(spark, str(tmp_path / "store"))
+    totals = run_volume_stream(spark, str(tmp_path / "tables"), store.root, str(tmp_path / "ckpt"), files_per_trigger=1)
+    appended = [[(r.month, r.solicitudes) for r in store.read(version=v).selectExpr("month(hora) AS month", "solicitudes").collect()] for v in store.versions()]
+    assert appended == [[], [(1, 2)], [(1, 1)], [(3, 2)]]
+    assert sorted((r.feed, r.solicitudes) for r in totals.collect()) == [("puntos", 2), ("puntos", 3)]
+    run_volume_stream(spark, str(tmp_path / "tables"), store.root, str(tmp_path / "ckpt"))
+    assert len(store.versions()) == 4
+
+
 @pytest.mark.parametrize(
     "feed,stream,batch",
     [
