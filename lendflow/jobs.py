@@ -27,7 +27,7 @@ from lendflow.plans import portfolio as pf
 from lendflow.plans import quality as qa
 from lendflow.plans import reports as rep
 from lendflow.plans import risk
-from lendflow.session import work_dir
+from lendflow.session import ensure_checkpoint_dir, work_dir
 from lendflow.sources import ingest, schemas
 from lendflow.sources.tables import Tables
 from lendflow.sources.versioned import MAIN, PublishResult, VersionedTable
@@ -43,6 +43,7 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def _store(spark: SparkSession, store_root: str | None, purpose: str) -> VersionedTable:
+    ensure_checkpoint_dir(spark)  # jobs with a store of their own checkpoint too
     return VersionedTable(spark, store_root or work_dir(spark, purpose))
 
 
@@ -143,8 +144,8 @@ def resolve_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
 def loyalty_points(spark: SparkSession, tables_dir: str, process_date: dt.date = P, rates: LoyaltyRates = LoyaltyRates(), store_root: str | None = None) -> DataFrame:
     """Upsert every processed customer's points and publish the loyalty table with its audit rows."""
     t = _tables(spark, tables_dir)
-    rows = loy.loyalty_rows(t, process_date, rates)
     store = _store(spark, store_root, "loyalty")
+    rows = loy.loyalty_rows(t, process_date, rates).checkpoint()  # for the table and its audit
     previous = store.read(MAIN, schema=schemas.CLIENTE_TODOSUMA)
     base = t.cliente_todosuma if previous is None else previous
     store.publish({MAIN: dml.upsert_by_key(base, rows, ["nro_cliente"]), "audit": loy.loyalty_audit(rows, process_date)})
@@ -154,9 +155,9 @@ def loyalty_points(spark: SparkSession, tables_dir: str, process_date: dt.date =
 def loyalty_points_requests(spark: SparkSession, tables_dir: str, process_date: dt.date = P, rates: LoyaltyRates = LoyaltyRates(), store_root: str | None = None) -> DataFrame:
     """Process the loyalty request feed: upsert resolved customers, reject the rest, audit each one."""
     t = _tables(spark, tables_dir)
-    resolved = loy.resolve_customer(t)
-    rows = loy.loyalty_rows(t, process_date, rates, customers=loy.resolved_customers(resolved))
     store = _store(spark, store_root, "loyalty-requests")
+    resolved = loy.resolve_customer(t).checkpoint()
+    rows = loy.loyalty_rows(t, process_date, rates, customers=loy.resolved_customers(resolved)).checkpoint()
     previous = store.read(MAIN, schema=schemas.CLIENTE_TODOSUMA)
     base = t.cliente_todosuma if previous is None else previous
     store.publish(
