@@ -40,10 +40,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one is made only when none is configured."""
+    """The session's checkpoint folder. Without one, a session on a single machine gets a fresh local folder; on a cluster that is an error."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="lendflow-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
