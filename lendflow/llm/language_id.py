@@ -7,7 +7,9 @@ counts as known only if it lies no further away than nearly all training texts
 of that centroid; otherwise ``known`` is false beside the nearest language.
 
 Null texts and texts without a letter get ``und`` with score 0. So do all texts
-if there was nothing to learn from. Every text is read whole.
+if there was nothing to learn from. Every text is read whole. Of centroids that
+are equally near, the one of the alphabetically first language wins. Repeated rows
+get equal results, and an empty table gives an empty table.
 """
 
 from __future__ import annotations

@@ -17,7 +17,8 @@ dictionaries haven't seen: those that judge the most documents right are taken,
 so several windows can tell what a single one leaves open.
 
 Null texts, empty ones and those without letters score 0. So do all texts if
-the labels hold no toxic or no ordinary document.
+the labels hold no toxic or no ordinary document. Repeated rows score alike, each as a
+row of its own, and an empty table gives an empty table.
 """
 
 from __future__ import annotations

@@ -16,7 +16,9 @@ blocks.
 The host is what stands between the first "://" and the next "/", "?" or "#",
 with A-Z in lower case; the path goes on from there to "?" or "#". Both are
 empty for a null URL or one without "://". A rule without host or path counts
-as having an empty one; repeated rules count once.
+as having an empty one; repeated rules count once, and one that both allows and
+blocks allows. Repeated URLs are judged each as a row of its own. Without rules
+every URL gets the default action, and an empty table of URLs stays empty.
 """
 
 from __future__ import annotations

@@ -70,3 +70,14 @@ def test_all_of_a_large_dictionary_is_searched(rng):
     windows = Windows(b" ".join(words[:6_000]), b" ".join(words[6_000:]))
     assert min(windows(w)[1] for w in words[6_000:]) >= 3
     assert max(windows(w)[0] for w in words[:6_000]) < min(windows(w)[0] for w in words[6_000:])
+
+
+def test_classifiers_on_empty_tables_repeated_rows_and_ties(spark, rng, insults):
+    same = [text(rng, "aa") for _ in range(30)]
+    languages = learn_languages(spark.createDataFrame([(t, lang) for t in same for lang in ("bb", "aa")], "text string, lang string"))
+    toxicity = ToxicityModel([text(rng, "aa", extra=insults) for _ in range(60)], [text(rng, "aa") for _ in range(200)])
+    docs = spark.createDataFrame([(same[0] + " " + " ".join(insults),)] * 3, "text string")
+    assert {r.lang_pred for r in identify_languages(docs, languages).collect()} == {"aa"}
+    scores = [r.score for r in score_toxicity(docs, toxicity).collect()]
+    assert len(scores) == 3 and len(set(scores)) == 1 and scores[0] > 0
+    assert identify_languages(docs.limit(0), languages).count() == score_toxicity(docs.limit(0), toxicity).count() == 0

@@ -74,3 +74,11 @@ def test_url_rules(spark, rng, monkeypatch):
         fits = [(len(h + p), len(h), h + p, a) for h, p, a in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
         want = max(fits, default=(0, 0, None, "allow"))
         assert (row.host, row.path, row.rule, row.verdict) == (host, path, want[2], want[3]), urls[row.page_id]
+
+
+def test_urls_without_rules_and_rules_without_urls(spark):
+    pages = spark.createDataFrame([(1, "http://a.com/x"), (1, "http://a.com/x"), (None, None)], "page_id long, url string")
+    rules = spark.createDataFrame([("a.com", "/", "block"), ("a.com", "/", "allow"), (None, None, None)], "host string, path string, action string")
+    assert [(r.rule, r.verdict) for r in judge_urls(pages, rules.limit(0), default="block").collect()] == [(None, "block")] * 3
+    assert sorted((r.rule or "", r.verdict) for r in judge_urls(pages, rules).collect()) == [("", "allow"), ("a.com/", "allow"), ("a.com/", "allow")]
+    assert judge_urls(pages.limit(0), rules).count() == 0
