@@ -39,7 +39,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _powers(n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[1], np.full(n - 1, _BASE, np.uint64)]).astype(np.uint64), dtype=np.uint64)
+    factors = np.full(n, _BASE, np.uint64)  # never mixed with signed numbers, which would make them floats
+    factors[0] = 1
+    return np.cumprod(factors, dtype=np.uint64)
 
 
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
