@@ -148,6 +148,9 @@ def possible_same_person(t: Tables) -> DataFrame:
     equal if at most one digit is left out of each. So each number is listed with
     all its shortened forms, and only numbers with a form and a name in common are
     compared. Customers with equal number and name are one entry until the end.
+
+    The joins are sort-merge joins: Spark guesses the size of the forms and names
+    from the compressed table, and would gather them in the driver to broadcast.
     """
     plain = F.arrow_udf(plain_name, "string")
     people = t.cliente.where("numrun IS NOT NULL").select("nro_cliente", "numrun", plain("pnombre").alias("nombre"), plain("appaterno").alias("apellido"))
@@ -158,7 +161,7 @@ def possible_same_person(t: Tables) -> DataFrame:
     forms = entries.withColumn("forma", F.explode(F.array_distinct(F.concat(F.array("digitos"), shorter))))
     a, b = forms.alias("a"), forms.alias("b")
     same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("nombre", "apellido", "forma")]
-    met = a.join(b, [*same, F.col("a.numrun") < F.col("b.numrun")])
+    met = a.join(b.hint("merge"), [*same, F.col("a.numrun") < F.col("b.numrun")])
     pairs = met.select("a.nombre", "a.apellido", F.col("a.digitos").alias("x"), F.col("b.digitos").alias("y"), F.col("a.numrun").alias("run_x"), F.col("b.numrun").alias("run_y")).distinct()
 
     # A shared form alone also lets pass a digit that moved further, as in 1234 and 2341.
@@ -175,7 +178,7 @@ def possible_same_person(t: Tables) -> DataFrame:
     def holder(run: str, name: str) -> DataFrame:
         return people.select("nombre", "apellido", F.col("numrun").alias(run), F.col("nro_cliente").alias(name))
 
-    both = close.join(holder("run_x", "c_x"), ["nombre", "apellido", "run_x"]).join(holder("run_y", "c_y"), ["nombre", "apellido", "run_y"])
+    both = close.join(holder("run_x", "c_x").hint("merge"), ["nombre", "apellido", "run_x"]).join(holder("run_y", "c_y").hint("merge"), ["nombre", "apellido", "run_y"])
     lower = F.col("c_x") < F.col("c_y")
     return both.select(
         F.least("c_x", "c_y").alias("cliente_a"),

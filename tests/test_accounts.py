@@ -170,6 +170,11 @@ def test_same_people_match_all_pairs(spark, folder):
     assert normalized(spark_rows(jobs.possible_same_person(spark, tables_dir))) == normalized(want)
 
 
+def test_customers_are_compared_without_gathering_them_in_the_driver(spark, sf001):
+    plan = jobs.possible_same_person(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_typing_errors_in_runs(spark):
     runs = [1234, 1243, 2341, 12345, 1224, 134, 1234, 4321, 11, 1, 10, 111, None, 2134, 12034]  # made up for the test
     rows = [(i, run, "José ", "MUÑOZ") if i % 2 else (i, run, "JOSE", "muñoz") for i, run in enumerate(runs)]
