@@ -96,8 +96,22 @@ def risk_pipeline() -> Pipeline:
     return Pipeline(stages=stages)
 
 
+def training_rows(features: DataFrame) -> DataFrame:
+    """Installments with a known label, dealt out into parts of even size.
+
+    The regression keeps its rows in memory and reads them again in every step,
+    so no task may hold all rows of a loan with a large share of them.
+    """
+    known = features.where(F.col("label").isNotNull()).select("nro_solic_credito", "nro_cuota", "clase", "tipo", *NUMERIC, "label")
+    return known.hint("rebalance", "nro_solic_credito", "nro_cuota")
+
+
 def fit_risk_model(features: DataFrame):
-    return risk_pipeline().fit(features.where(F.col("label").isNotNull()))
+    rows = training_rows(features).persist()  # each stage of the pipeline reads them
+    try:
+        return risk_pipeline().fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def score(model, features: DataFrame) -> DataFrame:

@@ -37,6 +37,22 @@ def test_risk_scores_every_unpaid_installment_once(spark):
     assert scored.where((F.col("prob_tardio") < 0) | (F.col("prob_tardio") > 1)).count() == 0
 
 
+def test_no_task_learns_from_all_installments_of_a_busy_loan(spark):
+    # Made-up installments, all of one loan and read by one task.
+    numbers = {"nro_solic_credito": "7L", "nro_cuota": "int(id)", "clase": "'auto'", "tipo": "'x'", "label": "double(id % 2)"} | {c: "rand(1)" for c in risk.NUMERIC}
+    features = spark.range(0, 20_000, 1, 1).selectExpr(*[f"{value} AS {name}" for name, value in numbers.items()])
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        sizes = risk.training_rows(features).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+    assert sum(r["count"] for r in sizes) == 20_000
+    assert max(r["count"] for r in sizes) < 10_000
+
+
 def test_forecast_is_least_squares_trend(spark):
     # Made-up requests: class consumer gets 3, 5, 0 and 10 requests in four consecutive months.
     counts = {dt.datetime(2025, 10, 3): 3, dt.datetime(2025, 11, 3): 5, dt.datetime(2026, 1, 3): 10}
