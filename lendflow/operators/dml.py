@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -61,3 +61,18 @@ def update_by_key(target: DataFrame, changes: DataFrame, key: Sequence[str], col
         else:
             out.append(F.col(f.name))
     return joined.select(out)
+
+
+def update_within(target: DataFrame, changes: DataFrame, key: Sequence[str], columns: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """``update_by_key`` for a large table with many changes that is written in folders: it is shuffled and sorted only once.
+
+    ``within`` are columns of both sides that follow from the key. They deal out
+    the rows, which come back sorted by them, so that a writer that wants the
+    rows of each value of the first column together need not sort again.
+    """
+    new = F.struct(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in columns])
+    rows = target.withColumn("__stored", F.lit(True)).unionByName(changes.select(*within, *key, new.alias("__new")), allowMissingColumns=True)
+    same_key = Window.partitionBy(*within, *key)
+    met = rows.repartition(*within).withColumn("__change", F.max("__new").over(same_key)).where("__stored")
+    changed = F.col("__change").isNotNull()
+    return met.select([F.when(changed, F.col(f"__change.{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c) for c in target.columns])

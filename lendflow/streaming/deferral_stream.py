@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from lendflow.operators import dml
 from lendflow.plans import deferral as dfr
 from lendflow.sources import schemas
 from lendflow.sources.tables import Tables
@@ -47,6 +48,10 @@ REJECT_COLUMNS = dfr.REQUEST_COLUMNS + ["etapa", "motivo"]
 LAYOUT_SCHEMA = StructType([StructField(BUCKET, IntegerType(), False), StructField("version", IntegerType())])
 STORED_SCHEMA = StructType(schemas.CUOTA_CREDITO_CLIENTE.fields + [StructField(BUCKET, IntegerType())])
 DEFAULT_BUCKETS = 32
+# Buckets are rewritten in slices. Up to SLICE_RUN installments of a loan stay together; a loan with very many is spread over all slices.
+SLICE = "slice"
+SLICES = 16
+SLICE_RUN = 100
 
 
 def loan_bucket(loan, buckets: int):
@@ -103,6 +108,12 @@ class DeferralStreamState:
     def part(self, name: str, schema) -> DataFrame | None:
         return self.store.read(name, schema=schema)
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their bucket and the slice of it that one task rewrites."""
+        loan, number = F.col("nro_solic_credito"), F.col("nro_cuota")
+        part = F.pmod(F.xxhash64(loan, F.floor(number / SLICE_RUN)), F.lit(SLICES)).cast("int")
+        return rows.withColumn(BUCKET, loan_bucket(loan, self.buckets)).withColumn(SLICE, part)
+
     def apply(self, ready: DataFrame, held: DataFrame, late: DataFrame, handled: DataFrame, progress: Progress) -> None:
         """Apply ``ready`` requests and publish the new state in one version.
 
@@ -118,9 +129,8 @@ class DeferralStreamState:
         current = self.stored(touched).drop(BUCKET)
         t = self.t.with_table("cuota_credito_cliente", current)
         result = dfr.run_deferral(t, requests=ready, sequential=True, materialize=True)
-        rewritten = result.table.withColumn(BUCKET, loan_bucket(F.col("nro_solic_credito"), self.buckets))
-        # Let adaptive execution split large buckets and merge small ones into files of the advisory size.
-        rewritten = rewritten.hint("rebalance", BUCKET)
+        grown, forgiven = (self.dealt(rows) for rows in (result.grown, result.forgiven))
+        rewritten = dml.update_within(grown, forgiven, ["nro_solic_credito", "nro_cuota"], ["fecha_pago_cuota", "monto_pagado"], [BUCKET, SLICE]).drop(SLICE)
         if touched is None:
             new_layout = [(bucket, None) for bucket in range(self.buckets)]
         else:
@@ -132,7 +142,7 @@ class DeferralStreamState:
                 LEDGER: handled,
                 PENDING: held,
                 REJECTS: result.rejects().unionByName(late).select(*REJECT_COLUMNS),
-                AUDIT: result.audit(),
+                AUDIT: result.audit(dfr.forgivable(current, result.new_rows)),
                 PROGRESS: progress.frame(self.t.spark),
             },
             partition_by=[BUCKET],

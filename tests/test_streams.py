@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from comparing import normalized, spark_rows, table_folder
 from lendflow import jobs
+from lendflow.operators import dml
+from lendflow.plans import deferral as dfr
 from lendflow.sources.schemas import TABLES
+from lendflow.sources.tables import Tables
 from lendflow.sources.versioned import VersionedTable
 from lendflow.streaming.deferral_stream import DEFAULT_BUCKETS, loan_bucket, run_deferral_stream
 from lendflow.streaming.loyalty_stream import run_loyalty_stream
@@ -66,9 +69,6 @@ def test_deferral_stream_equals_sequential_batch(spark, source, tmp_path):
     late = VersionedTable(spark, store).history("rejects", REJECTED).where("motivo = 'late'").select("id_solicitud")
     requests = spark.read.schema(TABLES["solicitud_postergacion"]).parquet(os.path.join(source, "solicitud_postergacion.parquet"))
     kept = requests.join(late, "id_solicitud", "left_anti")
-    from lendflow.plans import deferral as dfr
-    from lendflow.sources.tables import Tables
-
     batch = dfr.run_deferral(Tables(spark, source), requests=kept, sequential=True).table
     assert normalized(spark_rows(streamed)) == normalized(spark_rows(batch))
     _assert_only_requested_buckets_rewritten(spark, store, requests, streamed)
@@ -96,6 +96,23 @@ def _assert_only_requested_buckets_rewritten(spark, store: str, requests, stream
         assert bucket in written(layout[bucket])
 
 
+def test_rewritten_buckets_are_shuffled_and_sorted_once(spark):
+    table = spark.createDataFrame([(i % 3, i, 10 * i, i) for i in range(50)], "bucket int, id int, paid int, kept int")
+    changes = spark.createDataFrame([(1, 4, None), (2, 5, 7), (0, 60, 1)], "bucket int, id int, paid int")
+    updated = dml.update_within(table, changes, ["id"], ["paid"], ["bucket"])
+    ordered = updated.sortWithinPartitions("bucket")
+    assert normalized(spark_rows(ordered)) == normalized(spark_rows(dml.update_by_key(table, changes, ["id"], ["paid"]).select(table.columns)))
+    plan = ordered._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+
+
+def test_audit_of_forgivable_installments_equals_that_of_the_whole_table(spark, sf001):
+    t = Tables(spark, sf001)
+    result = dfr.run_deferral(t, sequential=True, materialize=True)
+    few = dfr.forgivable(t.cuota_credito_cliente, result.new_rows)
+    assert normalized(spark_rows(result.audit(few))) == normalized(spark_rows(result.audit()))
+
+
 def test_volume_stream_counts_each_request_once(spark, source, tmp_path):
     feed_dir = str(tmp_path / "tables")
     _split_feed(source, feed_dir, "solicitud_puntos", parts=3)
